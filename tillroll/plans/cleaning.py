@@ -48,8 +48,9 @@ def monthly_revenue_full(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_revenue_of(clean_rows(spark, folder))
 
 
-# The survivors of deduplication: filled raw rows, one per purchase key.
-SURVIVORS_SQL = """
+def survivors_sql(source: str = "purchase_lines") -> str:
+    """SQL for the filled raw survivors of deduplication over ``source``."""
+    return f"""
 SELECT event_time, order_id, product_id, category_id, category_code, brand, price, user_id
 FROM (
   SELECT *, row_number() OVER (
@@ -61,17 +62,17 @@ FROM (
            coalesce(category_code, 'unknown') AS category_code,
            coalesce(brand, 'unknown') AS brand,
            price, user_id
-    FROM purchase_lines
+    FROM {source}
     WHERE price IS NOT NULL AND NOT isnan(price) AND user_id IS NOT NULL
   )
 )
 WHERE rn = 1
 """
 
-DEDUP_BY_KEY_SQL = SURVIVORS_SQL
 
-# Clean rows: survivors with parsed time, derived columns, positive price.
-CLEAN_ROWS_SQL = f"""
+def clean_rows_sql(source: str = "purchase_lines") -> str:
+    """SQL for clean rows over ``source``: parsed time, derived columns, positive price."""
+    return f"""
 SELECT user_id, order_id, product_id, ts AS event_time,
        CAST(ts AS DATE) AS date, strftime(ts, '%Y-%m') AS year_month,
        trim(lower(brand), ' ') AS brand,
@@ -82,11 +83,20 @@ FROM (
   SELECT *, try_strptime(nullif(regexp_extract(event_time,
       '^ *([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}})', 1), ''),
       '%Y-%m-%d %H:%M:%S') AS ts
-  FROM ({SURVIVORS_SQL})
+  FROM ({survivors_sql(source)})
 )
 WHERE price > 0
 """
 
+
+# The survivors of deduplication: filled raw rows, one per purchase key.
+SURVIVORS_SQL = survivors_sql()
+
+DEDUP_BY_KEY_SQL = SURVIVORS_SQL
+
+# Clean rows: survivors with parsed time, derived columns, positive price.
+CLEAN_ROWS_SQL = clean_rows_sql()
+
 STAGE_FUNNEL_SQL = f"""
 SELECT 'raw' AS stage, (SELECT count(*) FROM purchase_lines) AS rows
 UNION ALL SELECT 'after_missing', (SELECT count(*) FROM purchase_lines
