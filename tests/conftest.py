@@ -38,12 +38,9 @@ def spark():
     )
     # The shared state folder comes from the cluster's settings; a local test
     # run without one gets a fresh scratch folder.
-    probe = builder.getOrCreate()
-    if not probe.conf.get("spark.checkpoint.dir", None):
-        state = tempfile.mkdtemp(prefix="tillroll-state-")
-        probe.conf.set("spark.checkpoint.dir", state)
-        probe.sparkContext.setCheckpointDir(state)
-    session = probe
+    session = builder.getOrCreate()
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-state-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

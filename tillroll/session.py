@@ -15,9 +15,7 @@ from pyspark.sql import SparkSession
 
 def state_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (error when unset)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs that keep state need a shared "
