@@ -125,3 +125,21 @@ FROM ({_indexed_sql(clean)}) f, ({_stats_sql(clean)}) s
 
 
 FEATURIZE_TRANSACTIONS_SQL = featurize_sql(CLEAN_ROWS_SQL)
+
+
+def apply_saved_sql(fit_clean: str, new_clean: str) -> str:
+    """SQL for rows of ``new_clean`` featurised with state fitted on ``fit_clean``."""
+    return f"""
+WITH l AS ({_labels_sql(fit_clean)}), s AS ({_stats_sql(fit_clean)}),
+f AS (
+  SELECT c.*,
+    CAST(coalesce(b.idx, (SELECT count(*) FROM l WHERE "column" = 'brand')) AS DOUBLE) AS brand_idx,
+    CAST(coalesce(k.idx, (SELECT count(*) FROM l WHERE "column" = 'category')) AS DOUBLE) AS category_idx
+  FROM ({new_clean}) c
+  LEFT JOIN l b ON b."column" = 'brand' AND b.label = c.brand
+  LEFT JOIN l k ON k."column" = 'category' AND k.label = c.category)
+SELECT user_id, order_id, product_id, event_time, brand, brand_idx, category, category_idx,
+       [{_scaled('price', 0)}, {_scaled('total_amount', 1)}, {_scaled('quantity', 2)},
+        {_scaled('brand_idx', 3)}, {_scaled('category_idx', 4)}] AS features_scaled
+FROM f, s
+"""

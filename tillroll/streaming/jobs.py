@@ -361,3 +361,135 @@ def stream_apply_saved_features(spark: SparkSession, folder: str) -> DataFrame:
         "user_id", "order_id", "product_id", "event_time", "brand", "brand_idx", "category", "category_idx",
         vector_to_array("features_vector").alias("features_scaled"),
     )
+
+
+# ------------------------------------------------------------------- SQL
+# The same results stated over the ``order_stream`` table in plain SQL: a
+# record is good when its value is one JSON object; text fields keep JSON
+# strings only; price takes a JSON number or a quoted number.
+
+def _text(field: str) -> str:
+    return f"CASE WHEN json_type(j, '$.{field}') = 'VARCHAR' THEN json_extract_string(j, '$.{field}') END AS {field}"
+
+
+_GOOD = """
+SELECT *, CAST(record_value AS JSON) AS j FROM order_stream
+WHERE record_value IS NOT NULL AND json_valid(record_value)
+  AND json_type(CAST(record_value AS JSON)) = 'OBJECT'
+"""
+
+PARSED_RECORDS_SQL = f"""
+SELECT {_text('event_time')}, {_text('order_id')}, {_text('product_id')}, {_text('category_id')},
+       {_text('category_code')}, {_text('brand')},
+       CASE WHEN json_type(j, '$.price') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT')
+                 THEN CAST(json_extract(j, '$.price') AS DOUBLE)
+            WHEN json_type(j, '$.price') = 'VARCHAR'
+                 THEN TRY_CAST(json_extract_string(j, '$.price') AS DOUBLE) END AS price,
+       {_text('user_id')}, ingest_time
+FROM ({_GOOD})
+"""
+
+
+def _stream_sql():
+    from tillroll.plans.cleaning import clean_rows_sql
+
+    parsed = f"({PARSED_RECORDS_SQL})"
+    clean = clean_rows_sql(parsed)
+    return parsed, clean
+
+
+_PARSED, _STREAM_CLEAN = _stream_sql()
+
+STREAM_CLEAN_INGEST_SQL = _STREAM_CLEAN
+
+STREAM_BAD_RECORD_QUARANTINE_SQL = """
+SELECT topic, kafka_partition, kafka_offset, ingest_time, record_key, record_value,
+       CASE WHEN record_value IS NULL THEN 'null_value' ELSE 'unparseable' END AS reason
+FROM order_stream
+WHERE record_value IS NULL OR NOT json_valid(record_value)
+   OR json_type(CAST(record_value AS JSON)) <> 'OBJECT'
+"""
+
+STREAM_RAW_ARCHIVE_SQL = """
+SELECT topic, kafka_partition, kafka_offset, ingest_time, record_key, record_value,
+       CAST(ingest_time AS DATE) AS ingest_date
+FROM order_stream
+"""
+
+STREAM_PARTITION_PROGRESS_SQL = """
+SELECT topic, kafka_partition, count(*) AS records, min(kafka_offset) AS first_offset,
+       max(kafka_offset) AS last_offset, max(ingest_time) AS last_ingest
+FROM order_stream GROUP BY topic, kafka_partition
+"""
+
+STREAM_HOURLY_INGEST_COUNTS_SQL = f"""
+SELECT topic, date_trunc('hour', ingest_time) AS window_start, count(*) AS records,
+       count_if(CASE WHEN record_value IS NULL OR NOT json_valid(record_value) THEN TRUE
+                     ELSE json_type(CAST(record_value AS JSON)) <> 'OBJECT' END) AS bad,
+       count(DISTINCT record_key) AS keys
+FROM order_stream GROUP BY 1, 2
+"""
+
+STREAM_DAILY_REVENUE_SQL = f"""
+SELECT date, sum(total_amount) AS revenue, count(*) AS lines
+FROM ({_STREAM_CLEAN}) WHERE date IS NOT NULL GROUP BY date
+"""
+
+STREAM_MONTHLY_REVENUE_SINK_SQL = f"""
+SELECT year_month, sum(total_amount) AS total_amount, count(*) AS lines, count(DISTINCT user_id) AS buyers
+FROM ({_STREAM_CLEAN}) WHERE year_month IS NOT NULL GROUP BY year_month
+"""
+
+STREAM_RUNNING_TOP_BRANDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, brand) AS INTEGER) AS rank, brand, count
+FROM (SELECT brand, count(*) AS count FROM ({_STREAM_CLEAN}) GROUP BY brand
+      ORDER BY count DESC, brand LIMIT 10)
+"""
+
+
+def _merge_sql():
+    from tillroll.plans.cleaning import clean_rows_sql
+
+    both = f"""(SELECT event_time, order_id, product_id, category_id, category_code, brand, price, user_id
+      FROM purchase_lines
+      UNION ALL
+      SELECT event_time, order_id, product_id, category_id, category_code, brand, price, user_id
+      FROM {_PARSED})"""
+    return clean_rows_sql(both)
+
+
+MERGE_STREAM_INTO_CLEAN_SQL = _merge_sql()
+
+STREAM_REDELIVERY_REPORT_SQL = """
+WITH r AS (
+  SELECT *, first_value(kafka_partition) OVER w AS original_partition,
+         first_value(kafka_offset) OVER w AS original_offset,
+         first_value(ingest_time) OVER w AS original_time
+  FROM order_stream
+  WINDOW w AS (PARTITION BY record_key, record_value ORDER BY ingest_time, kafka_partition, kafka_offset))
+SELECT topic, kafka_partition, kafka_offset, original_partition, original_offset,
+       (epoch_us(ingest_time) - epoch_us(original_time)) / 1e6 AS delay_seconds
+FROM r WHERE NOT (kafka_partition = original_partition AND kafka_offset = original_offset)
+"""
+
+STREAM_LATENESS_REPORT_SQL = f"""
+WITH p AS (
+  SELECT (epoch_us(ingest_time) - epoch_us(try_strptime(nullif(regexp_extract(event_time,
+      '^ *([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}})', 1), ''),
+      '%Y-%m-%d %H:%M:%S'))) / 1e6 AS s
+  FROM {_PARSED})
+SELECT CASE WHEN s < 0 THEN 'negative' WHEN s < 60 THEN 'under_1m' WHEN s < 3600 THEN 'under_1h'
+            WHEN s < 86400 THEN 'under_1d' WHEN s < 604800 THEN 'under_7d' ELSE 'later' END AS bucket,
+       count(*) AS records, max(s) AS max_seconds
+FROM p WHERE s IS NOT NULL GROUP BY 1
+"""
+
+
+def _apply_saved_sql():
+    from tillroll.plans.features import apply_saved_sql
+    from tillroll.plans.cleaning import CLEAN_ROWS_SQL
+
+    return apply_saved_sql(CLEAN_ROWS_SQL, _STREAM_CLEAN)
+
+
+APPLY_SAVED_FEATURES_SQL = _apply_saved_sql()
