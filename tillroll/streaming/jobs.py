@@ -105,11 +105,11 @@ def hourly_ingest_counts(spark: SparkSession, source: str, table: str, checkpoin
         "record_key",
         "records",
         "bad",
-        utc_day(F.col("w.start")).cast("string").alias("ingest_date"),
+        F.date_format(utc_day(F.col("w.start")), "yyyy-MM").alias("ingest_month"),
     )
     keys = ["topic", "window_start", "record_key"]
     writer = rows.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: replace_rows(spark, batch, table, keys, "ingest_date", work, str(batch_id))
+        lambda batch, batch_id: replace_rows(spark, batch, table, keys, "ingest_month", work, str(batch_id))
     )
     run_until_caught_up(writer, checkpoint)
 

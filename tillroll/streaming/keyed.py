@@ -25,6 +25,11 @@ from tillroll.schema import CLEAN_COLUMNS, DEFAULT_RULES, RAW_COLUMNS, RAW_SCHEM
 from tillroll.session import path_exists, remove_own_folder
 
 PARTITIONS = ("year_month", "key_bucket")
+
+# Key buckets per month.  A batch rewrites only the (month, bucket) folders
+# its keys fall in: more buckets help small, frequent batches touch less, but
+# a large batch of random keys touches every bucket of its months anyway.
+DEFAULT_BUCKETS = 4
 KEYED_SCHEMA = T.StructType(
     list(RAW_SCHEMA.fields)
     + [T.StructField("year_month", T.StringType()), T.StructField("key_bucket", T.IntegerType())]
@@ -55,7 +60,7 @@ def read_keyed(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(KEYED_SCHEMA).parquet(table)
 
 
-def merge_raw(spark: SparkSession, raw: DataFrame, table: str, work: str, batch_id: str, buckets: int = 16) -> list:
+def merge_raw(spark: SparkSession, raw: DataFrame, table: str, work: str, batch_id: str, buckets: int = DEFAULT_BUCKETS) -> list:
     """Merge raw order lines into the keyed table; returns the touched months.
 
     Idempotent per ``batch_id``: a batch whose staged result exists is not
