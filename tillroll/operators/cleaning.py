@@ -57,9 +57,22 @@ def deduplicate(
     return out.select(*[F.col(k) for k in keys], "_s.*").select(*df.columns)
 
 
-def derive_columns(df: DataFrame) -> DataFrame:
-    """Typed and derived columns of a clean line, from filled raw columns."""
+def derive_columns(df: DataFrame, labels: bool = True) -> DataFrame:
+    """Typed and derived columns of a clean line, from filled raw columns.
+
+    With ``labels=False`` the brand and category columns are left out (the
+    input then needs only the key columns and price).
+    """
     parsed = parse_event_time("event_time")
+    label_cols = (
+        [
+            normalize_text("brand").alias("brand"),
+            normalize_text("category_code").alias("category"),
+            category_root(normalize_text("category_code")).alias("category_level1"),
+        ]
+        if labels
+        else []
+    )
     return df.select(
         "user_id",
         "order_id",
@@ -67,9 +80,7 @@ def derive_columns(df: DataFrame) -> DataFrame:
         parsed.alias("event_time"),
         event_date("event_time", parsed).alias("date"),
         event_month("event_time", parsed).alias("year_month"),
-        normalize_text("brand").alias("brand"),
-        normalize_text("category_code").alias("category"),
-        category_root(normalize_text("category_code")).alias("category_level1"),
+        *label_cols,
         F.col("price").cast("double").alias("price"),
         F.lit(1).alias("quantity"),
         (F.col("price") * F.lit(1)).alias("total_amount"),
@@ -90,26 +101,45 @@ def survivors(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame
     )
 
 
-def clean_transactions(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Raw order lines -> clean rows with the columns of ``CLEAN_COLUMNS``."""
+def survivor_prices(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Keys and surviving price only: ``max(price)`` per key among usable rows.
+
+    The survivor's price is the key's greatest price whatever the tie-breaks,
+    so reports that need no brand or category get the same rows from this
+    narrower hash aggregate (five columns read, no sort).
+    """
+    usable = drop_missing(raw.select(*rules.keys, rules.price), rules)
+    return usable.groupBy(*rules.keys).agg(F.max(rules.price).alias(rules.price))
+
+
+NARROW_COLUMNS = tuple(c for c in CLEAN_COLUMNS if c not in ("brand", "category", "category_level1"))
+
+
+def clean_transactions(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, labels: bool = True) -> DataFrame:
+    """Raw order lines -> clean rows with the columns of ``CLEAN_COLUMNS``.
+
+    ``labels=False`` returns the same rows without brand and category columns
+    (``NARROW_COLUMNS``), computed from the surviving prices alone.
+    """
+    if not labels:
+        narrow = derive_columns(survivor_prices(raw, rules), labels=False)
+        return keep_positive_price(narrow).select(*NARROW_COLUMNS)
     return keep_positive_price(derive_columns(survivors(raw, rules))).select(*CLEAN_COLUMNS)
 
 
 def stage_counts(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Row counts at the four cleaning stages, as one row, in one scan.
 
-    Rows are grouped by (usable, key); unusable rows all share one group, which
-    the map-side partial aggregate collapses before the shuffle.
+    Rows are grouped by (usable, key) keeping the greatest price, which is the
+    survivor's price; unusable rows all share one group, which the map-side
+    partial aggregate collapses before the shuffle.
     """
     usable = has_required(rules)
-    filled = {c: F.coalesce(F.col(c), F.lit(v)) for c, v in rules.fill.items()}
     grouped = raw.groupBy(
         usable.alias("_ok"), *[F.when(usable, F.col(k)).alias(k) for k in rules.keys]
     ).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.max(F.struct(*[filled.get(c, F.col(c)) for c in rules.survivor_order]))
-        .getField(rules.price)
-        .alias("_price"),
+        F.max(F.when(usable, F.col(rules.price))).alias("_price"),
     )
     return grouped.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("raw"),

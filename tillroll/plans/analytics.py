@@ -10,7 +10,7 @@ from tillroll.plans.cleaning import CLEAN_ROWS_SQL, clean_rows
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, lines, orders and buyers per UTC day."""
-    return analytics.daily_revenue(clean_rows(spark, folder))
+    return analytics.daily_revenue(clean_rows(spark, folder, labels=False))
 
 
 def user_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +20,7 @@ def user_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-order basket summary."""
-    return analytics.order_summary(clean_rows(spark, folder))
+    return analytics.order_summary(clean_rows(spark, folder, labels=False))
 
 
 def category_month_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,22 +35,22 @@ def brand_price_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_by_revenue(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k products with the most revenue."""
-    return analytics.top_products_by_revenue(clean_rows(spark, folder), k)
+    return analytics.top_products_by_revenue(clean_rows(spark, folder, labels=False), k)
 
 
 def hot_buyer_share(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k buyers with most lines and their share of all lines."""
-    return analytics.hot_buyers(clean_rows(spark, folder), k)
+    return analytics.hot_buyers(clean_rows(spark, folder, labels=False), k)
 
 
 def monthly_active_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Active, new and returning buyers per month."""
-    return analytics.monthly_active_buyers(clean_rows(spark, folder))
+    return analytics.monthly_active_buyers(clean_rows(spark, folder, labels=False))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Buyers of each first-purchase month active in each later month."""
-    return analytics.cohort_retention(clean_rows(spark, folder))
+    return analytics.cohort_retention(clean_rows(spark, folder, labels=False))
 
 
 def category_tree_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,22 +78,22 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_table(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """Recency, frequency and monetary value per buyer."""
-    return analytics.rfm_table(clean_rows(spark, folder), as_of)
+    return analytics.rfm_table(clean_rows(spark, folder, labels=False), as_of)
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quintile scores 1-5 for recency, frequency and monetary value."""
-    return analytics.rfm_scores(analytics.rfm_table(clean_rows(spark, folder)))
+    return analytics.rfm_scores(analytics.rfm_table(clean_rows(spark, folder, labels=False)))
 
 
 def rfm_kmeans_segments(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
     """Buyer segments by k-means on standardised recency, frequency and money."""
-    return analytics.rfm_segments(analytics.rfm_table(clean_rows(spark, folder)), k)
+    return analytics.rfm_segments(analytics.rfm_table(clean_rows(spark, folder, labels=False)), k)
 
 
 def approx_distinct_buyers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct buyers per month."""
-    return approx.approx_distinct_by(clean_rows(spark, folder), "year_month", "user_id", "buyers_estimate")
+    return approx.approx_distinct_by(clean_rows(spark, folder, labels=False), "year_month", "user_id", "buyers_estimate")
 
 
 def approx_distinct_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,12 +105,12 @@ def approx_distinct_products_by_category(spark: SparkSession, folder: str) -> Da
 
 def approx_price_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate price percentiles in one pass."""
-    return approx.approx_percentiles(clean_rows(spark, folder), "price")
+    return approx.approx_percentiles(clean_rows(spark, folder, labels=False), "price")
 
 
 def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products holding at least 0.5% of clean lines."""
-    return approx.heavy_hitters(clean_rows(spark, folder), "product_id", 0.005)
+    return approx.heavy_hitters(clean_rows(spark, folder, labels=False), "product_id", 0.005)
 
 
 _CLEAN = f"({CLEAN_ROWS_SQL})"

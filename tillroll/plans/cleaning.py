@@ -16,8 +16,10 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, RAW_TABLE).select(*RAW_COLUMNS)
 
 
-def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_transactions(raw_lines(spark, folder))
+def clean_rows(spark: SparkSession, folder: str, labels: bool = True) -> DataFrame:
+    """Clean rows of ``purchase_lines``; ``labels=False`` drops brand and category
+    and takes the cheaper price-only deduplication."""
+    return cleaning.clean_transactions(raw_lines(spark, folder), labels=labels)
 
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +47,7 @@ def monthly_revenue_of(clean: DataFrame) -> DataFrame:
 
 def monthly_revenue_full(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and lines per month over all clean rows (rows without a time left out)."""
-    return monthly_revenue_of(clean_rows(spark, folder))
+    return monthly_revenue_of(clean_rows(spark, folder, labels=False))
 
 
 def survivors_sql(source: str = "purchase_lines") -> str:

@@ -71,7 +71,7 @@ def value_counts(spark: SparkSession, folder: str, column: str = "brand") -> Dat
 
 def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, stddev, min and max of price, total_amount and quantity."""
-    return explore.describe_numeric(clean_rows(spark, folder))
+    return explore.describe_numeric(clean_rows(spark, folder, labels=False))
 
 
 SAMPLE_ROWS_SQL = f"""
