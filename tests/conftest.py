@@ -8,6 +8,7 @@ import math
 import os
 import tempfile
 import time
+import uuid
 
 import pytest
 
@@ -42,6 +43,8 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-state-"))
     session.sparkContext.setLogLevel("ERROR")
+    # Each test session keeps its job state in its own sub-folder.
+    session.conf.set("tillroll.state.namespace", f"tests-{uuid.uuid4().hex[:12]}")
     yield session
 
 

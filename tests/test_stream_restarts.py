@@ -73,3 +73,17 @@ def test_archive_and_quarantine_exactly_once(spark, folders):
     compare_with_sql(archived, con, jobs.STREAM_RAW_ARCHIVE_SQL)
     bad = spark.read.parquet(f"{work}/bad")
     compare_with_sql(bad, con, jobs.STREAM_BAD_RECORD_QUARANTINE_SQL)
+
+
+def test_bucket_layout_is_fixed_at_creation(spark, folders):
+    folder = folders["sf0.001"]
+    work = tempfile.mkdtemp(prefix="tillroll-layout-")
+    from tillroll.plans.cleaning import raw_lines
+
+    raw = raw_lines(spark, folder)
+    keyed.merge_raw(spark, raw, f"{work}/table", f"{work}/work", "1", buckets=3)
+    keyed.merge_raw(spark, raw, f"{work}/table", f"{work}/work", "2", buckets=7)
+    stored = keyed.read_keyed(spark, f"{work}/table")
+    assert {r["key_bucket"] for r in stored.select("key_bucket").distinct().collect()} <= {0, 1, 2}
+    keys = ["event_time", "order_id", "product_id", "user_id"]
+    assert stored.count() == stored.dropDuplicates(keys).count()

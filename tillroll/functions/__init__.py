@@ -2,24 +2,24 @@
 
 from tillroll.functions.columns import (
     category_root,
-    event_date,
     event_month,
     half_even_percent,
     is_missing_number,
+    month_of,
     normalize_text,
     parse_event_time,
     sample_hash_bucket,
-    time_parts,
+    utc_date,
 )
 
 __all__ = [
     "category_root",
-    "event_date",
     "event_month",
     "half_even_percent",
     "is_missing_number",
+    "month_of",
     "normalize_text",
     "parse_event_time",
     "sample_hash_bucket",
-    "time_parts",
+    "utc_date",
 ]

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 # Leading 'y-M-d H:m:s' group of an event-time text: optional spaces, a 4-digit
 # year, 1-2 digit month, day, hour, minute and second.  Anything after it (such
 # as ' UTC' or a fraction of a second) is ignored.
-EVENT_TIME_PATTERN = (
-    r"^ *([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
-)
+EVENT_TIME_GROUP = r"^ *([0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})"
+
+# The matched group is read with this pattern after an explicit UTC offset is
+# appended, so the instant never depends on the session time zone.
+EVENT_TIME_FORMAT = "yyyy-M-d H:m:s xx"
 
 # Sampling rule: MD5 of '42|order_id|product_id', first 8 hex digits as an
 # unsigned integer, kept below 214748364 (5% of 2^32).
@@ -26,36 +28,30 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def time_parts(text: str | Column) -> list[Column]:
-    """Year, month, day, hour, minute and second of the leading time group as ints.
-
-    Each part is null when the text has no such group.
-    """
-    t = _col(text)
-    return [F.regexp_extract(t, EVENT_TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
-
-
 def parse_event_time(text: str | Column) -> Column:
     """Event-time text -> UTC timestamp, or null when absent or not a real time.
 
-    The instant is built from its fields in UTC, so the session time zone does
-    not change the result.  Impossible dates (30 February) and out-of-range
-    fields give null; a second of 60 is rejected rather than rolled over.
+    One regular-expression match and one strict parse per row.  Impossible
+    dates (30 February), out-of-range fields and a second of 60 give null.
     """
-    y, mo, d, h, mi, s = time_parts(text)
-    return F.when(s <= 59, F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC")))
+    group = F.regexp_extract(_col(text), EVENT_TIME_GROUP, 1)
+    return F.try_to_timestamp(F.concat(group, F.lit(" +0000")), F.lit(EVENT_TIME_FORMAT))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
 
 
-def event_date(text: str | Column, parsed: str | Column) -> Column:
-    """UTC calendar day of a parsed event time; null when the time is null."""
-    y, mo, d, *_ = time_parts(text)
-    return F.when(_col(parsed).isNotNull(), F.make_date(y, mo, d))
+def month_of(day: str | Column) -> Column:
+    """'yyyy-MM' of a date."""
+    d = _col(day)
+    return F.format_string("%04d-%02d", F.year(d), F.month(d))
 
 
-def event_month(text: str | Column, parsed: str | Column) -> Column:
-    """'yyyy-MM' of a parsed event time; null when the time is null."""
-    y, mo, *_ = time_parts(text)
-    return F.when(_col(parsed).isNotNull(), F.format_string("%04d-%02d", y, mo))
+def event_month(parsed: str | Column) -> Column:
+    """'yyyy-MM' of a parsed event time in UTC; null when the time is null."""
+    return F.when(_col(parsed).isNotNull(), month_of(utc_date(parsed)))
 
 
 def normalize_text(c: str | Column) -> Column:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (
     category_root,
-    event_date,
-    event_month,
     is_missing_number,
+    month_of,
     normalize_text,
     parse_event_time,
+    utc_date,
 )
 from tillroll.schema import CLEAN_COLUMNS, DEFAULT_RULES, RAW_COLUMNS, CleaningRules
 
@@ -60,10 +60,10 @@ def deduplicate(
 def derive_columns(df: DataFrame, labels: bool = True) -> DataFrame:
     """Typed and derived columns of a clean line, from filled raw columns.
 
-    With ``labels=False`` the brand and category columns are left out (the
-    input then needs only the key columns and price).
+    The time text is matched once per row; day and month come from the parsed
+    instant.  With ``labels=False`` the brand and category columns are left
+    out (the input then needs only the key columns and price).
     """
-    parsed = parse_event_time("event_time")
     label_cols = (
         [
             normalize_text("brand").alias("brand"),
@@ -73,13 +73,14 @@ def derive_columns(df: DataFrame, labels: bool = True) -> DataFrame:
         if labels
         else []
     )
-    return df.select(
+    timed = df.withColumn("_ts", parse_event_time("event_time"))
+    return timed.select(
         "user_id",
         "order_id",
         "product_id",
-        parsed.alias("event_time"),
-        event_date("event_time", parsed).alias("date"),
-        event_month("event_time", parsed).alias("year_month"),
+        F.col("_ts").alias("event_time"),
+        utc_date("_ts").alias("date"),
+        F.when(F.col("_ts").isNotNull(), month_of(utc_date("_ts"))).alias("year_month"),
         *label_cols,
         F.col("price").cast("double").alias("price"),
         F.lit(1).alias("quantity"),

@@ -24,6 +24,20 @@ def state_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Session setting naming a sub-folder of the state root, to keep the state of
+# separate environments (or test sessions) apart.
+NAMESPACE_CONF = "tillroll.state.namespace"
+
+
+def _base(spark: SparkSession) -> str:
+    # By default state is kept per library version, so a release whose stream
+    # state differs never resumes a checkpoint written by an older one.
+    from tillroll import __version__
+
+    namespace = spark.conf.get(NAMESPACE_CONF, None) or f"v{__version__}"
+    return f"{state_root(spark)}/tillroll/{namespace}"
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, under the state root.
 
@@ -31,12 +45,12 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     resumes from its checkpoint instead of starting over.
     """
     tag = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
-    return f"{state_root(spark)}/tillroll/{job}/{tag}"
+    return f"{_base(spark)}/{job}/{tag}"
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the state root."""
-    return f"{state_root(spark)}/tillroll/{job}/run-{uuid.uuid4().hex}"
+    return f"{_base(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -59,6 +73,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def list_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files or folders matching a glob ``pattern``."""
+    fs, p = _hadoop_path(spark, pattern)
+    found = fs.globStatus(p)
+    return [st.getPath().getName() for st in found] if found else []
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, p = _hadoop_path(spark, path)

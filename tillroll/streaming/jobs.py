@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import parse_event_time
+from tillroll.functions.columns import parse_event_time, utc_date
 from tillroll.operators.ranking import top_k
 from tillroll.session import job_folder
 from tillroll.sources.broker import RECORD_COLUMNS, parse_records, records_to_raw
@@ -20,9 +20,7 @@ from tillroll.streaming.source import record_stream, run_until_caught_up, table_
 STREAM_TABLE = "order_stream"
 
 
-def utc_day(ts) -> F.Column:
-    """UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+utc_day = utc_date
 
 
 # ---------------------------------------------------------------- archive

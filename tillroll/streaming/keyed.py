@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tillroll.functions.columns import event_month, parse_event_time
 from tillroll.operators import cleaning
 from tillroll.schema import CLEAN_COLUMNS, DEFAULT_RULES, RAW_COLUMNS, RAW_SCHEMA
-from tillroll.session import path_exists, remove_own_folder
+from tillroll.session import list_names, path_exists, remove_own_folder, touch
 
 PARTITIONS = ("year_month", "key_bucket")
 
@@ -41,7 +41,7 @@ def with_partitions(survivors: DataFrame, buckets: int) -> DataFrame:
     key_hash = F.xxhash64(*[F.col(k) for k in DEFAULT_RULES.keys])
     return survivors.select(
         *RAW_COLUMNS,
-        event_month("event_time", parse_event_time("event_time")).alias("year_month"),
+        event_month(parse_event_time("event_time")).alias("year_month"),
         F.pmod(key_hash, F.lit(buckets)).cast("int").alias("key_bucket"),
     )
 
@@ -56,6 +56,16 @@ def _partition_filter(touched: list) -> F.Column:
     return month_ok & F.col("key_bucket").isin(buckets)
 
 
+def table_buckets(spark: SparkSession, table: str, default: int) -> int:
+    """The bucket count the table was created with (``default`` for a new table).
+
+    The layout is fixed at creation: merging with another count would put one
+    key into two buckets.
+    """
+    names = list_names(spark, f"{table}/_buckets=*")
+    return int(names[0].split("=", 1)[1]) if names else default
+
+
 def read_keyed(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(KEYED_SCHEMA).parquet(table)
 
@@ -67,6 +77,7 @@ def merge_raw(spark: SparkSession, raw: DataFrame, table: str, work: str, batch_
     recomputed, only swapped in again.
     """
     staged = f"{work}/staging/batch={batch_id}"
+    buckets = table_buckets(spark, table, buckets)
     if not path_exists(spark, f"{staged}/_SUCCESS"):
         incoming = with_partitions(cleaning.survivors(raw), buckets)
         touched = incoming.select(*PARTITIONS).distinct().collect()
@@ -88,6 +99,8 @@ def merge_raw(spark: SparkSession, raw: DataFrame, table: str, work: str, batch_
         .partitionBy(*PARTITIONS)
         .parquet(table)
     )
+    if not list_names(spark, f"{table}/_buckets=*"):
+        touch(spark, f"{table}/_buckets={buckets}")
     remove_own_folder(spark, staged)
     return months
 
