@@ -27,48 +27,52 @@ RECORD_COLUMNS = (
 BAD_REASON = ("null_value", "unparseable")
 
 
-def _field_type(field: str) -> Column:
-    return F.expr(f"schema_of_variant(try_variant_get(_v, '$.{field}', 'variant'))")
+_JSON_SPACE = " \t\r\n"
+_NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def _text_field(field: str) -> Column:
-    return F.when(
-        _field_type(field) == "STRING",
-        F.expr(f"try_variant_get(_v, '$.{field}', 'string')"),
-    )
-
+def _is_object(value: Column) -> Column:
+    """True when the text is one complete JSON object.
 
-def _price_field(field: str = "price") -> Column:
-    kind = _field_type(field)
-    numeric = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-    as_text = F.expr(f"try_variant_get(_v, '$.{field}', 'string')")
-    return (
-        F.when(numeric, F.expr(f"try_variant_get(_v, '$.{field}', 'double')"))
-        .when(kind == "STRING", as_text.try_cast("double"))
+    Text that starts with '{' and ends with '}' (JSON whitespace aside) and
+    parses can only be one object, so a single parse decides it.
+    """
+    trimmed = F.btrim(value, F.lit(_JSON_SPACE))
+    return F.coalesce(
+        trimmed.startswith("{") & trimmed.endswith("}") & F.try_parse_json(value).isNotNull(),
+        F.lit(False),
     )
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add ``bad_reason`` (null for a good record) and the eight parsed fields.
 
-    A value is one complete JSON object when it parses and its text, edge
-    whitespace aside, starts with '{' and ends with '}' (so trailing text after
-    an object is rejected).
+    The value is parsed once; each field's JSON type is computed once in its
+    own projection step and then used to keep only well-typed values.
     """
     value = F.col("record_value")
-    stripped = F.regexp_replace(value, r"^\s+|\s+$", "")
-    with_v = records.withColumn("_v", F.try_parse_json(value))
-    is_object = (
-        F.col("_v").isNotNull()
-        & F.expr("schema_of_variant(_v)").startswith("OBJECT")
-        & stripped.startswith("{")
-        & stripped.endswith("}")
+    reason = F.when(value.isNull(), F.lit("null_value")).when(~_is_object(value), F.lit("unparseable"))
+    base = records.select("*", reason.alias("bad_reason"), F.try_parse_json(value).alias("_v"))
+    kinds = base.select(
+        "*",
+        *[
+            F.expr(f"schema_of_variant(try_variant_get(_v, '$.{c}', 'variant'))").alias(f"_k_{c}")
+            for c in RAW_COLUMNS
+        ],
     )
-    reason = F.when(value.isNull(), F.lit("null_value")).when(~is_object, F.lit("unparseable"))
-    fields = [
-        (_price_field(c) if c == "price" else _text_field(c)).alias(c) for c in RAW_COLUMNS
-    ]
-    return with_v.select("*", reason.alias("bad_reason"), *fields).drop("_v")
+
+    def field(c: str) -> Column:
+        kind = F.col(f"_k_{c}")
+        as_text = F.expr(f"try_variant_get(_v, '$.{c}', 'string')")
+        if c != "price":
+            return F.when(kind == "STRING", as_text)
+        numeric = kind.startswith("DECIMAL") | kind.isin(*_NUMERIC_KINDS)
+        return F.when(numeric, F.expr(f"try_variant_get(_v, '$.{c}', 'double')")).when(
+            kind == "STRING", as_text.try_cast("double")
+        )
+
+    keep = [c for c in records.columns] + ["bad_reason"]
+    return kinds.select(*keep, *[field(c).alias(c) for c in RAW_COLUMNS])
 
 
 def records_to_raw(records: DataFrame) -> DataFrame:
