@@ -39,9 +39,5 @@ def heavy_hitters(df: DataFrame, column: str = "product_id", share: float = 0.00
     """
     present = df.where(F.col(column).isNotNull())
     counts = present.groupBy(column).agg(F.count(F.lit(1)).alias(out))
-    total = present.agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col(out) >= F.col("_n") * F.lit(share))
-        .select(column, F.col(out).cast("long").alias(out))
-    )
+    n = present.count()
+    return counts.where(F.col(out) >= F.lit(n * share)).select(column, F.col(out).cast("long").alias(out))

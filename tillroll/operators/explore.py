@@ -1,8 +1,9 @@
 """Exploration of clean rows: samples, quantiles, capping, histogram, shares.
 
 None of these moves rows to the driver: each result is a DataFrame computed by
-aggregates.  Single-value statistics (a quantile, a minimum) are one-row
-DataFrames joined back with a broadcast, whose size is one row by construction.
+aggregates.  A single-value statistic (a quantile, a minimum) is computed by
+one aggregate and read back as one value, then used as a literal, so Catalyst
+can fold it into filters and push them into the scan.
 """
 
 from __future__ import annotations
@@ -40,12 +41,19 @@ def exact_quantile(df: DataFrame, column: str, q: float) -> DataFrame:
     return df.agg(F.percentile(F.col(column), F.lit(q)).alias("value"))
 
 
+def scalar(df: DataFrame, column: str = "value"):
+    """The single value of a one-row aggregate (None when it has no row)."""
+    row = df.select(column).first()
+    return None if row is None else row[0]
+
+
 def clip_upper(df: DataFrame, column: str = "price", q: float = 0.99, out: str = "price_capped") -> DataFrame:
     """Add ``out``: the value capped at its exact q-quantile; null stays null."""
-    cap = exact_quantile(df, column, q).select(F.col("value").alias("_cap"))
-    joined = df.crossJoin(F.broadcast(cap))
-    capped = F.when(F.col(column) > F.col("_cap"), F.col("_cap")).otherwise(F.col(column))
-    return joined.withColumn(out, capped).drop("_cap")
+    cap = scalar(exact_quantile(df, column, q))
+    if cap is None:
+        return df.withColumn(out, F.col(column).cast("double"))
+    capped = F.when(F.col(column) > F.lit(cap), F.lit(cap)).otherwise(F.col(column))
+    return df.withColumn(out, capped.cast("double"))
 
 
 def histogram(df: DataFrame, column: str, bins: int = 60) -> DataFrame:
@@ -56,43 +64,38 @@ def histogram(df: DataFrame, column: str, bins: int = 60) -> DataFrame:
     """
     spark = df.sparkSession
     values = df.where(F.col(column).isNotNull())
-    bounds = values.agg(F.min(column).alias("_lo0"), F.max(column).alias("_hi0")).where(
-        F.col("_lo0").isNotNull()
-    )
-    bounds = bounds.select(
-        F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
-        F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
-    )
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
+    edges_row = values.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    schema = "bin int, lo_edge double, hi_edge double, count bigint"
+    if edges_row is None or edges_row["lo"] is None:
+        return spark.createDataFrame([], schema)
+    lo, hi = float(edges_row["lo"]), float(edges_row["hi"])
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    width = (hi - lo) / bins
     x = F.col(column)
 
     def edge(b):
-        return F.col("_lo") + b * width
+        return F.lit(lo) + b * F.lit(width)
 
     def clamp(b):
         return F.least(F.greatest(b, F.lit(0)), F.lit(bins - 1))
 
     # floor() can land one bin off next to an edge; settle it against the
     # same edges that are reported, so a value on an inner edge goes above.
-    guess = clamp(F.floor((x - F.col("_lo")) / width).cast("int"))
+    guess = clamp(F.floor((x - F.lit(lo)) / F.lit(width)).cast("int"))
     settled = (
         F.when(x < edge(guess), guess - 1)
         .when((x >= edge(guess + 1)) & (guess < bins - 1), guess + 1)
         .otherwise(guess)
     )
-    binned = values.crossJoin(F.broadcast(bounds)).select(clamp(settled).alias("bin"))
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))
-    return (
-        all_bins.join(counts, "bin", "left")
-        .select(
-            "bin",
-            (F.col("_lo") + F.col("bin") * width).alias("lo_edge"),
-            F.when(F.col("bin") == bins - 1, F.col("_hi"))
-            .otherwise(F.col("_lo") + (F.col("bin") + 1) * width)
-            .alias("hi_edge"),
-            F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-        )
+    counts = values.select(clamp(settled).alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    # Both sides hold at most ``bins`` rows.
+    return all_bins.join(F.broadcast(counts), "bin", "left").select(
+        "bin",
+        edge(F.col("bin")).alias("lo_edge"),
+        F.when(F.col("bin") == bins - 1, F.lit(hi)).otherwise(edge(F.col("bin") + 1)).alias("hi_edge"),
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
     )
 
 

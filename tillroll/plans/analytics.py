@@ -62,17 +62,18 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows priced above the exact 99th percentile of all clean prices."""
     from pyspark.sql import functions as F
 
-    from tillroll.operators.explore import exact_quantile
+    from tillroll.operators.explore import exact_quantile, scalar
 
+    p99 = scalar(exact_quantile(clean_rows(spark, folder, labels=False), "price", 0.99))
     clean = clean_rows(spark, folder)
-    p99 = exact_quantile(clean, "price", 0.99).select(F.col("value").alias("p99"))
-    return (
-        clean.crossJoin(F.broadcast(p99))
-        .where(F.col("price") > F.col("p99"))
-        .select(
-            "user_id", "order_id", "product_id", "event_time", "brand", "category", "price", "p99",
-            (F.col("price") / F.col("p99")).alias("ratio"),
+    if p99 is None:
+        return clean.where(F.lit(False)).select(
+            "user_id", "order_id", "product_id", "event_time", "brand", "category", "price",
+            F.lit(None).cast("double").alias("p99"), F.lit(None).cast("double").alias("ratio"),
         )
+    return clean.where(F.col("price") > F.lit(p99)).select(
+        "user_id", "order_id", "product_id", "event_time", "brand", "category", "price",
+        F.lit(p99).alias("p99"), (F.col("price") / F.lit(p99)).alias("ratio"),
     )
 
 
