@@ -38,3 +38,33 @@ def test_partitioned_write_and_read_back(spark, folders):
         "user_id", "order_id", "product_id", "event_time", "date", "year_month", "brand", "brand_idx",
         "category", "category_level1", "category_idx", "price", "quantity", "total_amount", "features_scaled",
     ]
+
+
+def test_month_filter_reads_one_folder(spark, folders):
+    from pyspark.sql import functions as F
+
+    from tillroll.session import job_folder
+    from tillroll.sources.dataset import read_dataset
+
+    folder = folders["sf0.001"]
+    landing.parquet_partitioned_write(spark, folder)
+    target = f"{job_folder(spark, 'parquet_partitioned_write', folder)}/dataset"
+    one = read_dataset(spark, target).where(F.col("year_month") == "2020-11")
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year_month" in plan and "2020-11" in plan
+    files = set(one.select(F.input_file_name().alias("f")).distinct().toPandas()["f"])
+    assert files and all("year_month=2020-11" in f for f in files)
+
+
+def test_job_reports_observed_funnel(spark, folders):
+    import tempfile
+
+    from tillroll.operators import cleaning
+
+    folder = folders["sf0.001"]
+    raw = landing.landed_raw(spark, folder)
+    target = tempfile.mkdtemp(prefix="tillroll-job-") + "/dataset"
+    funnel = landing.preprocess(spark, raw, target)
+    assert funnel == cleaning.stage_counts(raw).first().asDict()
+    assert funnel["raw"] >= funnel["after_missing"] >= funnel["after_dedup"] >= funnel["clean"]
+    assert spark.read.parquet(target).count() == funnel["clean"]
