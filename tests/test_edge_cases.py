@@ -231,3 +231,28 @@ def test_dedup_is_order_independent(spark):
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
     assert len(a) == 2 and {r["brand"] for r in a if r["event_time"] == "t"} == {"b"}
     assert not any(math.isnan(r["price"]) for r in a)
+
+
+def test_csv_files_read_like_landed_lines(spark, edge_raw, tmp_path):
+    from tillroll.sources.csv_files import read_csv_files
+
+    path = tmp_path / "orders.csv"
+    path.write_text("\n".join(EDGE_CSV) + "\n")
+    from_files = read_csv_files(spark, str(path)).collect()
+    assert sorted(map(str, from_files)) == sorted(map(str, edge_raw.collect()))
+
+
+def test_command_line_job(spark, tmp_path):
+    from tillroll.__main__ import main
+
+    path = tmp_path / "orders.csv"
+    path.write_text("\n".join(EDGE_CSV) + "\n")
+    main(["preprocess", "--input", str(path), "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 7
+
+
+def test_strip_utc_suffix(spark):
+    from tillroll.functions.columns import strip_utc_suffix
+
+    df = spark.createDataFrame([("2021-01-01 00:00:00 UTC",), ("x UTC UTC",), ("x utc",)], "t string")
+    assert [r[0] for r in df.select(strip_utc_suffix("t")).collect()] == ["2021-01-01 00:00:00", "x UTC", "x utc"]

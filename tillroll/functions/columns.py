@@ -38,6 +38,15 @@ def parse_event_time(text: str | Column) -> Column:
     return F.try_to_timestamp(F.concat(group, F.lit(" +0000")), F.lit(EVENT_TIME_FORMAT))
 
 
+def strip_utc_suffix(text: str | Column) -> Column:
+    """Remove one trailing, case-sensitive ' UTC' from a time text.
+
+    The time rule already ignores anything after the time group; this is for
+    reports that show the text itself.
+    """
+    return F.regexp_replace(_col(text), " UTC$", "")
+
+
 def utc_date(ts: str | Column) -> Column:
     """UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))

@@ -23,6 +23,17 @@ from tillroll.functions.columns import (
 from tillroll.schema import CLEAN_COLUMNS, DEFAULT_RULES, RAW_COLUMNS, CleaningRules
 
 
+def bind_raw_schema(df: DataFrame) -> DataFrame:
+    """The eight raw columns with their raw types; text that does not cast is null.
+
+    A no-op for input already read under the raw schema (Catalyst drops the
+    casts); it types input from untyped sources.
+    """
+    from tillroll.schema import RAW_SCHEMA
+
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
+
+
 def has_required(rules: CleaningRules = DEFAULT_RULES) -> Column:
     """True for rows that keep a usable price (not null, not NaN) and buyer."""
     ok = F.lit(True)

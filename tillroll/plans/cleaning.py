@@ -13,7 +13,8 @@ RAW_TABLE = "purchase_lines"
 
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, RAW_TABLE).select(*RAW_COLUMNS)
+    """The raw order lines of ``folder``, bound to the raw schema."""
+    return cleaning.bind_raw_schema(read_table(spark, folder, RAW_TABLE).select(*RAW_COLUMNS))
 
 
 def clean_rows(spark: SparkSession, folder: str, labels: bool = True) -> DataFrame:
