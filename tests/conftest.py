@@ -51,7 +51,11 @@ def spark():
 @pytest.fixture(scope="session")
 def folders():
     root = data_root()
-    return {name: f"{root}/{name}" for name in ("sf0.001", "sf0.01", "sf0.1")}
+    found = {name: f"{root}/{name}" for name in ("sf0.001", "sf0.01", "sf0.1")}
+    # A small copy of the tables with nulls, repeated rows and repeated keys.
+    if os.path.isdir(f"{root}/odd"):
+        found["odd"] = f"{root}/odd"
+    return found
 
 
 def duck(folder: str):

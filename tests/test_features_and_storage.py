@@ -19,10 +19,13 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_sql(spark, folders, name):
+def test_matches_sql(spark, folders, name, scale):
+    if scale not in folders:
+        pytest.skip(f"no {scale} tables")
     job, sql = CASES[name]
-    folder = folders["sf0.01"]
+    folder = folders[scale]
     compare_with_sql(job(spark, folder), duck(folder), sql)
 
 
