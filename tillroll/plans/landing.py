@@ -98,29 +98,34 @@ def incremental_month_reload(spark: SparkSession, folder: str) -> DataFrame:
     return read_dataset(spark, table, CLEAN_COLUMNS)
 
 
-def parquet_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Write featurised rows partitioned by month (replacing the target); rows per partition."""
+def write_featurized(spark: SparkSession, folder: str) -> str:
+    """Write the featurised clean rows of ``folder`` partitioned by month; returns the target."""
     from tillroll.plans.features import fit_on_clean
 
     clean, model = fit_on_clean(spark, folder)
     target = f"{job_folder(spark, 'parquet_partitioned_write', folder)}/dataset"
     write_partitioned(features.as_vector(features.featurize(model, clean)), target, replace="all")
-    return partition_sizes(read_dataset(spark, target))
-
+    return target
 
-def parquet_read_back(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the written dataset back: row count and restored column order."""
-    target = f"{job_folder(spark, 'parquet_partitioned_write', folder)}/dataset"
-    from tillroll.session import path_exists
 
-    if not path_exists(spark, target):
-        parquet_partitioned_write(spark, folder)
+def read_back(spark: SparkSession, target: str) -> DataFrame:
+    """Row count and restored column order of a written month-partitioned dataset."""
     stored = read_dataset(spark, target)
     return stored.agg(F.count(F.lit(1)).alias("rows")).select(
         "rows", F.lit(",".join(stored.columns)).alias("columns")
     )
 
 
+def parquet_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write featurised rows partitioned by month (replacing the target); rows per partition."""
+    return partition_sizes(read_dataset(spark, write_featurized(spark, folder)))
+
+
+def parquet_read_back(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the featurised dataset, read it back: row count and restored column order."""
+    return read_back(spark, write_featurized(spark, folder))
+
+
 # Fields of one CSV line: quoted fields keep their text (outer quotes dropped
 # unless doubled quotes occur inside), empty fields are null.
 _FIELDS = """

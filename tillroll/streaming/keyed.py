@@ -80,29 +80,41 @@ def merge_raw(spark: SparkSession, raw: DataFrame, table: str, work: str, batch_
     buckets = table_buckets(spark, table, buckets)
     if not path_exists(spark, f"{staged}/_SUCCESS"):
         incoming = with_partitions(cleaning.survivors(raw), buckets)
+        if not path_exists(spark, table):
+            # A new table has no earlier rows to lose if the write is cut
+            # short, and a rerun rebuilds it from the same rows: write it
+            # directly, without staging.
+            _swap_in(incoming, table)
+            touch(spark, f"{table}/_buckets={buckets}")
+            return _months(read_keyed(spark, table))
         touched = incoming.select(*PARTITIONS).distinct().collect()
         if not touched:
             return []
-        if path_exists(spark, table):
-            stored = read_keyed(spark, table).where(_partition_filter(touched))
-            combined = stored.unionByName(incoming)
-        else:
-            combined = incoming
-        merged = cleaning.deduplicate(combined.drop(*PARTITIONS))
+        stored = read_keyed(spark, table).where(_partition_filter(touched))
+        merged = cleaning.deduplicate(stored.unionByName(incoming).drop(*PARTITIONS))
         with_partitions(merged, buckets).write.mode("overwrite").parquet(staged)
     result = spark.read.schema(KEYED_SCHEMA).parquet(staged)
-    months = [r["year_month"] for r in result.select("year_month").distinct().collect()]
+    months = _months(result)
+    _swap_in(result, table)
+    if not list_names(spark, f"{table}/_buckets=*"):
+        touch(spark, f"{table}/_buckets={buckets}")
+    remove_own_folder(spark, staged)
+    return months
+
+
+def _months(df: DataFrame) -> list:
+    return [r["year_month"] for r in df.select("year_month").distinct().collect()]
+
+
+def _swap_in(rows: DataFrame, table: str) -> None:
+    """Replace the (month, bucket) partitions present in ``rows``; keep the others."""
     (
-        result.hint("rebalance", *PARTITIONS)
+        rows.hint("rebalance", *PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
         .parquet(table)
     )
-    if not list_names(spark, f"{table}/_buckets=*"):
-        touch(spark, f"{table}/_buckets={buckets}")
-    remove_own_folder(spark, staged)
-    return months
 
 
 def month_filter(months: list) -> F.Column:
