@@ -83,15 +83,13 @@ def filter_null(df: DataFrame, column: str = "price") -> DataFrame:
 def time_parse_failures(df: DataFrame, column: str = "event_time") -> DataFrame:
     """Distinct non-null time texts that do not parse, with the rows carrying each.
 
-    Texts are counted first (combined map-side), then each distinct text is
-    parsed once.
+    Parsing is narrow and failures are rare, so rows are parsed where they are
+    read and only the failures are shuffled for counting.
     """
-    per_text = df.where(F.col(column).isNotNull()).groupBy(column).agg(
+    failed = df.where(F.col(column).isNotNull() & parse_event_time(column).isNull())
+    return failed.groupBy(F.col(column).alias("event_time_text")).agg(
         F.count(F.lit(1)).alias("lines")
     )
-    return per_text.where(parse_event_time(column).isNull()).select(
-        F.col(column).alias("event_time_text"), "lines"
-    )
 
 
 def parse_audit(df: DataFrame, column: str = "event_time") -> DataFrame:
@@ -115,10 +113,14 @@ def brand_variants(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
 
 
 def duplicate_keys_detail(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Every purchase key seen more than once among usable rows, with its copies."""
+    """Every purchase key seen more than once among usable rows, with its copies.
+
+    One shuffle on the key: the distinct prices of a key are gathered as a set
+    (combined map-side, so a key copied many times keeps one entry per price).
+    """
     grouped = df.where(has_required(rules)).groupBy(*rules.keys).agg(
         F.count(F.lit(1)).cast("long").alias("copies"),
-        F.count_distinct(rules.price).cast("long").alias("distinct_prices"),
+        F.size(F.collect_set(rules.price)).cast("long").alias("distinct_prices"),
         F.max(rules.price).alias("kept_price"),
     )
     return grouped.where(F.col("copies") > 1)
