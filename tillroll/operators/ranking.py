@@ -57,32 +57,40 @@ def count_below(df: DataFrame, value: str, out: str, buckets: int = 64) -> DataF
     Exact.  Rows with a null value get null.  A value shared by many rows is
     one row of the distinct-value table, so hot values do not skew the work.
     """
-    spark = df.sparkSession
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    return count_below_many(df, {value: out}, buckets)
+
+
+def count_below_many(df: DataFrame, columns: dict[str, str], buckets: int = 64) -> DataFrame:
+    """``count_below`` for several columns, with one pass to find all bucket bounds."""
     qs = [i / buckets for i in range(1, buckets)]
-    bounds_row = counts.agg(F.percentile_approx(value, qs, 1000).alias("b")).first()
-    bounds = sorted(set(bounds_row["b"] or [])) if bounds_row else []
-    bucketed = counts.withColumn("_bk", _bucket_of(F.col(value), bounds))
-    per_bucket = bucketed.groupBy("_bk").agg(F.sum("_n").alias("_bn"))
-    prefix = per_bucket.select(
-        "_bk",
-        F.coalesce(
-            F.sum("_bn").over(Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)),
+    bounds_row = df.agg(
+        *[F.percentile_approx(c, qs, 1000).alias(f"_b{i}") for i, c in enumerate(columns)]
+    ).first()
+    out_df = df
+    for i, (value, out) in enumerate(columns.items()):
+        bounds = sorted(set(bounds_row[f"_b{i}"] or [])) if bounds_row else []
+        counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+        bucketed = counts.withColumn("_bk", _bucket_of(F.col(value), bounds))
+        per_bucket = bucketed.groupBy("_bk").agg(F.sum("_n").alias("_bn"))
+        # One row per bucket: at most ``buckets`` rows.
+        prefix = per_bucket.select(
+            "_bk",
+            F.coalesce(
+                F.sum("_bn").over(Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0),
+            ).alias("_before"),
+        )
+        within = F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy("_bk").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+            ),
             F.lit(0),
-        ).alias("_before"),
-    )
-    within = F.coalesce(
-        F.sum("_n").over(
-            Window.partitionBy("_bk").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        ),
-        F.lit(0),
-    )
-    ranked = (
-        bucketed.withColumn("_within", within)
-        .join(F.broadcast(prefix), "_bk")
-        .select(value, (F.col("_before") + F.col("_within")).cast("long").alias(out))
-    )
-    distinct_values = counts.count()
-    side = F.broadcast(ranked) if distinct_values <= BROADCAST_ROW_LIMIT else ranked
-    del spark
-    return df.join(side, on=value, how="left")
+        )
+        ranked = (
+            bucketed.withColumn("_within", within)
+            .join(F.broadcast(prefix), "_bk")
+            .select(value, (F.col("_before") + F.col("_within")).cast("long").alias(out))
+        )
+        side = F.broadcast(ranked) if counts.count() <= BROADCAST_ROW_LIMIT else ranked
+        out_df = out_df.join(side, on=value, how="left")
+    return out_df
