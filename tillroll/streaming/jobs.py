@@ -224,8 +224,15 @@ def merge_stream_into_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Clean table from purchase_lines with the streamed lines merged in by purchase key."""
     from tillroll.plans.cleaning import raw_lines
 
+    from tillroll.session import path_exists, touch
+
     state = job_folder(spark, "merge_stream_into_clean", folder)
-    keyed.merge_raw(spark, raw_lines(spark, folder), f"{state}/table", f"{state}/work", "initial")
+    seeded = f"{state}/table/_seeded"
+    if not path_exists(spark, seeded):
+        # The seed is a one-time bootstrap; a seed cut short is redone whole
+        # (merging is idempotent), and the marker is written only after it.
+        keyed.merge_raw(spark, raw_lines(spark, folder), f"{state}/table", f"{state}/work", "initial")
+        touch(spark, seeded)
     ingest_clean(spark, table_glob(folder, STREAM_TABLE), state)
     return keyed.clean_view(spark, f"{state}/table")
 
