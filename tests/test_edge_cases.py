@@ -256,3 +256,21 @@ def test_strip_utc_suffix(spark):
 
     df = spark.createDataFrame([("2021-01-01 00:00:00 UTC",), ("x UTC UTC",), ("x utc",)], "t string")
     assert [r[0] for r in df.select(strip_utc_suffix("t")).collect()] == ["2021-01-01 00:00:00", "x UTC", "x utc"]
+
+
+def test_exact_quantile_matches_interpolation(spark):
+    import random
+
+    from tillroll.operators.ranking import exact_quantile_value
+
+    rng = random.Random(5)
+    values = [round(rng.uniform(0, 100), 2) for _ in range(997)] + [7.0] * 400 + [None] * 3
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
+    xs = sorted(v for v in values if v is not None)
+    for q in (0.0, 0.01, 0.25, 0.5, 0.99, 1.0):
+        p = q * (len(xs) - 1)
+        i = int(p)
+        want = xs[i] + (p - i) * (xs[min(i + 1, len(xs) - 1)] - xs[i])
+        assert exact_quantile_value(df, "x", q, buckets=8) == pytest.approx(want)
+    assert exact_quantile_value(spark.createDataFrame([(None,)], "x double"), "x", 0.5) is None
+    assert exact_quantile_value(spark.createDataFrame([(3.0,)], "x double"), "x", 0.99) == 3.0

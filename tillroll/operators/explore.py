@@ -36,9 +36,13 @@ def bernoulli_sample(df: DataFrame, fraction: float = 0.05, seed: int = 42) -> D
 def exact_quantile(df: DataFrame, column: str, q: float) -> DataFrame:
     """One row, ``value``: exact q-quantile with linear interpolation (null if no values).
 
-    The aggregate keeps one count per distinct value, merged map-side.
+    Computed by rank selection over range buckets of distinct values, so no
+    single task gathers every distinct value.
     """
-    return df.agg(F.percentile(F.col(column), F.lit(q)).alias("value"))
+    from tillroll.operators.ranking import exact_quantile_value
+
+    v = exact_quantile_value(df, column, q)
+    return df.sparkSession.range(1).select(F.lit(v).cast("double").alias("value"))
 
 
 def scalar(df: DataFrame, column: str = "value"):

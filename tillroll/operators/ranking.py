@@ -94,3 +94,59 @@ def count_below_many(df: DataFrame, columns: dict[str, str], buckets: int = 64)
         side = F.broadcast(ranked) if counts.count() <= BROADCAST_ROW_LIMIT else ranked
         out_df = out_df.join(side, on=value, how="left")
     return out_df
+
+
+def exact_quantile_value(df: DataFrame, value: str, q: float, buckets: int = 256):
+    """Exact q-quantile of ``value`` with linear interpolation (None when no values).
+
+    With the n non-null values sorted as x0..x(n-1), p = q*(n-1), i = floor(p):
+    the result is xi + (p - i) * (x(i+1) - xi).  Distinct values are counted
+    (combined map-side), cut into range buckets by approximate quantiles, and
+    only the bucket holding rank i (and i+1) is ordered, so no task holds
+    more than one bucket of distinct values.  The driver sees one row per
+    bucket and the one or two values it selects.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    qs = [i / buckets for i in range(1, buckets)]
+    summary = counts.agg(
+        F.sum("_n").alias("n"), F.percentile_approx(value, qs, 10 * buckets).alias("b")
+    ).first()
+    n = summary["n"] or 0
+    if n == 0:
+        return None
+    p = q * (n - 1)
+    i = int(p)
+    frac = p - i
+    bounds = sorted(set(summary["b"] or []))
+    bucketed = counts.withColumn("_bk", _bucket_of(F.col(value), bounds))
+    totals = sorted(
+        (r["_bk"], r["_bn"]) for r in bucketed.groupBy("_bk").agg(F.sum("_n").alias("_bn")).collect()
+    )
+    wanted = [i] if frac == 0 else [i, i + 1]
+    before, starts, chosen = 0, {}, set()
+    for bk, bn in totals:
+        starts[bk] = before
+        for rank in wanted:
+            if before <= rank < before + bn:
+                chosen.add(bk)
+        before += bn
+    offset = F.create_map(*[x for bk in chosen for x in (F.lit(bk), F.lit(starts[bk]))])
+    upto = F.sum("_n").over(Window.partitionBy("_bk").orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    ranked = (
+        bucketed.where(F.col("_bk").isin(list(chosen)))
+        .withColumn("_end", upto + offset[F.col("_bk")])
+        .withColumn("_start", F.col("_end") - F.col("_n"))
+    )
+    cond = F.lit(False)
+    for rank in wanted:
+        cond = cond | ((F.col("_start") <= rank) & (F.lit(rank) < F.col("_end")))
+    rows = ranked.where(cond).select("_start", "_end", value).collect()
+
+    def at(rank):
+        for r in rows:
+            if r["_start"] <= rank < r["_end"]:
+                return float(r[value])
+        raise RuntimeError(f"rank {rank} not found among {len(rows)} selected values")
+
+    lo = at(i)
+    return lo if frac == 0 else lo + frac * (at(i + 1) - lo)
