@@ -37,6 +37,7 @@ CASES = {
     "user_purchase_summary": (analytics.user_purchase_summary, analytics.USER_PURCHASE_SUMMARY_SQL),
     "order_summary": (analytics.order_summary, analytics.ORDER_SUMMARY_SQL),
     "category_month_rollup": (analytics.category_month_rollup, analytics.CATEGORY_MONTH_ROLLUP_SQL),
+    "basket_size_distribution": (analytics.basket_size_distribution, analytics.BASKET_SIZE_DISTRIBUTION_SQL),
     "brand_price_stats": (analytics.brand_price_stats, analytics.BRAND_PRICE_STATS_SQL),
     "top_products_by_revenue": (analytics.top_products_by_revenue, analytics.TOP_PRODUCTS_BY_REVENUE_SQL),
     "hot_buyer_share": (analytics.hot_buyer_share, analytics.HOT_BUYER_SHARE_SQL),

@@ -23,6 +23,11 @@ def order_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.order_summary(clean_rows(spark, folder, labels=False))
 
 
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue by number of clean lines per order."""
+    return analytics.basket_sizes(clean_rows(spark, folder, labels=False))
+
+
 def category_month_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and lines by category and month with subtotals and a total."""
     return analytics.category_month_rollup(clean_rows(spark, folder))
@@ -136,6 +141,13 @@ SELECT order_id, count(*) AS lines, count(DISTINCT product_id) AS products,
 FROM {_CLEAN} WHERE order_id IS NOT NULL GROUP BY order_id
 """
 
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+SELECT lines, count(*) AS orders, sum(amount) AS revenue
+FROM (SELECT order_id, count(*) AS lines, sum(total_amount) AS amount FROM {_CLEAN}
+      WHERE order_id IS NOT NULL GROUP BY order_id)
+GROUP BY lines
+"""
+
 CATEGORY_MONTH_ROLLUP_SQL = f"""
 SELECT CASE grouping(category_level1, year_month) WHEN 0 THEN 'category_month'
             WHEN 1 THEN 'category' ELSE 'total' END AS grain,
