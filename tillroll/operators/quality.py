@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import half_even_percent, normalize_text, parse_event_time
 from tillroll.operators.cleaning import has_required
-from tillroll.schema import DEFAULT_RULES, RAW_COLUMNS, CleaningRules
+from tillroll.schema import DEFAULT_RULES, CleaningRules
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -132,7 +132,6 @@ def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
 
 
 __all__ = [
-    "RAW_COLUMNS",
     "brand_variants",
     "duplicate_keys_detail",
     "duplicate_report",

@@ -1,4 +1,4 @@
-"""The exploration notebook as two jobs: one-sample exploration and the full profile.
+"""The interactive profiling flow as two jobs: one-sample exploration and the full profile.
 
 Both return one long table (section, label, position, count, value, ...) so
 that every report of the flow is a row set of one DataFrame, computed by
