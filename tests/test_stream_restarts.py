@@ -40,6 +40,26 @@ def test_clean_ingest_survives_restarts(spark, folders):
     compare_with_sql(monthly, con, jobs.STREAM_MONTHLY_REVENUE_SINK_SQL)
 
 
+def test_hourly_counts_survive_restarts_and_lagging_partitions(spark, folders):
+    folder = folders["sf0.01"]
+    work = tempfile.mkdtemp(prefix="tillroll-hourly-")
+    landing = f"{work}/landing"
+    # The second delivery holds whole broker partitions that lag far behind
+    # the first one's ingest times.
+    _deliver(spark, folder, landing, 0, 0, 6)
+    jobs.hourly_ingest_counts(spark, f"{landing}/*", f"{work}/t", f"{work}/ck", f"{work}/w", files_per_batch=1)
+    _deliver(spark, folder, landing, 1, 6, 12)
+    for _ in range(2):
+        jobs.hourly_ingest_counts(spark, f"{landing}/*", f"{work}/t", f"{work}/ck", f"{work}/w", files_per_batch=1)
+    got = (
+        spark.read.parquet(f"{work}/t")
+        .groupBy("topic", "window_start")
+        .agg(F.sum("records").cast("long").alias("records"), F.sum("bad").cast("long").alias("bad"),
+             F.count("record_key").cast("long").alias("keys"))
+    )
+    compare_with_sql(got, duck(folder), jobs.STREAM_HOURLY_INGEST_COUNTS_SQL)
+
+
 def test_merge_batch_replay_changes_nothing(spark, folders):
     folder = folders["sf0.001"]
     work = tempfile.mkdtemp(prefix="tillroll-merge-")

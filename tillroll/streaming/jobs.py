@@ -14,7 +14,7 @@ from tillroll.operators.ranking import top_k
 from tillroll.session import job_folder
 from tillroll.sources.broker import RECORD_COLUMNS, parse_records, records_to_raw
 from tillroll.streaming import keyed
-from tillroll.streaming.sinks import overwrite_table, replace_rows
+from tillroll.streaming.sinks import add_rows, overwrite_table, replace_rows
 from tillroll.streaming.source import record_stream, run_until_caught_up, table_glob
 
 STREAM_TABLE = "order_stream"
@@ -84,31 +84,37 @@ def stream_partition_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------- hourly ingest
 
-def hourly_ingest_counts(spark: SparkSession, source: str, table: str, checkpoint: str, work: str) -> None:
-    """Per (topic, ingest hour, key): records and bad records, upserted as they change.
+def hourly_ingest_counts(
+    spark: SparkSession, source: str, table: str, checkpoint: str, work: str, files_per_batch: int | None = None
+) -> None:
+    """Per (topic, ingest hour, key): records and bad records, added up batch by batch.
 
-    The watermark on broker append time (monotone per partition) bounds the
-    streaming state; a day of allowance covers skew between partitions.
+    The table is the state: each micro-batch's counts are added to the stored
+    rows of the months it touches, so no record is dropped however late its
+    partition is delivered, and a replayed batch adds nothing twice.
     """
-    parsed = parse_records(record_stream(spark, source)).withWatermark("ingest_time", "1 day")
-    per_key = parsed.groupBy(
-        "topic", F.window("ingest_time", "1 hour").alias("w"), "record_key"
-    ).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("bad_reason").isNotNull()).alias("bad"),
-    )
-    rows = per_key.select(
-        "topic",
-        F.col("w.start").alias("window_start"),
-        "record_key",
-        "records",
-        "bad",
-        F.date_format(utc_day(F.col("w.start")), "yyyy-MM").alias("ingest_month"),
-    )
     keys = ["topic", "window_start", "record_key"]
-    writer = rows.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: replace_rows(spark, batch, table, keys, "ingest_month", work, str(batch_id))
-    )
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        per_key = (
+            parse_records(batch)
+            .groupBy("topic", F.window("ingest_time", "1 hour").alias("w"), "record_key")
+            .agg(
+                F.count(F.lit(1)).alias("records"),
+                F.count_if(F.col("bad_reason").isNotNull()).alias("bad"),
+            )
+            .select(
+                "topic",
+                F.col("w.start").alias("window_start"),
+                "record_key",
+                "records",
+                "bad",
+                F.date_format(utc_day(F.col("w.start")), "yyyy-MM").alias("ingest_month"),
+            )
+        )
+        add_rows(spark, per_key, table, keys, ["records", "bad"], "ingest_month", work, str(batch_id))
+
+    writer = record_stream(spark, source, files_per_batch).writeStream.foreachBatch(add_batch)
     run_until_caught_up(writer, checkpoint)
 
 
