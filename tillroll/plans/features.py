@@ -40,9 +40,14 @@ def featurize_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """The fitted brand and category dictionaries with label counts."""
+    """The fitted brand and category dictionaries with label counts.
+
+    Saved as a table beside the fitted model (which applies them).
+    """
     clean, model = fit_on_clean(spark, folder)
-    return features.label_dictionary(model, clean)
+    target = f"{fitted_state_folder(spark, folder)}/labels"
+    features.label_dictionary(model, clean).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select("column", "label", "idx", "count")
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,9 +57,14 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scaler_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean and sample standard deviation of each feature slot."""
+    """Mean and sample standard deviation of each feature slot.
+
+    Saved as a table beside the fitted model and its label dictionaries.
+    """
     _, model = fit_on_clean(spark, folder)
-    return features.scaler_statistics(model, spark)
+    target = f"{fitted_state_folder(spark, folder)}/scaler"
+    features.scaler_statistics(model, spark).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select("slot", "name", "mean", "std")
 
 
 def _labels_sql(clean: str) -> str:
