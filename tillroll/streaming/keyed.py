@@ -15,6 +15,7 @@ A replayed batch reuses its staged result, so replays change nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,12 +88,18 @@ def merge_raw(spark: SparkSession, raw: DataFrame, table: str, work: str, batch_
             _swap_in(incoming, table)
             touch(spark, f"{table}/_buckets={buckets}")
             return _months(read_keyed(spark, table))
-        touched = incoming.select(*PARTITIONS).distinct().collect()
-        if not touched:
-            return []
-        stored = read_keyed(spark, table).where(_partition_filter(touched))
-        merged = cleaning.deduplicate(stored.unionByName(incoming).drop(*PARTITIONS))
-        with_partitions(merged, buckets).write.mode("overwrite").parquet(staged)
+        # The batch's survivors are used twice (touched partitions, merge):
+        # keep them for the batch rather than parse and deduplicate twice.
+        incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = incoming.select(*PARTITIONS).distinct().collect()
+            if not touched:
+                return []
+            stored = read_keyed(spark, table).where(_partition_filter(touched))
+            merged = cleaning.deduplicate(stored.unionByName(incoming).drop(*PARTITIONS))
+            with_partitions(merged, buckets).write.mode("overwrite").parquet(staged)
+        finally:
+            incoming.unpersist()
     result = spark.read.schema(KEYED_SCHEMA).parquet(staged)
     months = _months(result)
     _swap_in(result, table)
