@@ -38,11 +38,12 @@ def test_price_only_reports_read_five_columns(spark, folders):
 
 def test_distinct_counts_spread_the_hot_buyer(spark, folders):
     plan = plan_of(analytics.user_purchase_summary(spark, folders["sf0.001"]))
+    exchanges = [line.strip() for line in plan.splitlines() if "Exchange" in line]
     # Values are deduplicated on (buyer, value, group) before the per-buyer
     # count: one exchange on the wide key, then one on the buyer alone.
-    assert "Expand" in plan
-    assert count(r"Exchange hashpartitioning\(user_id#\d+, order_id", plan) == 1
-    assert count(r"Exchange hashpartitioning\(user_id#\d+, \d+\)", plan) == 1
+    assert "Expand" in plan, exchanges
+    assert sum("gid" in e and "user_id" in e for e in exchanges) == 1, exchanges
+    assert sum(re.search(r"hashpartitioning\(user_id#\d+, \d+\)", e) is not None for e in exchanges) == 1, exchanges
 
 
 @pytest.mark.parametrize(
