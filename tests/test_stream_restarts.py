@@ -31,6 +31,12 @@ def test_clean_ingest_survives_restarts(spark, folders):
     jobs.ingest_clean(spark, f"{landing}/*", state, aggregates, files_per_batch=1)
     jobs.ingest_clean(spark, f"{landing}/*", state, aggregates, files_per_batch=1)
     con = duck(folder)
+    compare_with_sql(keyed.clean_view(spark, f"{state}/table", versions=True), con, jobs.STREAM_CLEAN_INGEST_SQL)
+    # Compacting leaves one row per key and the same clean rows.
+    keyed.compact(spark, f"{state}/table", f"{work}/work", "1")
+    stored = keyed.read_keyed(spark, f"{state}/table")
+    keys = ["event_time", "order_id", "product_id", "user_id"]
+    assert stored.count() == stored.dropDuplicates(keys).count()
     compare_with_sql(keyed.clean_view(spark, f"{state}/table"), con, jobs.STREAM_CLEAN_INGEST_SQL)
     daily = spark.read.parquet(f"{state}/daily").select(F.col("date").cast("date").alias("date"), "revenue", "lines")
     compare_with_sql(daily, con, jobs.STREAM_DAILY_REVENUE_SQL)
@@ -60,6 +66,35 @@ def test_hourly_counts_survive_restarts_and_lagging_partitions(spark, folders):
     compare_with_sql(got, duck(folder), jobs.STREAM_HOURLY_INGEST_COUNTS_SQL)
 
 
+def test_in_place_ingest_survives_restarts(spark, folders):
+    folder = folders["sf0.001"]
+    work = tempfile.mkdtemp(prefix="tillroll-inplace-")
+    landing, state = f"{work}/landing", f"{work}/state"
+    _deliver(spark, folder, landing, 0, 0, 6)
+    jobs.ingest_clean(spark, f"{landing}/*", state, ("monthly",), files_per_batch=1, append=False)
+    _deliver(spark, folder, landing, 1, 6, 12)
+    jobs.ingest_clean(spark, f"{landing}/*", state, ("monthly",), files_per_batch=1, append=False)
+    con = duck(folder)
+    compare_with_sql(keyed.clean_view(spark, f"{state}/table"), con, jobs.STREAM_CLEAN_INGEST_SQL)
+    monthly = spark.read.parquet(f"{state}/monthly").select(
+        F.col("year_month").cast("string").alias("year_month"), "total_amount", "lines", "buyers"
+    )
+    compare_with_sql(monthly, con, jobs.STREAM_MONTHLY_REVENUE_SINK_SQL)
+
+
+def test_replayed_append_changes_nothing(spark, folders):
+    folder = folders["sf0.001"]
+    work = tempfile.mkdtemp(prefix="tillroll-append-")
+    from tillroll.sources.broker import records_to_raw
+
+    records = spark.read.schema(RECORD_SCHEMA).parquet(f"{folder}/order_stream.parquet")
+    keyed.append_raw(spark, records_to_raw(records), f"{work}/table")
+    first = keyed.clean_view(spark, f"{work}/table", versions=True).collect()
+    keyed.append_raw(spark, records_to_raw(records), f"{work}/table")
+    again = keyed.clean_view(spark, f"{work}/table", versions=True).collect()
+    assert sorted(map(str, first)) == sorted(map(str, again))
+
+
 def test_merge_batch_replay_changes_nothing(spark, folders):
     folder = folders["sf0.001"]
     work = tempfile.mkdtemp(prefix="tillroll-merge-")

@@ -157,11 +157,13 @@ def _brand_counts(clean: DataFrame) -> DataFrame:
 MONTH_AGGREGATES = {"daily": _daily, "monthly": _monthly, "brand_counts": _brand_counts}
 
 
-def refresh_month_aggregates(spark: SparkSession, table: str, state: str, months: list, names: tuple[str, ...]) -> None:
+def refresh_month_aggregates(
+    spark: SparkSession, table: str, state: str, months: list, names: tuple[str, ...], versions: bool = False
+) -> None:
     """Recompute the named per-month aggregates for ``months`` from the keyed table."""
     if not months or not names:
         return
-    clean = keyed.clean_view(spark, table, months)
+    clean = keyed.clean_view(spark, table, months, versions=versions)
     for name in names:
         (
             MONTH_AGGREGATES[name](clean)
@@ -178,16 +180,24 @@ def ingest_clean(
     state: str,
     aggregates: tuple[str, ...] = (),
     files_per_batch: int | None = None,
+    append: bool = True,
 ) -> None:
-    """Parse records, keep good ones, merge them into the keyed table, refresh aggregates."""
+    """Parse records, keep good ones, add them to the keyed table, refresh aggregates.
+
+    ``append=True`` appends each batch's survivors (cost follows the batch;
+    readers resolve versions); ``append=False`` updates the table in place.
+    """
     table = f"{state}/table"
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
         raw = records_to_raw(batch)
-        months = keyed.merge_raw(spark, raw, table, f"{state}/work", str(batch_id))
-        refresh_month_aggregates(spark, table, state, months, aggregates)
+        if append:
+            months = keyed.append_raw(spark, raw, table)
+        else:
+            months = keyed.merge_raw(spark, raw, table, f"{state}/work", str(batch_id))
+        refresh_month_aggregates(spark, table, state, months, aggregates, versions=append)
 
-    writer = record_stream(spark, source, files_per_batch).writeStream.foreachBatch(merge_batch)
+    writer = record_stream(spark, source, files_per_batch).writeStream.foreachBatch(add_batch)
     run_until_caught_up(writer, f"{state}/checkpoint")
 
 
@@ -200,7 +210,7 @@ def _clean_stream_state(spark: SparkSession, folder: str, job: str, aggregates:
 def stream_clean_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows of all good broker records, kept in a month-partitioned keyed table."""
     state = _clean_stream_state(spark, folder, "stream_clean_ingest", ())
-    return keyed.clean_view(spark, f"{state}/table")
+    return keyed.clean_view(spark, f"{state}/table", versions=True)
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,7 +249,7 @@ def merge_stream_into_clean(spark: SparkSession, folder: str) -> DataFrame:
         # (merging is idempotent), and the marker is written only after it.
         keyed.merge_raw(spark, raw_lines(spark, folder), f"{state}/table", f"{state}/work", "initial")
         touch(spark, seeded)
-    ingest_clean(spark, table_glob(folder, STREAM_TABLE), state)
+    ingest_clean(spark, table_glob(folder, STREAM_TABLE), state, append=False)
     return keyed.clean_view(spark, f"{state}/table")
 
 
