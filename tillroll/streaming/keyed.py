@@ -139,7 +139,8 @@ def append_raw(spark: SparkSession, raw: DataFrame, table: str, buckets: int = D
     try:
         months = _months(incoming)
         if months:
-            incoming.write.mode("append").partitionBy(*PARTITIONS).parquet(table)
+            # Rebalanced on the partition columns: few files per folder.
+            incoming.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(table)
             if not list_names(spark, f"{table}/_buckets=*"):
                 touch(spark, f"{table}/_buckets={buckets}")
     finally:
