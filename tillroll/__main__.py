@@ -1,6 +1,7 @@
 """Command line for the batch job.
 
-    spark-submit --py-files tillroll.zip -m tillroll preprocess --input PATH --output PATH
+    spark-submit --py-files tillroll.zip tillroll/__main__.py preprocess --input PATH --output PATH
+    python -m tillroll preprocess --input PATH --output PATH
 
 Reads CSV files under the fixed raw schema, cleans, fits label indexes and
 scaling, and writes Parquet partitioned by month, replacing the target.  The
