@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import decontamination, exact_dedup, language, packing
+from tillroll.llm import decontamination, exact_dedup, language, near_dedup, packing
 from tillroll.llm.common import documents, staged
 from tillroll.sources.tables import read_table
 
@@ -23,6 +23,11 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return exact_dedup.drop_exact_duplicates(docs)
 
 
+def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps one document of each group that shares most of its five-word shingles."""
+    return near_dedup.drop_near_duplicates(docs)
+
+
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
@@ -36,6 +41,7 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("language id", known_languages),
     ("exact dedup", without_copies),
+    ("near dedup", without_near_copies),
     ("benchmark decontamination", without_benchmarks),
     ("packing", packed),
 ]
