@@ -199,30 +199,40 @@ def _full_sets(docs: DataFrame, outlines: DataFrame, wanted: DataFrame, text_col
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """(k, token, digest, n): under each order k the first shingles of each set that others share."""
+    """(k, token, digest, n, alone, place): under each order k the first shingles of each set that others share.
+
+    ``alone`` counts the set's shingles that no other set has; ``place`` is the shingle's place in the order.
+    """
     tokens = sets.select("digest", "n", F.explode("tokens").alias("token"))
     often = tokens.groupBy("token").agg(F.count("*").alias("often")).where("often > 1")
     shared = staged(tokens.join(often, "token"), "near-shared")
     # Shingles that no other set has come first in every order.
     alone = F.col("n") - F.count("*").over(Window.partitionBy("digest"))
+    shared = shared.withColumn("alone", alone)
     limit = F.col("n") - F.ceil(F.col("n") * SIMILARITY / 100) + 1
     ranked = shared.select(
         "*",
         *[
-            (alone + F.row_number().over(Window.partitionBy("digest").orderBy("often", F.xxhash64("token", F.lit(k)))) <= limit).alias(f"in_{k}")
+            (F.col("alone") + F.row_number().over(Window.partitionBy("digest").orderBy("often", F.xxhash64("token", F.lit(k))))).alias(f"place_{k}")
             for k in range(ORDERS)
         ],
     )
-    orders = F.array(*[F.when(F.col(f"in_{k}"), F.lit(k)) for k in range(ORDERS)])
-    return ranked.select(F.explode(F.array_compact(orders)).alias("k"), "token", "digest", "n")
+    places = [F.when(F.col(f"place_{k}") <= limit, F.struct(F.lit(k).alias("k"), F.col(f"place_{k}").alias("place"))) for k in range(ORDERS)]
+    return ranked.select(F.explode(F.array_compact(F.array(*places))).alias("at"), "token", "digest", "n", "alone").select(
+        "at.k", "token", "digest", "n", "alone", "at.place"
+    )
+
+
+#: Whether the sets a and b could be similar enough if the shingle they meet at is the first they share:
+#: each must have enough shingles from there on.  (SIMILARITY / (100 + SIMILARITY) of both sizes.)
+_POSSIBLE = f"a <> b and (100 + {SIMILARITY}) * least(na - pa + 1, nb - pb + 1) >= {SIMILARITY} * (na + nb)"
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b, na, nb, k) that pass every order and whose sets are similar enough."""
-    fits = (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * SIMILARITY) & (F.col("a") != F.col("b"))
+    """The pairs (a, b) of the rows (a, b, k) that pass every order and whose sets are similar enough."""
     low, high = F.least("a", "b"), F.greatest("a", "b")
     candidates = (
-        pairs.where(fits).select(low.alias("a"), high.alias("b"), "k").groupBy("a", "b")
+        pairs.select(low.alias("a"), high.alias("b"), "k").groupBy("a", "b")
         .agg(F.countDistinct("k").alias("orders")).where(F.col("orders") == ORDERS).select("a", "b")
     )
     left = sets.select(F.col("digest").alias("a"), F.col("n").alias("na"), F.col("tokens").alias("ta"))
@@ -237,19 +247,22 @@ def _class_components(sets: DataFrame) -> DataFrame:
     links = None
     for round_ in range(STAR_ROUNDS + 1):
         if round_ < STAR_ROUNDS:
-            # Compare each class of a list with the smallest one, which then leaves the list.
-            heads = staged(lists.groupBy("k", "token").agg(F.min(F.struct("digest", "n")).alias("head"), F.count("*").alias("size")).where("size > 1"), "near-heads")
-            pairs = lists.join(heads, ["k", "token"]).select("k", F.col("head.digest").alias("a"), F.col("head.n").alias("na"), F.col("digest").alias("b"), F.col("n").alias("nb"))
+            # Compare each class of a list with the one that has the fewest shingles of its own, most
+            # likely the text that the others are copies of.  It then leaves the list.
+            heads = staged(lists.groupBy("k", "token").agg(F.min(F.struct("alone", "digest", "n", "place")).alias("head"), F.count("*").alias("size")).where("size > 1"), "near-heads")
+            head = heads.select("k", "token", F.col("head.digest").alias("a"), F.col("head.n").alias("na"), F.col("head.place").alias("pa"))
+            pairs = lists.withColumnsRenamed({"digest": "b", "n": "nb", "place": "pb"}).join(head, ["k", "token"]).where(_POSSIBLE)
         else:
-            other = lists.select("k", "token", F.col("digest").alias("b"), F.col("n").alias("nb"), F.col("component").alias("other"))
-            pairs = lists.withColumnsRenamed({"digest": "a", "n": "na"}).join(other, ["k", "token"]).where("a < b and component <> other")
+            other = lists.select("k", "token", F.col("digest").alias("b"), F.col("n").alias("nb"), F.col("place").alias("pb"), F.col("component").alias("other"))
+            own = lists.withColumnsRenamed({"digest": "a", "n": "na", "place": "pa"})
+            pairs = own.join(other, ["k", "token"]).where("a < b and component <> other").where(_POSSIBLE)
         new = _links(pairs, sets)
         links = staged(new if links is None else links.unionAll(new), "near-links")
         found = staged(components(links), "near-components")
         if round_ < STAR_ROUNDS:
             rest = lists.drop("component").join(heads, ["k", "token"]).where("digest <> head.digest").drop("head", "size")
             label = F.coalesce("component", "digest").alias("component")
-            rest = rest.join(found.withColumnRenamed("node", "digest"), "digest", "left").select("k", "token", "digest", "n", label)
+            rest = rest.join(found.withColumnRenamed("node", "digest"), "digest", "left").select("k", "token", "digest", "n", "alone", "place", label)
             open_ = rest.groupBy("k", "token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
             lists = staged(rest.join(open_, ["k", "token"], "left_semi"), "near-postings")
     return found
