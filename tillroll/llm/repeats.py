@@ -30,6 +30,8 @@ REACH = LENGTH - SAMPLE + 1
 #: Bytes of text worked on at a time, and strings compared in one task, about.
 PORTION = 1_000_000
 TASK_STRINGS = 2_000_000
+#: Stands for the row of a string that is only there to be compared with.
+NOBODY = (1 << 16) - 1
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _LETTERS = np.random.default_rng(9).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -67,7 +69,7 @@ class Names:
 def _portions(texts: list[bytes]) -> Iterator[tuple[int, int]]:
     start, size = 0, 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > PORTION:
+        if size and (size + len(text) > PORTION or i - start == NOBODY):
             yield start, i
             start, size = i, 0
         size += len(text)
@@ -172,31 +174,45 @@ def _border_strings(rows: DataFrame, judged: DataFrame) -> DataFrame:
                     for part in lists[i]:
                         found = named[part["start"] : part["stop"]]
                         names.append(found)
-                        owner.append(np.full(len(found), 0 if part["whole"] else owners[i]))
+                        owner.append(np.full(len(found), NOBODY if part["whole"] else i - first, dtype=np.uint16))
                         start.append(np.arange(part["start"], part["stop"], dtype=np.uint32))
                 name, owner, start = np.concatenate(names), np.concatenate(owner), np.concatenate(start)
                 part = ((name >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
                 order = np.lexsort((start, owner, part))
                 cuts = np.searchsorted(part[order], np.arange(parts + 1))
                 dealt = [(p, order[a:b]) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+                columns = [pa.array([x[o].tobytes() for _, o in dealt], pa.binary()) for x in (name, owner, start)]
+                who = pa.array([owners[first:last].tobytes()] * len(dealt), pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([p for p, _ in dealt], pa.int32()), *[pa.array([x[o].tobytes() for _, o in dealt], pa.binary()) for x in (name, owner, start)]],
-                    names=["part", "names", "rows", "starts"],
+                    [pa.array([p for p, _ in dealt], pa.int32()), *columns, who], names=["part", "names", "owners", "starts", "rows"]
                 )
 
-    def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        name, owner, start = (np.frombuffer(b"".join(rows[c]), dtype=t) for c, t in (("names", np.uint64), ("rows", np.int64), ("starts", np.uint32)))
+    def meet(blocks: pd.DataFrame) -> pd.DataFrame:
+        name, owner, start = (np.frombuffer(b"".join(blocks[c]), dtype=t) for c, t in (("names", np.uint64), ("owners", np.uint16), ("starts", np.uint32)))
         order = np.argsort(name)
         same = name[order][1:] == name[order][:-1]
         repeated = np.zeros(len(name), dtype=bool)
         repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-        repeated &= owner != 0
-        owner, start = owner[repeated], start[repeated]
-        order = np.argsort(owner, kind="stable")
-        found, at = np.unique(owner[order], return_index=True)
-        return pd.DataFrame({"row": found, "starts": [x.tobytes() for x in np.split(start[order], at[1:])] if len(found) else []})
-
-    return texts.mapInArrow(deal, "part int, names binary, rows binary, starts binary").groupBy("part").applyInPandas(meet, "row long, starts binary")
+        repeated &= owner != NOBODY
+        offset = np.cumsum([0, *[len(r) // 8 for r in blocks["rows"]]])[:-1]
+        place = (np.repeat(offset, [len(n) // 8 for n in blocks["names"]]) + owner)[repeated]
+        row, start = np.frombuffer(b"".join(blocks["rows"]), dtype=np.int64)[place], start[repeated]
+        # Sent on by groups of rows, so that a row's strings meet again.
+        group = row % parts
+        order = np.argsort(group, kind="stable")
+        found, at = np.unique(group[order], return_index=True)
+        pieces = [np.split(x[order], at[1:]) if len(found) else [] for x in (row, start)]
+        return pd.DataFrame({"part": found, "rows": [x.tobytes() for x in pieces[0]], "starts": [x.tobytes() for x in pieces[1]]})
+
+    def gather(blocks: pd.DataFrame) -> pd.DataFrame:
+        row, start = (np.frombuffer(b"".join(blocks[c]), dtype=t) for c, t in (("rows", np.int64), ("starts", np.uint32)))
+        order = np.argsort(row, kind="stable")
+        found, at = np.unique(row[order], return_index=True)
+        return pd.DataFrame({"row": found, "starts": [x.tobytes() for x in np.split(start[order], at[1:])]})
+
+    dealt = texts.mapInArrow(deal, "part int, names binary, owners binary, starts binary, rows binary")
+    met = dealt.groupBy("part").applyInPandas(meet, "part int, rows binary, starts binary")
+    return met.groupBy("part").applyInPandas(gather, "row long, starts binary")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
