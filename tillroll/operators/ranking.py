@@ -13,10 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this many distinct values the value table is joined back with a
-# shuffle instead of a broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def top_k(
     df: DataFrame,
@@ -91,8 +87,7 @@ def count_below_many(df: DataFrame, columns: dict[str, str], buckets: int = 64)
             .join(F.broadcast(prefix), "_bk")
             .select(value, (F.col("_before") + F.col("_within")).cast("long").alias(out))
         )
-        side = F.broadcast(ranked) if counts.count() <= BROADCAST_ROW_LIMIT else ranked
-        out_df = out_df.join(side, on=value, how="left")
+        out_df = out_df.join(ranked, on=value, how="left")
     return out_df
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.schema import RAW_COLUMNS
+from tillroll.sources.csv_lines import number
 
 RECORD_COLUMNS = (
     "topic",
@@ -31,17 +32,20 @@ _JSON_SPACE = " \t\r\n"
 _NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def _is_object(value: Column) -> Column:
-    """True when the text is one complete JSON object.
+def _framed(value: Column) -> Column:
+    """The value parsed as the first element of an array that ends with a mark.
 
-    Text that starts with '{' and ends with '}' (JSON whitespace aside) and
-    parses can only be one object, so a single parse decides it.
+    The parser stops at the end of the first complete value, so text after an object
+    would go unseen; inside the array it displaces the mark.
     """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
+
+
+def _is_object(value: Column, framed: str) -> Column:
+    """True when the text is one complete JSON object."""
     trimmed = F.btrim(value, F.lit(_JSON_SPACE))
-    return F.coalesce(
-        trimmed.startswith("{") & trimmed.endswith("}") & F.try_parse_json(value).isNotNull(),
-        F.lit(False),
-    )
+    ends = F.expr(f"try_variant_get({framed}, '$[1]', 'string') = 'end'")
+    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}") & ends, F.lit(False))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -51,24 +55,24 @@ def parse_records(records: DataFrame) -> DataFrame:
     own projection step and then used to keep only well-typed values.
     """
     value = F.col("record_value")
-    reason = F.when(value.isNull(), F.lit("null_value")).when(~_is_object(value), F.lit("unparseable"))
-    base = records.select("*", reason.alias("bad_reason"), F.try_parse_json(value).alias("_v"))
+    reason = F.when(value.isNull(), F.lit("null_value")).when(~_is_object(value, "_v"), F.lit("unparseable"))
+    base = records.withColumn("_v", _framed(value)).withColumn("bad_reason", reason)
     kinds = base.select(
         "*",
         *[
-            F.expr(f"schema_of_variant(try_variant_get(_v, '$.{c}', 'variant'))").alias(f"_k_{c}")
+            F.expr(f"schema_of_variant(try_variant_get(_v, '$[0].{c}', 'variant'))").alias(f"_k_{c}")
             for c in RAW_COLUMNS
         ],
     )
 
     def field(c: str) -> Column:
         kind = F.col(f"_k_{c}")
-        as_text = F.expr(f"try_variant_get(_v, '$.{c}', 'string')")
+        as_text = F.expr(f"try_variant_get(_v, '$[0].{c}', 'string')")
         if c != "price":
             return F.when(kind == "STRING", as_text)
         numeric = kind.startswith("DECIMAL") | kind.isin(*_NUMERIC_KINDS)
-        return F.when(numeric, F.expr(f"try_variant_get(_v, '$.{c}', 'double')")).when(
-            kind == "STRING", as_text.try_cast("double")
+        return F.when(numeric, F.expr(f"try_variant_get(_v, '$[0].{c}', 'double')")).when(
+            kind == "STRING", number(as_text)
         )
 
     keep = [c for c in records.columns] + ["bad_reason"]

@@ -309,7 +309,7 @@ def redeliveries(records: DataFrame) -> DataFrame:
     repeated very many times).
     """
     first = records.groupBy("record_key", "record_value").agg(
-        F.min(F.struct("ingest_time", "kafka_partition", "kafka_offset")).alias("_o")
+        F.min(F.struct("ingest_time", "kafka_partition", "kafka_offset", "topic")).alias("_o")
     )
     joined = records.join(
         first,
@@ -318,7 +318,7 @@ def redeliveries(records: DataFrame) -> DataFrame:
     )
     is_original = (F.col("kafka_partition") == F.col("_o.kafka_partition")) & (
         F.col("kafka_offset") == F.col("_o.kafka_offset")
-    )
+    ) & F.col("topic").eqNullSafe(F.col("_o.topic"))
     delay = (F.unix_micros(F.col("ingest_time")) - F.unix_micros(F.col("_o.ingest_time"))) / F.lit(1e6)
     return joined.where(~is_original).select(
         "topic",
