@@ -117,7 +117,7 @@ class Items:
             at += self.steps[step].take(letters[step] + walk)
             np.minimum(at, last, out=at)
         wanted = (self.samples[:, :, None] * (2 * sizes)).astype(np.int64)
-        return letters.reshape(-1, WALKS, n)[wanted, np.arange(WALKS)[:, None, None], np.arange(n)]
+        return letters.reshape(len(letters), WALKS, n)[wanted, np.arange(WALKS)[:, None, None], np.arange(n)]
 
     def windows(self, data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Document, item and start of the windows where document and item share an anchor."""
