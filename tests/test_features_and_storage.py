@@ -46,12 +46,10 @@ def test_partitioned_write_and_read_back(spark, folders):
 def test_month_filter_reads_one_folder(spark, folders):
     from pyspark.sql import functions as F
 
-    from tillroll.session import job_folder
     from tillroll.sources.dataset import read_dataset
 
     folder = folders["sf0.001"]
-    landing.parquet_partitioned_write(spark, folder)
-    target = f"{job_folder(spark, 'parquet_partitioned_write', folder)}/dataset"
+    target = landing.write_featurized(spark, folder)
     one = read_dataset(spark, target).where(F.col("year_month") == "2020-11")
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year_month" in plan and "2020-11" in plan

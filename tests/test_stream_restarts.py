@@ -53,16 +53,11 @@ def test_hourly_counts_survive_restarts_and_lagging_partitions(spark, folders):
     # The second delivery holds whole broker partitions that lag far behind
     # the first one's ingest times.
     _deliver(spark, folder, landing, 0, 0, 6)
-    jobs.hourly_ingest_counts(spark, f"{landing}/*", f"{work}/t", f"{work}/ck", f"{work}/w", files_per_batch=1)
+    jobs.hourly_ingest_counts(spark, f"{landing}/*", f"{work}/t", f"{work}/ck", files_per_batch=1)
     _deliver(spark, folder, landing, 1, 6, 12)
     for _ in range(2):
-        jobs.hourly_ingest_counts(spark, f"{landing}/*", f"{work}/t", f"{work}/ck", f"{work}/w", files_per_batch=1)
-    got = (
-        spark.read.parquet(f"{work}/t")
-        .groupBy("topic", "window_start")
-        .agg(F.sum("records").cast("long").alias("records"), F.sum("bad").cast("long").alias("bad"),
-             F.count("record_key").cast("long").alias("keys"))
-    )
+        jobs.hourly_ingest_counts(spark, f"{landing}/*", f"{work}/t", f"{work}/ck", files_per_batch=1)
+    got = jobs.hourly_totals(spark.read.parquet(f"{work}/t"))
     compare_with_sql(got, duck(folder), jobs.STREAM_HOURLY_INGEST_COUNTS_SQL)
 
 
@@ -142,3 +137,29 @@ def test_bucket_layout_is_fixed_at_creation(spark, folders):
     assert {r["key_bucket"] for r in stored.select("key_bucket").distinct().collect()} <= {0, 1, 2}
     keys = ["event_time", "order_id", "product_id", "user_id"]
     assert stored.count() == stored.dropDuplicates(keys).count()
+
+
+def test_replaced_input_starts_anew_and_more_files_resume(spark, folders):
+    from tillroll.session import stream_folder
+
+    work = tempfile.mkdtemp(prefix="tillroll-replaced-")
+    table = f"{work}/order_stream.parquet"
+    records = spark.read.schema(RECORD_SCHEMA).parquet(f"{folders['sf0.001']}/order_stream.parquet")
+    records.where("kafka_partition < 4").coalesce(1).write.parquet(table)
+    few = jobs.stream_raw_archive(spark, work).count()
+    state = stream_folder(spark, "stream_raw_archive", table)
+    records.where("kafka_partition >= 4").coalesce(1).write.mode("append").parquet(table)
+    assert stream_folder(spark, "stream_raw_archive", table) == state
+    assert few < jobs.stream_raw_archive(spark, work).count() == records.count()
+    records.coalesce(1).write.mode("overwrite").parquet(table)
+    assert jobs.stream_raw_archive(spark, work).count() == records.count()
+    assert stream_folder(spark, "stream_raw_archive", table) != state
+
+
+def test_feature_results_outlive_other_feature_jobs(spark, folders):
+    from tillroll.plans import features
+
+    rows = features.featurize_transactions(spark, folders["sf0.001"])
+    features.assemble_features(spark, folders["sf0.001"]).count()
+    features.index_labels(spark, folders["sf0.001"]).count()
+    assert rows.count() > 0

@@ -7,29 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import features
 from tillroll.plans.cleaning import CLEAN_ROWS_SQL, clean_rows
-from tillroll.session import job_folder, path_exists
+from tillroll.session import path_exists, snapshot_folder, touch
 from tillroll.sources.staging import stage_table
+from tillroll.sources.tables import table_path
 
 
 def fitted_state_folder(spark: SparkSession, folder: str) -> str:
     """Where the model fitted on ``folder``'s clean rows is kept."""
-    return job_folder(spark, "features", folder)
+    return snapshot_folder(spark, "features", table_path(folder, "purchase_lines"))
 
 
 def fit_on_clean(spark: SparkSession, folder: str) -> tuple[DataFrame, PipelineModel]:
-    """Stage the clean rows once, fit on them and save the fitted model."""
+    """The clean rows and the model fitted on them, stored once per state of the input."""
     state = fitted_state_folder(spark, folder)
-    clean = stage_table(clean_rows(spark, folder), f"{state}/clean")
-    model = features.fit_features(clean)
-    features.save_model(model, f"{state}/model")
-    return clean, model
+    if not path_exists(spark, f"{state}/_fitted"):
+        model = features.fit_features(stage_table(clean_rows(spark, folder), f"{state}/clean"))
+        features.save_model(model, f"{state}/model")
+        # The marker comes last, so a fit cut short is done again.
+        touch(spark, f"{state}/_fitted")
+    return spark.read.parquet(f"{state}/clean"), features.load_model(f"{state}/model")
 
 
 def saved_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The saved model for ``folder``; fitted and saved first if none exists yet."""
-    path = f"{fitted_state_folder(spark, folder)}/model"
-    if path_exists(spark, path):
-        return features.load_model(path)
     return fit_on_clean(spark, folder)[1]
 
 
@@ -46,7 +46,8 @@ def index_labels(spark: SparkSession, folder: str) -> DataFrame:
     """
     clean, model = fit_on_clean(spark, folder)
     target = f"{fitted_state_folder(spark, folder)}/labels"
-    features.label_dictionary(model, clean).write.mode("overwrite").parquet(target)
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        features.label_dictionary(model, clean).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select("column", "label", "idx", "count")
 
 
@@ -63,7 +64,8 @@ def scaler_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """
     _, model = fit_on_clean(spark, folder)
     target = f"{fitted_state_folder(spark, folder)}/scaler"
-    features.scaler_statistics(model, spark).write.mode("overwrite").parquet(target)
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        features.scaler_statistics(model, spark).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select("slot", "name", "mean", "std")
 
 

@@ -11,7 +11,7 @@ from tillroll.operators import cleaning, features
 from tillroll.plans.cleaning import clean_rows, clean_rows_sql
 from tillroll.plans.features import featurize_sql
 from tillroll.schema import CLEAN_COLUMNS
-from tillroll.session import job_folder, run_folder, remove_own_folder
+from tillroll.session import run_folder, remove_own_folder
 from tillroll.sources.csv_lines import csv_line_faults, lines_to_raw
 from tillroll.sources.dataset import partition_sizes, read_dataset, write_partitioned
 from tillroll.sources.tables import read_table
@@ -36,7 +36,7 @@ def csv_bad_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
     The bad lines are written to the job's quarantine folder and read back.
     """
-    target = f"{job_folder(spark, 'csv_quarantine', folder)}/bad_lines"
+    target = f"{run_folder(spark, 'csv_quarantine')}/bad_lines"
     csv_line_faults(read_table(spark, folder, FEED_TABLE)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select("file_name", "line_no", "line", "reason")
 
@@ -71,9 +71,15 @@ def preprocess(spark: SparkSession, raw: DataFrame, target: str) -> dict[str, in
 
 
 def preprocess_job(spark: SparkSession, folder: str) -> DataFrame:
-    """End to end: landed CSV -> clean -> features -> month-partitioned Parquet, read back."""
-    target = f"{job_folder(spark, 'preprocess_job', folder)}/dataset"
-    preprocess(spark, landed_raw(spark, folder), target)
+    """End to end: landed CSV -> clean -> features -> month-partitioned Parquet, read back.
+
+    The four stage counts are stored beside the dataset as ``dataset_stage_counts``.
+    """
+    target = f"{run_folder(spark, 'preprocess_job')}/dataset"
+    raw = landed_raw(spark, folder)
+    preprocess(spark, raw, target)
+    # Observed counts can rise when lost tasks run again; the stored ones are exact.
+    cleaning.stage_counts(raw).write.parquet(f"{target}_stage_counts")
     stored = read_dataset(spark, target)
     return stored.withColumn("features_scaled", _vector_to_array("features_scaled"))
 
@@ -91,7 +97,7 @@ def reload_months(new_clean: DataFrame, table: str) -> None:
 
 def incremental_month_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Existing clean table from purchase_lines; reload the months of the CSV delivery."""
-    table = f"{job_folder(spark, 'incremental_month_reload', folder)}/clean"
+    table = f"{run_folder(spark, 'incremental_month_reload')}/clean"
     write_partitioned(clean_rows(spark, folder), table, replace="all")
     new = cleaning.clean_transactions(landed_raw(spark, folder))
     reload_months(new, table)
@@ -103,7 +109,7 @@ def write_featurized(spark: SparkSession, folder: str) -> str:
     from tillroll.plans.features import fit_on_clean
 
     clean, model = fit_on_clean(spark, folder)
-    target = f"{job_folder(spark, 'parquet_partitioned_write', folder)}/dataset"
+    target = f"{run_folder(spark, 'parquet_partitioned_write')}/dataset"
     write_partitioned(features.as_vector(features.featurize(model, clean)), target, replace="all")
     return target
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import cleaning, explore, features, quality
 from tillroll.operators.ranking import top_k
 from tillroll.plans.cleaning import clean_rows, raw_lines
-from tillroll.session import job_folder
+from tillroll.session import run_folder
 from tillroll.sources.dataset import read_dataset, write_partitioned
 from tillroll.sources.staging import stage_table
 
@@ -60,14 +60,14 @@ def sample_reports(sample: DataFrame) -> list[DataFrame]:
 
 def explore_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Draw the repeatable 5% sample once and compute the four exploration reports from it."""
-    state = job_folder(spark, "explore_sample", folder)
+    state = run_folder(spark, "explore_sample")
     sample = stage_table(explore.hash_sample(clean_rows(spark, folder)), f"{state}/sample")
     return _union(sample_reports(sample))
 
 
 def notebook_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     """Null audit, funnel, top tens, sample exploration, feature summary, save and read-back."""
-    state = job_folder(spark, "notebook_profile_report", folder)
+    state = run_folder(spark, "notebook_profile_report")
     raw = raw_lines(spark, folder)
     audit = quality.sort_report(quality.null_profile(raw))
     funnel = cleaning.stage_funnel(raw).withColumn(

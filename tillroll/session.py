@@ -38,14 +38,64 @@ def _base(spark: SparkSession) -> str:
     return f"{state_root(spark)}/tillroll/{namespace}"
 
 
-def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over given inputs, under the state root.
+def input_files(spark: SparkSession, *paths: str) -> set[str]:
+    """Path, length and modification time of every data file at or below ``paths``."""
+    found = set()
+    for path in paths:
+        fs, p = _hadoop_path(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            if f.getPath().getName()[0] in "_.":
+                continue
+            found.add(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return found
 
-    The same job over the same inputs maps to the same folder, so a rerun
-    resumes from its checkpoint instead of starting over.
+
+def _tag(*parts: str) -> str:
+    return hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
+
+
+def snapshot_folder(spark: SparkSession, job: str, *paths: str) -> str:
+    """The folder for what a job derives from exactly these input files.
+
+    A replaced, added or removed file leads to another folder, so stored results
+    are never stale and never overwritten.
+    """
+    return f"{_base(spark)}/{job}/{_tag(*sorted(input_files(spark, *paths)))}"
+
+
+def stream_folder(spark: SparkSession, job: str, *paths: str) -> str:
+    """The state folder of a stream over input files that may be joined by more.
+
+    The same job resumes from its checkpoint as long as all files it has seen
+    before are unchanged; otherwise it starts with a new, empty state.
     """
-    tag = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
-    return f"{_base(spark)}/{job}/{tag}"
+    root, now = f"{_base(spark)}/{job}/{_tag(*paths)}", input_files(spark, *paths)
+    states = sorted((int(n.rpartition("-")[2]) for n in list_names(spark, f"{root}/state-*")), reverse=True)
+    state = f"{root}/state-{states[0] if states else 0}"
+    if states and not set(_read_text(spark, f"{state}/inputs").splitlines()) <= now:
+        state = f"{root}/state-{states[0] + 1}"
+    _write_text(spark, f"{state}/inputs", "\n".join(sorted(now)))
+    return state
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return ""
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _hadoop_path(spark, path)
+    stream = fs.create(p, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import parse_event_time, utc_date
 from tillroll.operators.ranking import top_k
-from tillroll.session import job_folder
+from tillroll.session import stream_folder
 from tillroll.sources.broker import RECORD_COLUMNS, parse_records, records_to_raw
+from tillroll.sources.tables import table_path
 from tillroll.streaming import keyed
-from tillroll.streaming.sinks import add_rows, overwrite_table, replace_rows
+from tillroll.streaming.sinks import overwrite_table, replace_partitions, replace_rows
 from tillroll.streaming.source import record_stream, run_until_caught_up, table_glob
 
 STREAM_TABLE = "order_stream"
@@ -34,7 +35,7 @@ def archive_records(spark: SparkSession, source: str, target: str, checkpoint: s
 
 def stream_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every broker record in a Parquet archive partitioned by ingest day."""
-    state = job_folder(spark, "stream_raw_archive", folder)
+    state = stream_folder(spark, "stream_raw_archive", table_path(folder, STREAM_TABLE))
     archive_records(spark, table_glob(folder, STREAM_TABLE), f"{state}/archive", f"{state}/checkpoint")
     stored = spark.read.parquet(f"{state}/archive")
     return stored.select(*RECORD_COLUMNS, F.col("ingest_date").cast("date").alias("ingest_date"))
@@ -54,7 +55,7 @@ def quarantine_records(spark: SparkSession, source: str, target: str, checkpoint
 
 def stream_bad_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Bad broker records with their coordinates, each exactly once."""
-    state = job_folder(spark, "stream_bad_record_quarantine", folder)
+    state = stream_folder(spark, "stream_bad_record_quarantine", table_path(folder, STREAM_TABLE))
     quarantine_records(spark, table_glob(folder, STREAM_TABLE), f"{state}/quarantine", f"{state}/checkpoint")
     return spark.read.parquet(f"{state}/quarantine").select(*RECORD_COLUMNS, "reason")
 
@@ -77,7 +78,7 @@ def partition_progress(spark: SparkSession, source: str, target: str, checkpoint
 
 def stream_partition_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Per broker partition: records consumed and the offset range seen."""
-    state = job_folder(spark, "stream_partition_progress", folder)
+    state = stream_folder(spark, "stream_partition_progress", table_path(folder, STREAM_TABLE))
     partition_progress(spark, table_glob(folder, STREAM_TABLE), f"{state}/progress", f"{state}/checkpoint")
     return spark.read.parquet(f"{state}/progress")
 
@@ -85,16 +86,14 @@ def stream_partition_progress(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------- hourly ingest
 
 def hourly_ingest_counts(
-    spark: SparkSession, source: str, table: str, checkpoint: str, work: str, files_per_batch: int | None = None
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
-    """Per (topic, ingest hour, key): records and bad records, added up batch by batch.
+    """Per (topic, ingest hour, key): records and bad records, one table partition per batch.
 
-    The table is the state: each micro-batch's counts are added to the stored
-    rows of the months it touches, so no record is dropped however late its
-    partition is delivered, and a replayed batch adds nothing twice.
+    A replayed batch replaces its own partition, so nothing is counted twice, and no
+    record is dropped however late its partition is delivered.  Readers add up the
+    batches.
     """
-    keys = ["topic", "window_start", "record_key"]
-
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         per_key = (
             parse_records(batch)
@@ -109,10 +108,10 @@ def hourly_ingest_counts(
                 "record_key",
                 "records",
                 "bad",
-                F.date_format(utc_day(F.col("w.start")), "yyyy-MM").alias("ingest_month"),
+                F.lit(batch_id).alias("batch"),
             )
         )
-        add_rows(spark, per_key, table, keys, ["records", "bad"], "ingest_month", work, str(batch_id))
+        replace_partitions(per_key, table, "batch")
 
     writer = record_stream(spark, source, files_per_batch).writeStream.foreachBatch(add_batch)
     run_until_caught_up(writer, checkpoint)
@@ -120,11 +119,17 @@ def hourly_ingest_counts(
 
 def stream_hourly_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and UTC hour of ingest: records, bad records and distinct keys."""
-    state = job_folder(spark, "stream_hourly_ingest_counts", folder)
+    state = stream_folder(spark, "stream_hourly_ingest_counts", table_path(folder, STREAM_TABLE))
     table = f"{state}/per_key"
-    hourly_ingest_counts(spark, table_glob(folder, STREAM_TABLE), table, f"{state}/checkpoint", f"{state}/work")
+    hourly_ingest_counts(spark, table_glob(folder, STREAM_TABLE), table, f"{state}/checkpoint")
+    return hourly_totals(spark.read.parquet(table))
+
+
+def hourly_totals(per_key: DataFrame) -> DataFrame:
+    """Records, bad records and distinct keys per topic and hour; a key may be in several batches."""
     return (
-        spark.read.parquet(table)
+        per_key.groupBy("topic", "window_start", "record_key")
+        .agg(F.sum("records").alias("records"), F.sum("bad").alias("bad"))
         .groupBy("topic", "window_start")
         .agg(
             F.sum("records").cast("long").alias("records"),
@@ -202,7 +207,7 @@ def ingest_clean(
 
 
 def _clean_stream_state(spark: SparkSession, folder: str, job: str, aggregates: tuple[str, ...]) -> str:
-    state = job_folder(spark, job, folder)
+    state = stream_folder(spark, job, table_path(folder, STREAM_TABLE))
     ingest_clean(spark, table_glob(folder, STREAM_TABLE), state, aggregates)
     return state
 
@@ -242,7 +247,9 @@ def merge_stream_into_clean(spark: SparkSession, folder: str) -> DataFrame:
 
     from tillroll.session import path_exists, touch
 
-    state = job_folder(spark, "merge_stream_into_clean", folder)
+    state = stream_folder(
+        spark, "merge_stream_into_clean", table_path(folder, STREAM_TABLE), table_path(folder, "purchase_lines")
+    )
     seeded = f"{state}/table/_seeded"
     if not path_exists(spark, seeded):
         # The seed is a one-time bootstrap; a seed cut short is redone whole
@@ -290,7 +297,7 @@ def watermarked_daily_revenue(
 
 def stream_daily_revenue_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue over broker records, closing days after a two-day allowance."""
-    state = job_folder(spark, "stream_daily_revenue_watermarked", folder)
+    state = stream_folder(spark, "stream_daily_revenue_watermarked", table_path(folder, STREAM_TABLE))
     watermarked_daily_revenue(spark, table_glob(folder, STREAM_TABLE), state)
     return spark.read.parquet(f"{state}/daily").select(F.col("date").cast("date").alias("date"), "revenue", "lines")
 

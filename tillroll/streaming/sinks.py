@@ -1,10 +1,9 @@
 """Idempotent table writers for ``foreachBatch``.
 
-``replace_rows`` upserts rows by key into a partitioned Parquet table and
-``add_rows`` adds a batch's counts to the stored ones.  Both rewrite only the
-partitions the batch touches, staging the new partition contents under the
-batch id first, so a replayed batch swaps in the same result again instead of
-applying itself twice.
+``replace_rows`` upserts rows by key into a partitioned Parquet table: it rewrites
+only the partitions the batch touches, staging their new contents under the batch
+id first, so a replayed batch swaps in the same result again.
+``replace_partitions`` keeps what each batch adds in a partition of its own.
 """
 
 from __future__ import annotations
@@ -60,42 +59,9 @@ def replace_rows(
     remove_own_folder(spark, staged)
 
 
-def add_rows(
-    spark: SparkSession,
-    updates: DataFrame,
-    table: str,
-    keys: list[str],
-    sums: list[str],
-    partition: str,
-    work: str,
-    batch_id: str,
-) -> None:
-    """Add the ``sums`` columns of ``updates`` to the stored rows with equal keys."""
-    staged = f"{work}/staging/batch={batch_id}"
-    if not path_exists(spark, f"{staged}/_SUCCESS"):
-        parts = [r[partition] for r in updates.select(partition).distinct().collect()]
-        if not parts:
-            return
-        combined = updates
-        if path_exists(spark, table):
-            named = [p for p in parts if p is not None]
-            cond = F.col(partition).isin(named) if named else F.lit(False)
-            if any(p is None for p in parts):
-                cond = cond | F.col(partition).isNull()
-            stored = spark.read.schema(updates.schema).parquet(table).where(cond)
-            combined = stored.unionByName(updates)
-        # Grouping treats null keys as equal, as the stored rows do.
-        totals = combined.groupBy(*keys, partition).agg(*[F.sum(c).alias(c) for c in sums])
-        totals.select(*updates.columns).write.mode("overwrite").parquet(staged)
-    result = spark.read.schema(updates.schema).parquet(staged)
-    (
-        result.hint("rebalance", partition)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(table)
-    )
-    remove_own_folder(spark, staged)
+def replace_partitions(rows: DataFrame, table: str, partition: str) -> None:
+    """Write ``rows`` in place of the partitions of ``table`` that they belong to."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table)
 
 
 def overwrite_table(df: DataFrame, table: str) -> None:
