@@ -81,7 +81,7 @@ class HashArray:
 
     def __init__(self, keys: np.ndarray):
         self.size = len(keys)
-        bits = max(1, int(4 * len(keys)).bit_length())
+        bits = max(1, len(keys).bit_length())
         self.shift = np.uint64(64 - bits)
         self.keys = np.append(keys, np.uint64(2**64 - 1))
         self.index = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)

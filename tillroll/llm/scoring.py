@@ -14,6 +14,7 @@ change the document's total, so only their numbers are gathered.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -72,10 +73,18 @@ class _Table:
 
 
 class Trie:
-    """Byte contexts of 0 to ORDER bytes with what followed them."""
+    """Byte contexts of 0 to ORDER bytes with what followed them.
+
+    Holds the longest contexts' counts; the tables for shorter ones are made where
+    they are used, once per process, so that only the counts are sent.
+    """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self.levels: list[tuple[_Table, _Table]] = []
+        self.grams, self.counts = grams, counts
+
+    @cached_property
+    def levels(self) -> list[tuple[_Table, _Table]]:
+        levels, grams, counts = [], self.grams, self.counts
         longer = None
         found = []
         for k in range(ORDER, -1, -1):
@@ -91,11 +100,12 @@ class Trie:
                 shorter_gram, shorter_count = longer
                 below = shorter_count[np.searchsorted(shorter_gram, gram & np.uint64((1 << 8 * k) - 1))]
                 excluded = np.bincount(place, below, len(context))
-            self.levels.append((
+            levels.append((
                 _Table(gram, count=count),
                 _Table(context, total=np.bincount(place, count, len(context)), kinds=np.bincount(place, minlength=len(context)), excluded=excluded),
             ))
             longer = gram, count
+        return levels
 
     def log10_chances(self, words: list[bytes]) -> np.ndarray:
         """The log10 probability of each word with what ends it."""
