@@ -64,6 +64,18 @@ def test_no_python_rows(spark, folders, job):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        analytics.hot_buyer_share, analytics.approx_heavy_products, analytics.rfm_table, analytics.rfm_scores,
+        explore.price_quantile, explore.clip_upper, explore.price_histogram,
+    ],
+)
+def test_reports_of_several_steps_clean_the_lines_once(spark, folders, job):
+    # The first step is stored; the rest reads what it stored.
+    assert "purchase_lines" not in plan_of(job(spark, folders["sf0.001"]))
+
+
 def test_no_cross_products(spark, folders):
     for job in (explore.price_histogram, explore.clip_upper, analytics.hot_buyer_share, analytics.price_outliers):
         plan = plan_of(job(spark, folders["sf0.001"]))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import materialize
+
 PERCENTILES = (0.01, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
@@ -37,7 +39,6 @@ def heavy_hitters(df: DataFrame, column: str = "product_id", share: float = 0.00
     per distinct value and task, which is cheaper than a sketch that would
     still need a second pass to name the heavy values.
     """
-    present = df.where(F.col(column).isNotNull())
-    counts = present.groupBy(column).agg(F.count(F.lit(1)).alias(out))
-    n = present.count()
+    counts = materialize(df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(out)))
+    n = counts.agg(F.sum(out)).first()[0] or 0
     return counts.where(F.col(out) >= F.lit(n * share)).select(column, F.col(out).cast("long").alias(out))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import materialize
+
 
 def top_k(
     df: DataFrame,
@@ -99,9 +101,10 @@ def exact_quantile_value(df: DataFrame, value: str, q: float, buckets: int = 256
     (combined map-side), cut into range buckets by approximate quantiles, and
     only the bucket holding rank i (and i+1) is ordered, so no task holds
     more than one bucket of distinct values.  The driver sees one row per
-    bucket and the one or two values it selects.
+    bucket and the one or two values it selects.  The counts are stored, so
+    ``df`` is computed once.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
     qs = [i / buckets for i in range(1, buckets)]
     summary = counts.agg(
         F.sum("_n").alias("n"), F.percentile_approx(value, qs, 10 * buckets).alias("b")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import explore
 from tillroll.operators.ranking import top_k
 from tillroll.plans.cleaning import CLEAN_ROWS_SQL, clean_rows
+from tillroll.session import run_folder
+from tillroll.sources.staging import stage_table
 
 
 def sampled_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,12 +32,14 @@ def price_quantile(spark: SparkSession, folder: str, q: float = 0.99) -> DataFra
 
 def clip_upper(spark: SparkSession, folder: str) -> DataFrame:
     """Sample rows with price capped at its 99th percentile."""
-    return explore.clip_upper(sampled_rows(spark, folder), "price", 0.99)
+    sample = stage_table(sampled_rows(spark, folder), run_folder(spark, "price-sample"))
+    return explore.clip_upper(sample, "price", 0.99)
 
 
 def price_histogram(spark: SparkSession, folder: str, bins: int = 60) -> DataFrame:
     """Equal-width bins of capped sample prices."""
-    capped = explore.clip_upper(sampled_rows(spark, folder), "price", 0.99)
+    prices = stage_table(sampled_rows(spark, folder).select("price"), run_folder(spark, "price-sample"))
+    capped = explore.clip_upper(prices, "price", 0.99)
     return explore.histogram(capped, "price_capped", bins)
 
 
