@@ -59,6 +59,29 @@ def test_model_chances_add_up_to_one(monkeypatch):
         assert sum(10 ** (e - start) for e in ends) == pytest.approx(1, abs=1e-3)
 
 
+def test_trie_in_parts_equals_the_whole(spark, monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(scoring, "TASK_BYTES", 500)
+    rng = random.Random(6)
+    words = sorted({w.encode() for w in sentence(rng, 900).split()} | {"漢字".encode(), b"\n", b"x" * 300})
+    seen = [rng.choice([0, 0, 1, 2, 40]) for _ in words]
+    found = scoring.word_chances(spark.createDataFrame(list(zip(map(bytearray, words), seen)), "word binary, seen long")).collect()
+    grams, owner, _ = scoring._word_bytes(words)
+    gram, place = np.unique(grams, return_inverse=True)
+    count = np.bincount(place, np.array(seen)[owner])
+    whole = scoring.Trie(gram[count > 0], count[count > 0]).log10_chances(words)
+    assert {bytes(r.word): (r.known, r.chance) for r in found} == {
+        w: (n, pytest.approx(c, rel=1e-5)) for w, n, c in zip(words, seen, whole)
+    }
+
+
+def test_scores_without_training_text(odd_docs, odd_texts):
+    found = scoring.score(odd_docs, F.lit(False)).collect()
+    assert len(found) == len(odd_texts)
+    assert all(math.isfinite(r.score) and math.isfinite(r.base_score) and r.train_tokens == 0 for r in found)
+
+
 def test_scoring_no_documents(no_docs):
     assert scoring.score(no_docs, F.lit(True)).count() == 0
 

@@ -6,6 +6,10 @@ the byte, the model escapes to the next shorter one, with the estimate of method
 D and without the bytes that the longer context could have predicted.  A
 word is coded once for the whole corpus however often it occurs.
 
+The trie grows with the corpus, so no process holds all of it.  It is split by the last
+``SPLIT`` bytes of the contexts: each part has all longer contexts that end in them, and
+the shorter ones, of which there can be no more than 2**24, are sent to every part.
+
 Within a document the model adapts: it first predicts a token from those the
 document has had so far, and escapes to the trie.  The order of the tokens does not
 change the document's total, so only their numbers are gathered.
@@ -28,9 +32,10 @@ from tillroll.llm.language import HashArray, in_fold
 
 #: Bytes of context; with the predicted byte they fill 64 bits.
 ORDER = 7
-#: Capacity of the trie: with more contexts than this, the rarest of the highest order are left
-#: to shorter ones.  It bounds what each process holds (about 100 bytes a node).
-MAX_NODES = 4_000_000
+#: Bytes of context that decide the part of the trie.
+SPLIT = 3
+#: Bytes of distinct words coded in one task, about.
+TASK_BYTES = 2_000_000
 #: How many tokens of a document weigh as much as the trie.
 ADAPTING = 2000
 SMOOTHING = 0.1
@@ -59,28 +64,28 @@ def _spread(numbers: np.ndarray) -> np.ndarray:
 
 
 class _Table:
-    """Numbers stored under scrambled keys."""
+    """Numbers stored under scrambled keys; 0 for all others."""
 
     def __init__(self, keys: np.ndarray, **columns: np.ndarray):
         keys = _spread(keys)
         order = np.argsort(keys)
         self.keys = HashArray(keys[order])
-        self.columns = {name: column[order].astype(np.float32) for name, column in columns.items()}
+        self.columns = {name: np.append(column[order], 0).astype(np.float32) for name, column in columns.items()}
 
     def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at, found = self.keys.find(_spread(keys))
-        return np.where(found, at, 0), found
+        return np.where(found, at, self.keys.size), found
 
 
 class Trie:
     """Byte contexts of 0 to ORDER bytes with what followed them.
 
-    Holds the longest contexts' counts; the tables for shorter ones are made where
-    they are used, once per process, so that only the counts are sent.
+    Made from the numbers of the longest contexts' bytes.  For a part of a trie, ``short`` has
+    the bytes with SPLIT - 1 bytes before them, and their counts, of the whole.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self.grams, self.counts = grams, counts
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, short: tuple[np.ndarray, np.ndarray] | None = None):
+        self.grams, self.counts, self.short = grams, counts, short
 
     @cached_property
     def levels(self) -> list[tuple[_Table, _Table]]:
@@ -90,6 +95,9 @@ class Trie:
         for k in range(ORDER, -1, -1):
             grams, place = np.unique(grams & np.uint64((1 << 8 * (k + 1)) - 1), return_inverse=True)
             found.append((k, grams, np.bincount(place, counts, len(grams))))
+            if k == SPLIT and self.short is not None:
+                grams, counts = self.short
+                continue
             # A context is updated only where the longer one had not seen the byte yet: once for each of them.
             counts = np.ones(len(grams))
         for k, gram, count in reversed(found):
@@ -110,6 +118,10 @@ class Trie:
     def log10_chances(self, words: list[bytes]) -> np.ndarray:
         """The log10 probability of each word with what ends it."""
         grams, owner, _ = _word_bytes(words)
+        return np.bincount(owner, self.gram_chances(grams), len(words))
+
+    def gram_chances(self, grams: np.ndarray) -> np.ndarray:
+        """The log10 probability of each byte after the ORDER bytes before it."""
         logs = np.zeros(len(grams))
         left = np.arange(len(grams))
         gone_total, gone_kinds = np.zeros(len(grams), dtype=np.float32), np.zeros(len(grams), dtype=np.float32)
@@ -128,7 +140,7 @@ class Trie:
             gone_kinds[left] = np.where(known, contexts.columns["kinds"][context], 0)
             left = left[~seen]
         logs[left] -= np.log10(np.maximum(256 - gone_kinds[left], 1))
-        return np.bincount(owner, logs, len(words))
+        return logs
 
 
 def _postings(docs: DataFrame, id_col: str, text_col: str, training: Column) -> DataFrame:
@@ -168,38 +180,73 @@ def _postings(docs: DataFrame, id_col: str, text_col: str, training: Column) ->
     return source.mapInArrow(index, f"batch long, id {id_type}, word binary, seen long, docs binary")
 
 
-def fit(words: DataFrame) -> Trie:
-    """The trie of a table of words (``word``) with their frequencies (``seen``)."""
+def _short_contexts(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes seen after SPLIT - 1 others, as numbers, and after how many different bytes: at most 2**24."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
+    def endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, owner, _ = _word_bytes(batch.column("word").to_pylist())
-            gram, place = np.unique(grams, return_inverse=True)
-            parts.append((gram, np.bincount(place, np.asarray(batch.column("seen"))[owner], len(gram))))
-            if len(parts) == 50:
-                parts = [merged(parts)]
-        if parts:
-            gram, seen = merged(parts)
-            for at in range(0, len(gram), 100_000):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram[at : at + 100_000].view(np.int64)), pa.array(seen[at : at + 100_000].astype(np.int64))], names=["gram", "seen"]
-                )
+            grams = _word_bytes(batch.column("word").to_pylist())[0] & np.uint64((1 << 8 * (SPLIT + 1)) - 1)
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(grams).view(np.int64))], names=["gram"])
+
+    found = words.where("seen > 0").select("word").mapInArrow(endings, "gram long").distinct()
+    short = F.col("gram").bitwiseAND(F.lit((1 << 8 * SPLIT) - 1))
+    table = found.groupBy(short.alias("gram")).agg(F.count("*").alias("kinds")).orderBy("gram").toArrow()
+    return table["gram"].to_numpy().view(np.uint64), table["kinds"].to_numpy().astype(np.float64)
 
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        gram, place = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
-        return gram, np.bincount(place, np.concatenate([s for _, s in parts]), len(gram))
 
-    known = words.where("seen > 0").select("word", "seen")
-    grams = staged(known.mapInArrow(count, "gram long, seen long").groupBy("gram").agg(F.sum("seen").alias("seen")), "ppm-trie")
-    least, nodes = 1, 0
-    for row in grams.groupBy(F.floor(F.log2("seen")).alias("power")).count().orderBy(F.desc("power")).collect():
-        nodes += row["count"]
-        if nodes > MAX_NODES:
-            least = 1 << (row["power"] + 1)
-            break
-    table = grams.where(F.col("seen") >= least).toArrow()
-    return Trie(table["gram"].to_numpy().view(np.uint64), table["seen"].to_numpy().astype(np.float64))
+class _Request:
+    """The distinct bytes-in-context of some words, in the order of the trie's parts."""
+
+    def __init__(self, words: list[bytes], parts: int):
+        self.n = len(words)
+        grams, self.owner, _ = _word_bytes(words)
+        found, place = np.unique(grams, return_inverse=True)
+        part = _spread(found >> np.uint64(8) & np.uint64((1 << 8 * SPLIT) - 1)) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        self.grams, self.parts = found[order], part[order]
+        self.place = np.argsort(order)[place]
+
+    def sums(self, chances: np.ndarray) -> np.ndarray:
+        return np.bincount(self.owner, chances[self.place], self.n)
+
+
+def word_chances(words: DataFrame) -> DataFrame:
+    """(word, known, chance): the log10 probability of each word under the trie of all of them.
+
+    ``words`` is a stored table of distinct words (``word``) and how often each was ``seen``
+    (``known`` in the result); those never seen are coded, too.
+    """
+    size = words.agg(F.sum(F.octet_length("word") + 1)).first()[0] or 0
+    parts = max(size // TASK_BYTES + 1, words.sparkSession.sparkContext.defaultParallelism)
+    short = words.sparkSession.sparkContext.broadcast(_short_contexts(words))
+    dealt = words.withColumn("share", F.pmod(F.xxhash64("word"), F.lit(parts)))
+
+    def ask(rows: pa.Table) -> pa.Table:
+        asked = _Request(rows["word"].to_pylist(), parts)
+        seen = np.bincount(asked.place, rows["seen"].to_numpy()[asked.owner], len(asked.grams)).astype(np.int64)
+        part, at = np.unique(asked.parts, return_index=True)
+        blocks = [[x.tobytes() for x in np.split(column, at[1:])] for column in (asked.grams, seen)]
+        return pa.table({
+            "part": pa.array(part.astype(np.int64)), "share": pa.array(np.full(len(part), rows["share"][0].as_py())),
+            "grams": pa.array(blocks[0], pa.binary()), "seen": pa.array(blocks[1], pa.binary()),
+        })
+
+    def answer(asked: pa.Table) -> pa.Table:
+        blocks = asked["grams"].to_pylist()
+        gram, place = np.unique(np.frombuffer(b"".join(blocks), dtype=np.uint64), return_inverse=True)
+        seen = np.bincount(place, np.frombuffer(b"".join(asked["seen"].to_pylist()), dtype=np.int64), len(gram))
+        trie = Trie(gram[seen > 0], seen[seen > 0], short.value)
+        chances = np.split(trie.gram_chances(gram).astype(np.float32)[place], np.cumsum([len(b) // 8 for b in blocks])[:-1])
+        return pa.table({"part": asked["part"], "share": asked["share"], "chances": pa.array([c.tobytes() for c in chances], pa.binary())})
+
+    def add_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        chances = np.frombuffer(b"".join(answers.sort_by("part")["chances"].to_pylist()), dtype=np.float32)
+        found = _Request(rows["word"].to_pylist(), parts).sums(chances)
+        return pa.table({"word": rows["word"], "known": rows["seen"], "chance": pa.array(found)})
+
+    asked = dealt.groupBy("share").applyInArrow(ask, "part long, share long, grams binary, seen binary")
+    answers = asked.groupBy("part").applyInArrow(answer, "part long, share long, chances binary")
+    return dealt.groupBy("share").cogroup(answers.groupBy("share")).applyInArrow(add_up, "word binary, known long, chance double")
 
 
 def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -213,15 +260,7 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
     postings = staged(_postings(docs, id_col, text_col, training), "ppm-postings")
     words = staged(postings.where("word is not null").groupBy("word").agg(F.sum("seen").alias("seen")), "ppm-words")
     total, kinds = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.when(F.col("seen") > 0, 1))).first()
-    trie = docs.sparkSession.sparkContext.broadcast(fit(words))
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chances = trie.value.log10_chances(batch.column("word").to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chances)], names=["word", "known", "chance"])
-
-    coded = words.withColumnRenamed("seen", "known").mapInArrow(code, "word binary, known long, chance double")
-    found = postings.where("word is not null").join(coded, "word").select("batch", "id", F.lit(None).cast("long").alias("row"), "docs", "known", "chance")
+    found = postings.where("word is not null").join(word_chances(words), "word").select("batch", "id", F.lit(None).cast("long").alias("row"), "docs", "known", "chance")
     heads = postings.where("word is null").select(
         "batch", "id", F.col("seen").alias("row"), "docs", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("chance")
     )
