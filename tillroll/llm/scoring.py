@@ -35,7 +35,7 @@ ORDER = 7
 #: Bytes of context that decide the part of the trie.
 SPLIT = 3
 #: Bytes of distinct words coded in one task, about.
-TASK_BYTES = 2_000_000
+TASK_BYTES = 1_000_000
 #: How many tokens of a document weigh as much as the trie.
 ADAPTING = 2000
 SMOOTHING = 0.1
@@ -159,9 +159,14 @@ def _postings(docs: DataFrame, id_col: str, text_col: str, training: Column) ->
             for at in range(0, whole.num_rows, 10_000):
                 batch, number = whole.slice(at, 10_000), number + 1
                 n = batch.num_rows
-                split = [t.encode("utf-8", "surrogatepass").lower().split() + [_END] for t in batch.column("text").to_pylist()]
-                doc = np.repeat(np.arange(n, dtype=np.uint16), [len(w) for w in split])
-                words = pa.array([w for ws in split for w in ws], pa.binary()).dictionary_encode()
+                sizes, words = [], []
+                # Few documents at a time are split into Python objects; Arrow holds the words in a fraction of the memory.
+                for first in range(0, n, 200):
+                    split = [t.encode("utf-8", "surrogatepass").lower().split() + [_END] for t in batch.column("text").slice(first, 200).to_pylist()]
+                    sizes += [len(w) for w in split]
+                    words.append(pa.array([w for ws in split for w in ws], pa.binary()))
+                doc = np.repeat(np.arange(n, dtype=np.uint16), sizes)
+                words = pa.concat_arrays(words).dictionary_encode()
                 code = np.asarray(words.indices)
                 order = np.argsort(code, kind="stable")
                 ends = np.cumsum(np.bincount(code, minlength=len(words.dictionary)))
@@ -280,7 +285,7 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
         base = np.log10((known + SMOOTHING) / (total + SMOOTHING * (kinds + 1)))
         times = np.array([len(d) // 2 for d in docs_of], dtype=np.int64)
         row = head["row"].to_numpy()
-        word = np.repeat(np.arange(len(times)), times)
+        word = np.repeat(np.arange(len(times), dtype=np.int32), times)
         adapted = np.log10(occurrence(doc, word) + ADAPTING * 10 ** rest["chance"].to_numpy()[word])
         tokens, n_known, base_score, score = (
             np.bincount(doc, weights, len(row))[row] for weights in (None, (known > 0)[word], base[word], adapted)
