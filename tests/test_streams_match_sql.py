@@ -19,6 +19,7 @@ CASES = {
     "merge_stream_into_clean": (jobs.merge_stream_into_clean, jobs.MERGE_STREAM_INTO_CLEAN_SQL),
     "stream_redelivery_report": (jobs.stream_redelivery_report, jobs.STREAM_REDELIVERY_REPORT_SQL),
     "stream_lateness_report": (jobs.stream_lateness_report, jobs.STREAM_LATENESS_REPORT_SQL),
+    "stream_month_reaggregation_cost": (jobs.stream_month_reaggregation_cost, jobs.STREAM_MONTH_REAGGREGATION_COST_SQL),
     "apply_saved_features": (jobs.stream_apply_saved_features, jobs.APPLY_SAVED_FEATURES_SQL),
 }
 

@@ -6,11 +6,13 @@ resumes from the checkpoint.  Results are read back from the written tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import parse_event_time, utc_date
+from tillroll.functions.columns import event_month, parse_event_time, utc_date
+from tillroll.operators import cleaning
 from tillroll.operators.ranking import top_k
+from tillroll.schema import DEFAULT_RULES
 from tillroll.session import stream_folder
 from tillroll.sources.broker import RECORD_COLUMNS, parse_records, records_to_raw
 from tillroll.sources.tables import table_path
@@ -272,8 +274,6 @@ def watermarked_daily_revenue(
     the same allowance.  Rows are cleaned one by one (no cross-record
     deduplication beyond redeliveries).
     """
-    from tillroll.operators import cleaning
-
     parsed = parse_records(record_stream(spark, source)).where(F.col("bad_reason").isNull())
     timed = parsed.withColumn("_t", parse_event_time("event_time")).where(F.col("_t").isNotNull())
     timed = timed.withWatermark("_t", allowance).dropDuplicatesWithinWatermark(["record_key", "record_value"])
@@ -375,6 +375,37 @@ def stream_lateness_report(spark: SparkSession, folder: str) -> DataFrame:
     return lateness(stream_records(spark, folder))
 
 
+def reaggregation_cost(records: DataFrame, batch_length: str = "1 hour") -> DataFrame:
+    """Per batch of ingest time: its records, the months they touch, and those months' stored rows.
+
+    A month stores each purchase key once, from the batch that first delivers it.
+    The stored rows are what a refresh of the touched months' aggregates reads again.
+    """
+    usable = cleaning.drop_missing(records_to_raw_with_ingest(records))
+    keys = list(DEFAULT_RULES.keys)
+    per_key = (
+        usable.groupBy(*keys, event_month(F.col("_t")).alias("year_month"), F.window("ingest_time", batch_length)["start"].alias("batch_start"))
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+    new = F.col("batch_start") == F.min("batch_start").over(Window.partitionBy(*keys))
+    per_month = (
+        per_key.withColumn("new", new.cast("long"))
+        .groupBy("year_month", "batch_start")
+        .agg(F.sum("records").alias("records"), F.sum("new").alias("new"))
+    )
+    stored = F.sum("new").over(Window.partitionBy("year_month").orderBy("batch_start"))
+    return (
+        per_month.withColumn("stored", stored)
+        .groupBy("batch_start")
+        .agg(F.sum("records").alias("records"), F.count(F.lit(1)).alias("months"), F.sum("stored").alias("reread_rows"))
+    )
+
+
+def stream_month_reaggregation_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows that each hour's records make month aggregates read again."""
+    return reaggregation_cost(stream_records(spark, folder))
+
+
 # --------------------------------------------------------- saved features
 
 def stream_apply_saved_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -513,6 +544,22 @@ FROM p WHERE s IS NOT NULL GROUP BY 1
 """
 
 
+STREAM_MONTH_REAGGREGATION_COST_SQL = f"""
+WITH p AS (
+  SELECT date_trunc('hour', ingest_time) AS batch_start, event_time, order_id, product_id, user_id,
+         strftime(try_strptime(nullif(regexp_extract(event_time,
+      '^ *([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}})', 1), ''),
+      '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS year_month
+  FROM {_PARSED} WHERE user_id IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)),
+touched AS (SELECT batch_start, year_month, count(*) AS records FROM p WHERE year_month IS NOT NULL GROUP BY ALL),
+stored AS (SELECT event_time, order_id, product_id, user_id, year_month, min(batch_start) AS since FROM p GROUP BY ALL)
+SELECT batch_start, CAST(any_value(n) AS BIGINT) AS records, count(DISTINCT year_month) AS months, count(*) AS reread_rows
+FROM (SELECT *, (SELECT sum(records) FROM touched o WHERE o.batch_start = t.batch_start) AS n FROM touched t) t
+JOIN stored s USING (year_month) WHERE s.since <= t.batch_start
+GROUP BY batch_start
+"""
+
+
 def _apply_saved_sql():
     from tillroll.plans.features import apply_saved_sql
     from tillroll.plans.cleaning import CLEAN_ROWS_SQL
