@@ -32,8 +32,8 @@ def _shingles(text: str | None) -> frozenset:
     return frozenset(tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def test_near_duplicates(odd_docs, odd_texts):
-    rows = [(i, _shingles(t)) for i, t in odd_texts]
+def _check_near_duplicates(docs, texts):
+    rows = [(i, _shingles(t)) for i, t in texts]
     group = list(range(len(rows)))
     for a, (_, x) in enumerate(rows):
         for b, (_, y) in enumerate(rows[:a]):
@@ -43,10 +43,24 @@ def test_near_duplicates(odd_docs, odd_texts):
     for k, (i, x) in enumerate(rows):
         ids = [j for (j, _), g in zip(rows, group) if g == group[k] and j is not None]
         expected[i, len(x), min(ids, default=None) if x else i] += 1
-    got = Counter((r.doc_id, r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(odd_docs).collect())
+    got = Counter((r.doc_id, r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs).collect())
     assert got == expected
 
 
+def test_near_duplicates(odd_docs, odd_texts):
+    _check_near_duplicates(odd_docs, odd_texts)
+
+
+def test_near_duplicates_whose_phrases_stand_in_other_texts(spark):
+    # Invented texts: in each four the first two are linked, and the others hold parts of both.
+    texts = []
+    for k in range(0, 120, 4):
+        w = [f"w{k}x{j}" for j in range(1, 13)]
+        own = [f"own{k}x{j}" for j in range(20)]
+        texts += [(k + j, " ".join(t)) for j, t in enumerate([w, [*w[:11], "changed"], w[:7], w[3:11] + own])]
+    _check_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 60)] + [(100, 102), (102, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}

@@ -228,13 +228,15 @@ def _postings(sets: DataFrame) -> DataFrame:
 _POSSIBLE = f"a <> b and (100 + {SIMILARITY}) * least(na - pa + 1, nb - pb + 1) >= {SIMILARITY} * (na + nb)"
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of the rows (a, b, k) that pass every order and whose sets are similar enough."""
-    low, high = F.least("a", "b"), F.greatest("a", "b")
-    candidates = (
-        pairs.select(low.alias("a"), high.alias("b"), "k").groupBy("a", "b")
-        .agg(F.countDistinct("k").alias("orders")).where(F.col("orders") == ORDERS).select("a", "b")
-    )
+def _met(pairs: DataFrame, before: DataFrame | None) -> DataFrame:
+    """(a, b, orders) of the rows (a, b, k) and of those from before: a bit for each order k that the pair met under."""
+    rows = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.expr("shiftleft(1, k)").alias("orders"))
+    rows = rows if before is None else rows.unionAll(before)
+    return rows.groupBy("a", "b").agg(F.bit_or("orders").alias("orders"))
+
+
+def _links(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough."""
     left = sets.select(F.col("digest").alias("a"), F.col("n").alias("na"), F.col("tokens").alias("ta"))
     right = sets.select(F.col("digest").alias("b"), F.col("n").alias("nb"), F.col("tokens").alias("tb"))
     both = F.size(F.array_intersect("ta", "tb"))
@@ -244,7 +246,8 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _class_components(sets: DataFrame) -> DataFrame:
     """(node, component) of the linked sets."""
     lists = staged(_postings(sets), "near-postings")
-    links = None
+    links = partly = None
+    every = F.col("orders") == (1 << ORDERS) - 1
     for round_ in range(STAR_ROUNDS + 1):
         if round_ < STAR_ROUNDS:
             # Compare each class of a list with the one that has the fewest shingles of its own, most
@@ -256,7 +259,10 @@ def _class_components(sets: DataFrame) -> DataFrame:
             other = lists.select("k", "token", F.col("digest").alias("b"), F.col("n").alias("nb"), F.col("place").alias("pb"), F.col("component").alias("other"))
             own = lists.withColumnsRenamed({"digest": "a", "n": "na", "place": "pa"})
             pairs = own.join(other, ["k", "token"]).where("a < b and component <> other").where(_POSSIBLE)
-        new = _links(pairs, sets)
+        # A pair can meet under one order in this round and under another in a later one, as the lists have different heads.
+        met = staged(_met(pairs, partly), "near-met")
+        partly = met.where(~every)
+        new = _links(met.where(every).select("a", "b"), sets)
         links = staged(new if links is None else links.unionAll(new), "near-links")
         found = staged(components(links), "near-components")
         if round_ < STAR_ROUNDS:
