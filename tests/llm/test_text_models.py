@@ -20,6 +20,24 @@ def test_language_of_held_out_documents(spark, folders):
     assert right > 0.97
 
 
+def test_short_texts_in_other_languages_are_rejected(spark, folders):
+    docs = spark.read.parquet(f"{folders['sf0.01']}/documents.parquet").select("doc_id", "text", "lang")
+    model = language.fit(docs)
+    # Invented sentences in Dutch, Finnish, Polish, Turkish and Russian, which no label names.
+    other = [
+        "De regering heeft gisteren besloten dat de nieuwe wet pas volgend jaar van kracht wordt, omdat er nog veel vragen zijn over de kosten.",
+        "Hyvää huomenta, miten voit tänään? Minulla on paljon työtä, mutta illalla menen ystävieni kanssa järvelle uimaan.",
+        "Dzisiaj jest bardzo ładna pogoda, więc po pracy idziemy z dziećmi na długi spacer do parku nad rzeką.",
+        "Bugün hava çok güzel, bu yüzden işten sonra çocuklarla birlikte nehir kıyısındaki parka yürüyüşe gidiyoruz.",
+        "Сегодня очень хорошая погода, поэтому после работы мы идём с детьми гулять в парк у реки.",
+    ]
+    found = language.identify(spark.createDataFrame([(t,) for t in other], "text string"), model)
+    assert found.where("not rejected").count() == 0
+    for size in (10, 40, 130, 100_000):
+        judged = language.identify(docs.withColumn("text", F.substring("text", 1, size)), model).where("lang_pred <> 'und'")
+        assert judged.agg(F.avg(F.col("rejected").cast("int"))).first()[0] < 0.01
+
+
 def test_language_of_odd_documents(odd_docs, no_docs, odd_texts):
     model = language.fit(odd_docs)
     found = language.identify(odd_docs, model).collect()

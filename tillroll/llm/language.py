@@ -4,7 +4,8 @@ One model per language is fitted on a bounded sample of labelled texts.  The
 models share sorted arrays of n-gram hashes, each with one log probability per
 language, so a position of a text costs one lookup for all languages.  A text
 gets the language with the lowest cross-entropy per character; it is rejected
-when even that is far above what the language's own texts have.
+when even that is far above what the language's own texts have in pieces of
+about the same length.
 """
 
 from __future__ import annotations
@@ -28,6 +29,12 @@ SAMPLE_DOCS = 1000
 CALIBRATE_EVERY = 5
 #: Standard deviations above a language's usual cross-entropy from which a text is rejected.
 REJECT_AT = 8.0
+#: Characters of the pieces that calibrate the rejection; the longest ones that are not longer than a text judge it.
+PIECES = [1 << k for k in range(11)]
+#: Most pieces of one length from one text, so that a long text does not outweigh the others.
+PIECES_OF_A_TEXT = 4
+#: Pieces that a limit is drawn from at least; with fewer, the limit of shorter pieces holds.
+LEAST_PIECES = 20
 UNDETERMINED = "und"
 
 _LETTER = regex.compile(r"\p{L}")
@@ -174,16 +181,15 @@ def _portions(texts: list[str], characters: int = 400_000) -> Iterator[tuple[int
 
 
 class LanguageModel:
-    """Fitted models with each language's usual cross-entropy; see ``fit`` and ``identify``."""
+    """Fitted models with each language's highest accepted cross-entropy by length; see ``fit`` and ``identify``."""
 
-    def __init__(self, models: Models | None, usual: dict[str, tuple[float, float, float]]):
-        self.models, self.usual = models, usual
+    def __init__(self, models: Models | None, highest: dict[str, list[float]]):
+        self.models, self.highest = models, highest
 
     def limits(self, best: np.ndarray, characters: np.ndarray) -> np.ndarray:
         """The highest accepted cross-entropy of texts with the given best languages and lengths."""
-        usual = [self.usual.get(x, (np.inf, 0.0, 0.0)) for x in self.models.languages]
-        mean, spread, noise = (np.array(x)[best] for x in zip(*usual))
-        return mean + REJECT_AT * np.maximum(spread, noise / np.sqrt(characters))
+        highest = np.array([self.highest.get(x, [np.inf] * len(PIECES)) for x in self.models.languages])
+        return highest[best, np.searchsorted(PIECES, characters, side="right") - 1]
 
     def predict(self, texts: list[str | None]) -> dict[str, list]:
         n = len(texts)
@@ -217,6 +223,15 @@ def _sample(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, size
     )
 
 
+def _pieces(texts: DataFrame) -> DataFrame:
+    """(lang, size, text): the first pieces of each text, for every length in ``PIECES`` that it has."""
+    sized = texts.select("lang", "text", F.explode(F.lit(PIECES)).alias("size")).where("char_length(text) >= size")
+    last = F.least(F.lit(PIECES_OF_A_TEXT), F.floor(F.char_length("text") / F.col("size")).cast("int")) - 1
+    return sized.select("lang", "size", "text", F.explode(F.sequence(F.lit(0), last)).alias("place")).select(
+        "lang", "size", F.col("text").substr(F.col("place") * F.col("size") + 1, F.col("size")).alias("text")
+    )
+
+
 def fit(
     labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
     sample_docs: int = SAMPLE_DOCS,
@@ -249,14 +264,16 @@ def fit(
     if not tables:
         return LanguageModel(None, {})
     model = LanguageModel(Models(tables), {})
-    judged = identify(sample.where("calibrate"), model, "text").where("lang_pred = lang").select(
-        "lang", "cross_entropy", F.sqrt(F.char_length("text")).alias("root")
-    )
-    usual = judged.groupBy("lang").agg(F.avg("cross_entropy").alias("mean"), F.stddev("cross_entropy").alias("spread"))
-    noise = judged.join(F.broadcast(usual), "lang").groupBy("lang", "mean", "spread").agg(
-        F.sqrt(F.avg(F.pow((F.col("cross_entropy") - F.col("mean")) * F.col("root"), 2))).alias("noise")
+    judged = identify(_pieces(sample.where("calibrate")), model, keep=["lang", "size"]).where("lang_pred = lang")
+    limits = judged.groupBy("lang", "size").agg(
+        F.count("*").alias("pieces"), (F.avg("cross_entropy") + REJECT_AT * F.stddev("cross_entropy")).alias("highest")
     )
-    model.usual = {r.lang: (r.mean, r.spread or 0.0, r.noise) for r in noise.collect()}
+    found = {(r.lang, r.size): r.highest for r in limits.where(F.col("pieces") >= LEAST_PIECES).collect()}
+    for language in model.models.languages:
+        highest = [np.inf]
+        for size in PIECES:
+            highest.append(found.get((language, size), highest[-1]))
+        model.highest[language] = highest[1:]
     return model
 
 
