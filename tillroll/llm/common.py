@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +36,19 @@ def whole_text(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def by_size(batch: pa.RecordBatch, size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batch in parts of up to about ``size`` bytes of text, or of one row where that is longer."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+    # A row costs something even if its text is empty.
+    ends = np.cumsum(np.asarray(lengths, dtype=np.int64) + 50)
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def membership(keys: DataFrame, key: Column) -> DataFrame:
     """A filter of bounded size for the given long keys: one bit per key, 64 bits a row."""
     slot = key.bitwiseAND(F.lit((1 << FILTER_BITS) - 1))

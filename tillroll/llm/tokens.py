@@ -31,6 +31,10 @@ class Encoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
+    def token_bytes(self) -> list[bytes]:
+        """The bytes of each token, in the order of their ids."""
+        return [self._encoding.decode_single_token_bytes(i) for i in range(self._encoding.n_vocab)]
+
     def ids(self, text: str) -> list[int]:
         return self._encoding.encode_ordinary(text)
 
