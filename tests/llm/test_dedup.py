@@ -88,3 +88,15 @@ def test_repeats(odd_docs, odd_texts):
 @pytest.mark.parametrize("job", [exact_dedup.exact_duplicates, near_dedup.near_duplicates, repeats.without_repeats])
 def test_no_documents(no_docs, job):
     assert job(no_docs).count() == 0
+
+
+def test_one_near_copy_stays(spark, odd_docs, odd_texts):
+    kept = near_dedup.drop_near_duplicates(odd_docs)
+    assert kept.columns == odd_docs.columns
+    # Of the copies the smallest id stays; blank texts, texts of their own and each passage with other words around it stay too.
+    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [3, 20, 21, 22, 23, 30, 31, 32, 33, 35, 40, 50, 51]
+    assert [r.text for r in kept.where("doc_id is null").collect()] == ["no id"]
+    # Copies without any id, and a column that has a name of ours.
+    nameless = spark.createDataFrame([(None, odd_texts[k][1], k) for k in (0, 3, 4)], "doc_id long, text string, row_key int")
+    left = near_dedup.drop_near_duplicates(nameless).collect()
+    assert len(left) == 1 and left[0].row_key in (0, 3, 4)

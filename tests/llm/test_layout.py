@@ -13,12 +13,14 @@ from tillroll.llm.common import numbered, staged
 from tillroll.llm.tokens import encoder, vocabulary_path
 
 
-def test_pieces_join_to_the_ids_of_the_tokenizer(odd_docs, odd_texts, no_docs):
+def test_pieces_join_to_the_ids_of_the_tokenizer(spark, odd_docs, odd_texts, no_docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    pieces = packing.pack(odd_docs).collect()
+    # Made-up texts with the string of the vocabulary's special token.
+    more = [(60, "one<|endoftext|>two <|endoftext|> <|endoftext|"), (61, "<|endoftext|>")]
+    odd_texts = odd_texts + more
+    pieces = packing.pack(odd_docs.select("doc_id", "text").unionAll(spark.createDataFrame(more, "doc_id long, text string"))).collect()
     assert all(p.length & (p.length - 1) == 0 and p.length <= 1024 and len(p.ids) == 4 * p.length for p in pieces)
     assert len({p.sequence_id for p in pieces}) == len(pieces)
     found = defaultdict(list)

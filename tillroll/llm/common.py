@@ -81,13 +81,21 @@ def row_key(id_column: Column, text: Column) -> Column:
     return F.struct(id_column.alias("id"), F.xxhash64(whole_text(text)).alias("text"))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def only_rows(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose ``row_key`` is in ``keys`` (column ``row_key``), each once.
 
     Exact repeats of a row (same id, same text) leave one row.  One shuffle:
     the join and the removal of repeats use the same key.
     """
-    name = "_row_key"
+    name = unused_name(docs, "row_key")
     keyed = docs.withColumn(name, row_key(docs[id_col], docs[text_col]))
     found = keyed.join(keys.select(F.col("row_key").alias(name)), name, "left_semi")
     return found.dropDuplicates([name]).select(*[found[c] for c in docs.columns])

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import documents, only_rows, row_key
+from tillroll.llm.common import documents, row_key, unused_name
 from tillroll.llm.language import HashArray
 from tillroll.sources.tables import read_table
 
@@ -219,9 +219,9 @@ def contaminated(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that hold a benchmark item, all columns unchanged."""
-    found = contaminated(docs, benchmark, id_col, text_col).select(F.col("row_key").alias("_row_key")).distinct()
-    keyed = docs.withColumn("_row_key", row_key(docs[id_col], docs[text_col]))
-    left = keyed.join(found, "_row_key", "left_anti")
+    name = unused_name(docs, "row_key")
+    found = contaminated(docs, benchmark, id_col, text_col).select(F.col("row_key").alias(name)).distinct()
+    left = docs.withColumn(name, row_key(docs[id_col], docs[text_col])).join(found, name, "left_anti")
     return left.select(*[left[c] for c in docs.columns])
 
 

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import documents
+from tillroll.llm.common import by_size, documents
 
 ORDER = 5
 DISCOUNT = 0.75
@@ -36,6 +36,8 @@ PIECES_OF_A_TEXT = 4
 #: Pieces that a limit is drawn from at least; with fewer, the limit of shorter pieces holds.
 LEAST_PIECES = 20
 UNDETERMINED = "und"
+#: Bytes of text judged at a time.
+PORTION = 1_000_000
 
 _LETTER = regex.compile(r"\p{L}")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -293,8 +295,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for batch in by_size(whole, PORTION, "_text"):
                 found = shared.value.predict(batch.column(len(names)).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[: len(names)], *[pa.array(found[c], t) for c, t in types.items()]],
@@ -322,5 +323,12 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
 def drop_unknown_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``docs`` without the rows whose text is in none of the languages that its labels name."""
     model = fit(docs, id_col, text_col, lang_col)
-    judged = identify(docs.withColumn("_all", F.struct(*docs.columns)), model, text_col, keep=["_all"])
-    return judged.where("not rejected").select("_all.*")
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in by_size(whole, PORTION, text_col):
+                rejected = shared.value.predict(batch.column(place).to_pylist())["rejected"]
+                yield batch.filter(pa.array([not r for r in rejected], pa.bool_()))
+
+    return docs.mapInArrow(known, docs.schema)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tillroll.llm.common import documents, membership, only_rows, row_key, staged, with_membership
+from tillroll.llm.common import by_size, documents, membership, only_rows, row_key, staged, with_membership
 from tillroll.llm.components import components
 
 WORDS = 5
@@ -37,7 +37,9 @@ ORDERS = 3
 #: Rounds in which each list is compared with one of its classes.
 STAR_ROUNDS = 2
 #: Shingles that one task of the hash-order filter compares, about.
-TASK_SHINGLES = 2_000_000
+TASK_SHINGLES = 1_000_000
+#: Bytes of text cut into shingles at a time.
+PORTION = 1_000_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -108,8 +110,7 @@ def _outlines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for batch in by_size(whole, PORTION):
                 sets = shingle_sets(batch.column("text").to_pylist())
                 digest = [int(_mix(_mix(s ^ _B).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) for s in sets]
                 first = [s[: len(s) - _needed(len(s)) + _common(len(s))].tobytes() for s in sets]
@@ -140,7 +141,7 @@ def _resembling(outlines: DataFrame) -> DataFrame:
     parts = max(1, math.ceil(total * (1 - SIMILARITY / 100 + COMMON) / TASK_SHINGLES), outlines.sparkSession.sparkContext.defaultParallelism)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in by_size(whole, 4 * PORTION, "first")):
             digests, rows = np.unique(np.asarray(batch.column("digest")), return_index=True)
             firsts = [np.frombuffer(x, dtype=np.uint64) for x in batch.column("first").take(pa.array(rows)).to_pylist()]
             owner, token, several = _shared(np.repeat(digests, [len(x) for x in firsts]), np.concatenate([np.empty(0, dtype=np.uint64), *firsts]))
@@ -186,8 +187,7 @@ def _full_sets(docs: DataFrame, outlines: DataFrame, wanted: DataFrame, text_col
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for batch in by_size(whole, PORTION):
                 found = shingle_sets(batch.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("text_hash"), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))],
@@ -275,38 +275,40 @@ def _class_components(sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: id, n_shingles, component_id, row_key.
+    """One row per row of ``docs``: id, n_shingles, component_id, row_key, kept.
 
     ``component_id`` is the smallest id that links lead to, the row's own
-    included.  Null or blank texts have no shingles and link with nothing.
+    included.  ``kept`` marks its row, or one of the rows where all ids are null; a row that
+    repeats exactly is marked like the first.  Null or blank texts have no shingles and link with nothing.
     """
     outlines = staged(_outlines(docs, id_col, text_col), "near-outlines")
     sets = staged(_full_sets(docs, outlines, _resembling(outlines), text_col), "near-sets")
     found = _class_components(sets)
     # Each set belongs to its component, or is one of its own.
-    sized = outlines.where("n > 0").groupBy("digest").agg(F.min("id").alias("least"))
+    sized = outlines.where("n > 0").groupBy("digest").agg(F.min(F.struct(F.isnull("id").alias("none"), "id", "text_hash")).alias("least"))
     labelled = sized.join(found.withColumnRenamed("node", "digest"), "digest", "left").select(
         "digest", "least", F.coalesce("component", "digest").alias("component")
     )
     labelled = staged(labelled, "near-labels")
-    least = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
-    labels = staged(labelled.join(least, "component").select("digest", "component_id"), "near-labels")
+    least = labelled.groupBy("component").agg(F.min("least").alias("first_row"))
+    labels = staged(labelled.join(least, "component").select("digest", "first_row"), "near-labels")
+    is_first = F.col("id").eqNullSafe(F.col("first_row.id")) & (F.col("text_hash") == F.col("first_row.text_hash"))
     return (
         outlines.drop("first").join(labels, "digest", "left")
         .select(
             F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-            F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
+            F.when(F.col("n") > 0, F.col("first_row.id")).otherwise(F.col("id")).alias("component_id"),
             F.struct(F.col("id"), F.col("text_hash").alias("text")).alias("row_key"),
+            ((F.col("n") == 0) | is_first).alias("kept"),
         )
     )
 
 
 def near_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of shingles and the smallest document it is linked with."""
-    return near_duplicates(documents(spark, folder)).drop("row_key")
+    return near_duplicates(documents(spark, folder)).drop("row_key", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the document of the smallest id of each linked group, all columns unchanged."""
-    first = near_duplicates(docs, id_col, text_col).where(F.col(id_col).eqNullSafe(F.col("component_id")))
-    return only_rows(docs, first, id_col, text_col)
+    return only_rows(docs, near_duplicates(docs, id_col, text_col).where("kept"), id_col, text_col)
