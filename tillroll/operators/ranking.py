@@ -42,6 +42,22 @@ def top_k(
     )
 
 
+def positions(df: DataFrame, *order: Column, name: str = "position") -> DataFrame:
+    """``df``, stored, with each row's place from 0 in the given order of all rows.
+
+    Rows are dealt into ranges of the order; each task sorts its own range and numbers
+    it from where the ranges before it end.  Only the ranges' sizes meet in one place.
+    """
+    place = F.monotonically_increasing_id()
+    placed = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, place))
+    # The upper bits of such an id number the partition, the lower 33 the rows in it.
+    part, within = F.shiftright(name, 33), F.col(name).bitwiseAND(F.lit((1 << 33) - 1))
+    before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows")).select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    numbered = placed.withColumn("_part", part).join(F.broadcast(starts), "_part")
+    return numbered.withColumn(name, F.col("_before") + within).drop("_part", "_before")
+
+
 def _bucket_of(value: Column, bounds: list) -> Column:
     if not bounds:
         return F.lit(0)
