@@ -14,6 +14,7 @@ CASES = {
     "scaler_statistics": (features.scaler_statistics, features.SCALER_STATISTICS_SQL),
     "csv_scan": (landing.csv_scan, landing.CSV_SCAN_SQL),
     "csv_bad_record_quarantine": (landing.csv_bad_record_quarantine, landing.CSV_BAD_RECORD_QUARANTINE_SQL),
+    "landed_file_reconciliation": (landing.landed_file_reconciliation, landing.LANDED_FILE_RECONCILIATION_SQL),
     "preprocess_job": (landing.preprocess_job, landing.PREPROCESS_JOB_SQL),
     "incremental_month_reload": (landing.incremental_month_reload, landing.INCREMENTAL_MONTH_RELOAD_SQL),
 }
@@ -57,6 +58,44 @@ def test_month_filter_reads_one_folder(spark, folders):
     assert files and all("year_month=2020-11" in f for f in files)
 
 
+def test_files_are_accounted_for(spark, folders):
+    header = "event_time,order_id,product_id,category_id,category_code,brand,price,user_id"
+    line = "2020-01-01 00:00:00 UTC,{},p,1,c,b,{},u".format
+    # Made-up files: a tie between files, a better price elsewhere, a missing and a negative price, a file without rows.
+    files = {
+        "b.csv": [header, line("tie", 5), line("tie", 5), line("better", 1), line("lost", "")],
+        "a.csv": [header, line("better", 2), "", line("bad", -1)],
+        "c.csv": [header, line("tie", 5), line("own", 3)],
+        "d.csv": [header],
+    }
+    rows = [(name, n, text) for name, lines in files.items() for n, text in enumerate(lines, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = {r[0]: tuple(r)[1:] for r in landing.reconcile_files(lines).collect()}
+    assert got == {"a.csv": (2, 0, 0, 1, 1), "b.csv": (4, 1, 2, 0, 1), "c.csv": (2, 0, 1, 0, 1), "d.csv": (0, 0, 0, 0, 0)}
+
+
+def test_files_add_up_to_the_jobs_stages(spark, folders):
+    import tempfile
+
+    raw = landing.landed_raw(spark, folders["sf0.01"])
+    funnel = landing.preprocess(spark, raw, tempfile.mkdtemp(prefix="tillroll-job-") + "/dataset")
+    total = landing.landed_file_reconciliation(spark, folders["sf0.01"]).groupBy().sum().first()
+    raw_rows, missing, duplicates, not_positive, clean_rows = total
+    assert list(funnel.values()) == [raw_rows, raw_rows - missing, raw_rows - missing - duplicates, clean_rows]
+
+
+def test_label_ties_follow_code_points(spark):
+    from tillroll.operators.features import FeatureModel, fit_labels
+
+    # Equally frequent labels, one above U+FFFF and one below it that sorts the other way by UTF-16 units.
+    rows = [("\U0001F600", "x"), ("\uF000", "x"), ("z", None), ("z", "x")]
+    clean = spark.createDataFrame(rows, "brand string, category string")
+    labels = {(r["column"], r.label): (r.idx, r["count"]) for r in fit_labels(clean).collect()}
+    assert labels == {("brand", "z"): (0, 2), ("brand", "\uF000"): (1, 1), ("brand", "\U0001F600"): (2, 1), ("category", "x"): (0, 3)}
+    found = FeatureModel(fit_labels(clean)).indexed(clean).collect()
+    assert {(r.brand, r.brand_idx, r.category_idx) for r in found} == {("\U0001F600", 2, 0), ("\uF000", 1, 0), ("z", 0, 1), ("z", 0, 0)}
+
+
 def test_job_reports_observed_funnel(spark, folders):
     import tempfile
 

@@ -68,7 +68,7 @@ def test_no_python_rows(spark, folders, job):
     "job",
     [
         analytics.hot_buyer_share, analytics.approx_heavy_products, analytics.rfm_table, analytics.rfm_scores,
-        explore.price_quantile, explore.clip_upper, explore.price_histogram,
+        explore.price_quantile, explore.clip_upper, explore.price_histogram, analytics.brand_price_stats, analytics.price_outliers,
     ],
 )
 def test_reports_of_several_steps_clean_the_lines_once(spark, folders, job):

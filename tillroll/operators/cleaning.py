@@ -68,12 +68,13 @@ def deduplicate(
     return out.select(*[F.col(k) for k in keys], "_s.*").select(*df.columns)
 
 
-def derive_columns(df: DataFrame, labels: bool = True) -> DataFrame:
+def derive_columns(df: DataFrame, labels: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed and derived columns of a clean line, from filled raw columns.
 
     The time text is matched once per row; day and month come from the parsed
     instant.  With ``labels=False`` the brand and category columns are left
-    out (the input then needs only the key columns and price).
+    out (the input then needs only the key columns and price).  ``keep`` names more
+    columns to carry along.
     """
     label_cols = (
         [
@@ -96,6 +97,7 @@ def derive_columns(df: DataFrame, labels: bool = True) -> DataFrame:
         F.col("price").cast("double").alias("price"),
         F.lit(1).alias("quantity"),
         (F.col("price") * F.lit(1)).alias("total_amount"),
+        *keep,
     )
 
 
@@ -113,6 +115,27 @@ def survivors(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def counted_survivors(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """``survivors`` with ``copies``, the rows of each key, and one row for all that are not ``usable``.
+
+    All four stage counts are sums over this table, so they need no scan of their own.
+    """
+    usable = has_required(rules)
+    filled = fill_defaults(raw.select(*RAW_COLUMNS), rules)
+    survivor = F.max(F.when(usable, F.struct(*rules.survivor_order))).alias("_s")
+    grouped = filled.groupBy(usable.alias("usable"), *[F.when(usable, F.col(k)).alias(k) for k in rules.keys])
+    return grouped.agg(survivor, F.count(F.lit(1)).alias("copies")).select(*rules.keys, "_s.*", "usable", "copies")
+
+
+def count_stages(counted: DataFrame, price: str = "price") -> dict[str, int]:
+    """The rows at each of ``STAGES``, from a stored table with the columns of ``counted_survivors``."""
+    kept = F.col("usable")
+    found = counted.agg(
+        F.sum("copies"), F.sum(F.when(kept, F.col("copies"))), F.count_if(kept), F.count_if(kept & (F.col(price) > 0))
+    ).first()
+    return {stage: int(n or 0) for stage, n in zip(STAGES, found)}
+
+
 def survivor_prices(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Keys and surviving price only: ``max(price)`` per key among usable rows.
 

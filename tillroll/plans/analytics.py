@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import analytics, approx
+from tillroll.operators.ranking import exact_quantile_value
 from tillroll.plans.cleaning import CLEAN_ROWS_SQL, clean_rows
+from tillroll.session import materialize
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,21 +68,11 @@ def category_tree_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows priced above the exact 99th percentile of all clean prices."""
-    from pyspark.sql import functions as F
-
-    from tillroll.operators.explore import exact_quantile, scalar
-
-    p99 = scalar(exact_quantile(clean_rows(spark, folder, labels=False), "price", 0.99))
-    clean = clean_rows(spark, folder)
-    if p99 is None:
-        return clean.where(F.lit(False)).select(
-            "user_id", "order_id", "product_id", "event_time", "brand", "category", "price",
-            F.lit(None).cast("double").alias("p99"), F.lit(None).cast("double").alias("ratio"),
-        )
-    return clean.where(F.col("price") > F.lit(p99)).select(
-        "user_id", "order_id", "product_id", "event_time", "brand", "category", "price",
-        F.lit(p99).alias("p99"), (F.col("price") / F.lit(p99)).alias("ratio"),
-    )
+    columns = ["user_id", "order_id", "product_id", "event_time", "brand", "category", "price"]
+    clean = materialize(clean_rows(spark, folder).select(*columns))
+    # Null when there is no price, and then no row is above it.
+    p99 = F.lit(exact_quantile_value(clean, "price", 0.99)).cast("double")
+    return clean.where(F.col("price") > p99).select(*columns, p99.alias("p99"), (F.col("price") / p99).alias("ratio"))
 
 
 def rfm_table(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import features
@@ -17,7 +16,7 @@ def fitted_state_folder(spark: SparkSession, folder: str) -> str:
     return snapshot_folder(spark, "features", table_path(folder, "purchase_lines"))
 
 
-def fit_on_clean(spark: SparkSession, folder: str) -> tuple[DataFrame, PipelineModel]:
+def fit_on_clean(spark: SparkSession, folder: str) -> tuple[DataFrame, features.FeatureModel]:
     """The clean rows and the model fitted on them, stored once per state of the input."""
     state = fitted_state_folder(spark, folder)
     if not path_exists(spark, f"{state}/_fitted"):
@@ -25,10 +24,10 @@ def fit_on_clean(spark: SparkSession, folder: str) -> tuple[DataFrame, PipelineM
         features.save_model(model, f"{state}/model")
         # The marker comes last, so a fit cut short is done again.
         touch(spark, f"{state}/_fitted")
-    return spark.read.parquet(f"{state}/clean"), features.load_model(f"{state}/model")
+    return spark.read.parquet(f"{state}/clean"), features.load_model(spark, f"{state}/model")
 
 
-def saved_model(spark: SparkSession, folder: str) -> PipelineModel:
+def saved_model(spark: SparkSession, folder: str) -> features.FeatureModel:
     """The saved model for ``folder``; fitted and saved first if none exists yet."""
     return fit_on_clean(spark, folder)[1]
 
@@ -40,15 +39,8 @@ def featurize_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """The fitted brand and category dictionaries with label counts.
-
-    Saved as a table beside the fitted model (which applies them).
-    """
-    clean, model = fit_on_clean(spark, folder)
-    target = f"{fitted_state_folder(spark, folder)}/labels"
-    if not path_exists(spark, f"{target}/_SUCCESS"):
-        features.label_dictionary(model, clean).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select("column", "label", "idx", "count")
+    """The fitted brand and category dictionaries with label counts, as the saved model applies them."""
+    return saved_model(spark, folder).labels.select("column", "label", "idx", "count")
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:

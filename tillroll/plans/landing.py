@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, features
 from tillroll.plans.cleaning import clean_rows, clean_rows_sql
 from tillroll.plans.features import featurize_sql
-from tillroll.schema import CLEAN_COLUMNS
-from tillroll.session import run_folder, remove_own_folder
+from tillroll.schema import CLEAN_COLUMNS, DEFAULT_RULES
+from tillroll.session import materialize, remove_own_folder, run_folder
 from tillroll.sources.csv_lines import csv_line_faults, lines_to_raw
 from tillroll.sources.dataset import partition_sizes, read_dataset, write_partitioned
+from tillroll.sources.staging import stage_table
 from tillroll.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -44,25 +45,17 @@ def csv_bad_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def preprocess(spark: SparkSession, raw: DataFrame, target: str) -> dict[str, int]:
     """The batch job: clean, fit, featurise and write month-partitioned Parquet.
 
-    Raw rows are cleaned with observed counts and staged once as Parquet; the
-    label indexes and scaler are fitted on the staged rows; the featurised
-    rows replace the whole ``target``.  Returns the four stage counts.
+    One scan cleans the raw rows and stages the survivors with the number of rows each
+    stands for, which gives exact stage counts.  The label indexes and scaler are
+    fitted on the staged rows; the featurised rows replace the whole ``target``.
+    Returns the four stage counts.
     """
-    seen = {name: Observation(name) for name in cleaning.STAGES}
-    counted = raw.observe(seen["raw"], F.count(F.lit(1)).alias("rows"))
-    usable = cleaning.drop_missing(counted).observe(seen["after_missing"], F.count(F.lit(1)).alias("rows"))
-    deduped = cleaning.deduplicate(cleaning.fill_defaults(usable)).observe(
-        seen["after_dedup"], F.count(F.lit(1)).alias("rows")
-    )
-    clean = cleaning.keep_positive_price(cleaning.derive_columns(deduped)).select(*CLEAN_COLUMNS)
-    clean = clean.observe(seen["clean"], F.count(F.lit(1)).alias("rows"))
-
     stage = run_folder(spark, "preprocess")
-    clean.write.mode("overwrite").parquet(f"{stage}/clean")
-    funnel = {name: int(obs.get["rows"]) for name, obs in seen.items()}
+    counted = stage_table(cleaning.derive_columns(cleaning.counted_survivors(raw), keep=("usable", "copies")), f"{stage}/survivors")
+    funnel = cleaning.count_stages(counted)
     log.info("stage funnel: %s", funnel)
 
-    staged = spark.read.parquet(f"{stage}/clean")
+    staged = cleaning.keep_positive_price(counted.where("usable")).select(*CLEAN_COLUMNS)
     model = features.fit_features(staged)
     features.save_model(model, f"{target}_model")
     write_partitioned(features.as_vector(features.featurize(model, staged)), target, replace="all")
@@ -77,13 +70,45 @@ def preprocess_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     target = f"{run_folder(spark, 'preprocess_job')}/dataset"
     raw = landed_raw(spark, folder)
-    preprocess(spark, raw, target)
-    # Observed counts can rise when lost tasks run again; the stored ones are exact.
-    cleaning.stage_counts(raw).write.parquet(f"{target}_stage_counts")
+    funnel = preprocess(spark, raw, target)
+    spark.createDataFrame([tuple(funnel.values())], ", ".join(f"{s} long" for s in funnel)).write.parquet(f"{target}_stage_counts")
     stored = read_dataset(spark, target)
     return stored.withColumn("features_scaled", _vector_to_array("features_scaled"))
 
 
+def reconcile_files(lines: DataFrame) -> DataFrame:
+    """Per landed file what became of its rows: raw_rows = missing + duplicates + not_positive + clean_rows.
+
+    Files are cleaned together.  Where equal rows of a key tie, the one from the least
+    (file_name, line_no) survives; the others count as duplicates in their own files.
+    Files without any row have zeros.
+    """
+    keys, prefer = DEFAULT_RULES.keys, DEFAULT_RULES.survivor_order
+    usable = cleaning.has_required()
+    rows = cleaning.fill_defaults(lines_to_raw(lines, keep=("file_name", "line_no"))).withColumn("usable", usable)
+    # One row per file and version of a key; all rows of a file that lack something are one.
+    versions = materialize(
+        rows.groupBy("file_name", "usable", *[F.when(F.col("usable"), F.col(c)).alias(c) for c in (*keys, *prefer)])
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("line_no").alias("line_no"))
+    )
+    # Dealt by key once, for both steps: the first place of each version, then the best version.
+    placed = versions.where("usable").repartition(*keys).groupBy(*keys, *prefer).agg(F.min(F.struct("file_name", "line_no")).alias("place"))
+    survivors = placed.groupBy(*keys).agg(F.max_by("place", F.struct(*prefer))["file_name"].alias("file_name"), F.max("price").alias("price"))
+    kept = survivors.groupBy("file_name").agg(F.count(F.lit(1)).alias("survivors"), F.count_if(F.col("price") > 0).alias("clean_rows"))
+    seen = versions.groupBy("file_name").agg(F.sum("rows").alias("raw_rows"), F.sum(F.when(~F.col("usable"), F.col("rows"))).alias("missing"))
+    counts = ["raw_rows", "missing", "survivors", "clean_rows"]
+    joined = lines.select("file_name").distinct().join(seen, "file_name", "left").join(kept, "file_name", "left").na.fill(0, counts)
+    return joined.select(
+        "file_name", "raw_rows", "missing", F.expr("raw_rows - missing - survivors").alias("duplicates"),
+        F.expr("survivors - clean_rows").alias("not_positive"), "clean_rows",
+    )
+
+
+def landed_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts for every row of every landed CSV file after cleaning."""
+    return reconcile_files(read_table(spark, folder, FEED_TABLE))
+
+
 def _vector_to_array(column: str):
     from pyspark.ml.functions import vector_to_array
 
@@ -158,6 +183,20 @@ FROM (SELECT file_name, line_no, line, {_FIELDS} AS fs FROM feed_lines
 WHERE reason IS NOT NULL
 """
 
+LANDED_FILE_RECONCILIATION_SQL = f"""
+WITH r AS (
+  SELECT file_name, line_no, fs[1] AS event_time, fs[2] AS order_id, fs[3] AS product_id, coalesce(fs[4], '0') AS category_id,
+         coalesce(fs[5], 'unknown') AS category_code, coalesce(fs[6], 'unknown') AS brand,
+         TRY_CAST(trim(fs[7]) AS DOUBLE) AS price, fs[8] AS user_id
+  FROM (SELECT *, {_FIELDS} AS fs FROM feed_lines WHERE line_no > 1 AND trim(line, ' \t\r\n') <> '')),
+u AS (SELECT *, coalesce(NOT isnan(price), FALSE) AND user_id IS NOT NULL AS usable FROM r),
+d AS (SELECT *, row_number() OVER (PARTITION BY usable, event_time, order_id, product_id, user_id
+        ORDER BY price DESC, brand DESC, category_code DESC, category_id DESC, file_name, line_no) AS place FROM u)
+SELECT f.file_name, count(d.line_no) AS raw_rows, count_if(NOT usable) AS missing, count_if(usable AND place > 1) AS duplicates,
+       count_if(usable AND place = 1 AND NOT price > 0) AS not_positive, count_if(usable AND place = 1 AND price > 0) AS clean_rows
+FROM (SELECT DISTINCT file_name FROM feed_lines) f LEFT JOIN d ON d.file_name = f.file_name GROUP BY f.file_name
+"""
+
 PREPROCESS_JOB_SQL = featurize_sql(clean_rows_sql(f"({CSV_SCAN_SQL})"))
 
 INCREMENTAL_MONTH_RELOAD_SQL = f"""

@@ -48,10 +48,10 @@ def _is_data_line(line_no: Column, line: Column) -> Column:
     return (line_no > 1) & (F.regexp_replace(line, r"^[\x00-\x20]+$", "") != "")
 
 
-def lines_to_raw(lines: DataFrame, line_no: str = "line_no", line: str = "line") -> DataFrame:
-    """CSV text lines -> raw order lines with the eight-column raw schema."""
+def lines_to_raw(lines: DataFrame, line_no: str = "line_no", line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """CSV text lines -> raw order lines with the eight-column raw schema, and the columns ``keep`` of the lines."""
     data = lines.where(_is_data_line(F.col(line_no), F.col(line)))
-    return data.select(fields(F.col(line)).alias("f")).select(*fields_to_raw(F.col("f")))
+    return data.select(fields(F.col(line)).alias("f"), *keep).select(*fields_to_raw(F.col("f")), *keep)
 
 
 def csv_line_faults(lines: DataFrame) -> DataFrame:
