@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import compare_with_sql, duck
 from tillroll.streaming import jobs, keyed
+from tillroll.streaming.clean_table import CleanTable
 from tillroll.streaming.source import RECORD_SCHEMA
 
 
@@ -19,31 +21,43 @@ def _deliver(spark, folder, landing, chunk, low, high):
     part.repartition(2).write.mode("overwrite").parquet(f"{landing}/c{chunk}")
 
 
-def test_clean_ingest_survives_restarts(spark, folders):
-    folder = folders["sf0.01"]
+def _check_clean_table(table, con):
+    compare_with_sql(table.rows(), con, jobs.STREAM_CLEAN_INGEST_SQL)
+    compare_with_sql(table.totals("day").where("date is not null").select("date", "revenue", "lines"), con, jobs.STREAM_DAILY_REVENUE_SQL)
+    compare_with_sql(jobs.monthly_totals(table), con, jobs.STREAM_MONTHLY_REVENUE_SINK_SQL)
+    brands = con.sql(f"SELECT brand, count(*) FROM ({jobs.STREAM_CLEAN_INGEST_SQL}) GROUP BY brand").fetchall()
+    assert sorted((r.brand, r.lines) for r in table.totals("brand").collect()) == sorted(brands)
+
+
+def test_clean_ingest_survives_restarts_and_compaction(spark, folders, monkeypatch):
+    folder, con = folders["sf0.01"], duck(folders["sf0.01"])
     work = tempfile.mkdtemp(prefix="tillroll-restart-")
     landing, state = f"{work}/landing", f"{work}/state"
     _deliver(spark, folder, landing, 0, 0, 4)
     _deliver(spark, folder, landing, 1, 4, 8)
-    aggregates = ("daily", "monthly", "brand_counts")
-    jobs.ingest_clean(spark, f"{landing}/*", state, aggregates, files_per_batch=1)
+    table = jobs.ingest_clean(spark, f"{landing}/*", state, files_per_batch=1)
+    before, files = table.rows().count(), {r.year_month: r.files for r in table.files().collect()}
+    # A compaction cut short just before the pointer is switched leaves the table as it was.
+    with monkeypatch.context() as cut:
+        cut.setattr(CleanTable, "_switch", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.compact()
+    assert table.rows().count() == before
+    table.compact()
+    merged = {r.year_month: r.files for r in table.files().collect()}
+    assert table.rows().count() == before and merged.keys() == files.keys()
+    assert all(1 <= merged[m] <= files[m] for m in files) and sum(merged.values()) < sum(files.values())
+    # So does a batch cut short; the restarted stream applies it then.
     _deliver(spark, folder, landing, 2, 8, 12)
-    jobs.ingest_clean(spark, f"{landing}/*", state, aggregates, files_per_batch=1)
-    jobs.ingest_clean(spark, f"{landing}/*", state, aggregates, files_per_batch=1)
-    con = duck(folder)
-    compare_with_sql(keyed.clean_view(spark, f"{state}/table", versions=True), con, jobs.STREAM_CLEAN_INGEST_SQL)
-    # Compacting leaves one row per key and the same clean rows.
-    keyed.compact(spark, f"{state}/table", f"{work}/work", "1")
-    stored = keyed.read_keyed(spark, f"{state}/table")
-    keys = ["event_time", "order_id", "product_id", "user_id"]
-    assert stored.count() == stored.dropDuplicates(keys).count()
-    compare_with_sql(keyed.clean_view(spark, f"{state}/table"), con, jobs.STREAM_CLEAN_INGEST_SQL)
-    daily = spark.read.parquet(f"{state}/daily").select(F.col("date").cast("date").alias("date"), "revenue", "lines")
-    compare_with_sql(daily, con, jobs.STREAM_DAILY_REVENUE_SQL)
-    monthly = spark.read.parquet(f"{state}/monthly").select(
-        F.col("year_month").cast("string").alias("year_month"), "total_amount", "lines", "buyers"
-    )
-    compare_with_sql(monthly, con, jobs.STREAM_MONTHLY_REVENUE_SINK_SQL)
+    with monkeypatch.context() as cut:
+        cut.setattr(CleanTable, "_switch", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            jobs.ingest_clean(spark, f"{landing}/*", state, files_per_batch=1)
+    assert table.rows().count() == before
+    for _ in range(2):
+        _check_clean_table(jobs.ingest_clean(spark, f"{landing}/*", state, files_per_batch=1), con)
+    table.compact()
+    _check_clean_table(table, con)
 
 
 def test_hourly_counts_survive_restarts_and_lagging_partitions(spark, folders):
@@ -66,15 +80,11 @@ def test_in_place_ingest_survives_restarts(spark, folders):
     work = tempfile.mkdtemp(prefix="tillroll-inplace-")
     landing, state = f"{work}/landing", f"{work}/state"
     _deliver(spark, folder, landing, 0, 0, 6)
-    jobs.ingest_clean(spark, f"{landing}/*", state, ("monthly",), files_per_batch=1, append=False)
+    jobs.merge_into_clean(spark, f"{landing}/*", state, files_per_batch=1)
     _deliver(spark, folder, landing, 1, 6, 12)
-    jobs.ingest_clean(spark, f"{landing}/*", state, ("monthly",), files_per_batch=1, append=False)
+    jobs.merge_into_clean(spark, f"{landing}/*", state, files_per_batch=1)
     con = duck(folder)
     compare_with_sql(keyed.clean_view(spark, f"{state}/table"), con, jobs.STREAM_CLEAN_INGEST_SQL)
-    monthly = spark.read.parquet(f"{state}/monthly").select(
-        F.col("year_month").cast("string").alias("year_month"), "total_amount", "lines", "buyers"
-    )
-    compare_with_sql(monthly, con, jobs.STREAM_MONTHLY_REVENUE_SINK_SQL)
 
 
 def test_replayed_append_changes_nothing(spark, folders):
@@ -83,11 +93,43 @@ def test_replayed_append_changes_nothing(spark, folders):
     from tillroll.sources.broker import records_to_raw
 
     records = spark.read.schema(RECORD_SCHEMA).parquet(f"{folder}/order_stream.parquet")
-    keyed.append_raw(spark, records_to_raw(records), f"{work}/table")
-    first = keyed.clean_view(spark, f"{work}/table", versions=True).collect()
-    keyed.append_raw(spark, records_to_raw(records), f"{work}/table")
-    again = keyed.clean_view(spark, f"{work}/table", versions=True).collect()
-    assert sorted(map(str, first)) == sorted(map(str, again))
+    table = CleanTable(spark, f"{work}/table")
+    table.add(records_to_raw(records), 0)
+    first, totals = table.rows().collect(), table.totals("day").collect()
+    # The same batch again, and its records in another batch.
+    for batch in (0, 1):
+        table.add(records_to_raw(records), batch)
+        assert sorted(map(str, table.rows().collect())) == sorted(map(str, first))
+        assert sorted(map(str, table.totals("day").collect())) == sorted(map(str, totals))
+
+
+def test_a_better_row_replaces_the_stored_one(spark):
+    work = tempfile.mkdtemp(prefix="tillroll-replace-")
+    table = CleanTable(spark, f"{work}/table")
+    schema = "event_time string, order_id string, product_id string, category_id string, category_code string, brand string, price double, user_id string"
+    # Made-up order lines of one purchase, then one without a time.
+    prices = [(5.0, "a"), (7.0, "b"), (6.0, "c"), (-1.0, "d")]
+    for batch, (price, brand) in enumerate(prices):
+        rows = [("2020-01-01 00:00:00 UTC", "o", None, None, None, brand, price, "u"), (None, "o", "p", None, None, "x", 1.0, "u")]
+        table.add(spark.createDataFrame(rows, schema), batch)
+    for _ in range(2):
+        assert {(r.year_month, r.brand, r.price) for r in table.rows().collect()} == {("2020-01", "b", 7.0), (None, "x", 1.0)}
+        assert {(r.brand, r.revenue, r.lines) for r in table.totals("brand").collect()} == {("b", 7.0, 1), ("x", 1.0, 1)}
+        table.compact()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.stream_clean_ingest, jobs.stream_daily_revenue, jobs.stream_monthly_revenue_sink, jobs.stream_running_top_brands, jobs.clean_table_compaction,
+        jobs.stream_raw_archive, jobs.stream_bad_record_quarantine, jobs.stream_partition_progress, jobs.stream_hourly_ingest_counts,
+        jobs.stream_daily_revenue_watermarked,
+    ],
+)
+def test_stream_without_records(spark, job):
+    work = tempfile.mkdtemp(prefix="tillroll-empty-")
+    spark.createDataFrame([], RECORD_SCHEMA).coalesce(1).write.parquet(f"{work}/order_stream.parquet")
+    assert job(spark, work).collect() == []
 
 
 def test_merge_batch_replay_changes_nothing(spark, folders):

@@ -9,6 +9,7 @@ from tillroll.streaming import jobs
 
 CASES = {
     "stream_clean_ingest": (jobs.stream_clean_ingest, jobs.STREAM_CLEAN_INGEST_SQL),
+    "clean_table_compaction": (lambda *at: jobs.clean_table_compaction(*at).drop("files_before", "files_after"), jobs.COMPACTED_MONTHS_SQL),
     "stream_bad_record_quarantine": (jobs.stream_bad_record_quarantine, jobs.STREAM_BAD_RECORD_QUARANTINE_SQL),
     "stream_raw_archive": (jobs.stream_raw_archive, jobs.STREAM_RAW_ARCHIVE_SQL),
     "stream_partition_progress": (jobs.stream_partition_progress, jobs.STREAM_PARTITION_PROGRESS_SQL),

@@ -17,4 +17,4 @@ Layout:
 * ``tillroll.streaming``  -- Structured Streaming ingest and aggregates
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -74,13 +74,13 @@ def stream_folder(spark: SparkSession, job: str, *paths: str) -> str:
     root, now = f"{_base(spark)}/{job}/{_tag(*paths)}", input_files(spark, *paths)
     states = sorted((int(n.rpartition("-")[2]) for n in list_names(spark, f"{root}/state-*")), reverse=True)
     state = f"{root}/state-{states[0] if states else 0}"
-    if states and not set(_read_text(spark, f"{state}/inputs").splitlines()) <= now:
+    if states and not set(read_text(spark, f"{state}/inputs").splitlines()) <= now:
         state = f"{root}/state-{states[0] + 1}"
-    _write_text(spark, f"{state}/inputs", "\n".join(sorted(now)))
+    write_text(spark, f"{state}/inputs", "\n".join(sorted(now)))
     return state
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _hadoop_path(spark, path)
     if not fs.exists(p):
         return ""
@@ -91,13 +91,22 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _hadoop_path(spark, path)
     stream = fs.create(p, True)
     stream.write(bytearray(text.encode()))
     stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a text file that appears whole or not at all."""
+    fs, target = _hadoop_path(spark, path)
+    hidden = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    write_text(spark, hidden, text)
+    if not fs.rename(_hadoop_path(spark, hidden)[1], target):
+        raise OSError(f"could not write {path}")
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the state root."""
     return f"{_base(spark)}/{job}/run-{uuid.uuid4().hex}"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.columns import event_month, parse_event_time, utc_date
 from tillroll.operators import cleaning
@@ -17,8 +18,9 @@ from tillroll.session import stream_folder
 from tillroll.sources.broker import RECORD_COLUMNS, parse_records, records_to_raw
 from tillroll.sources.tables import table_path
 from tillroll.streaming import keyed
-from tillroll.streaming.sinks import overwrite_table, replace_partitions, replace_rows
-from tillroll.streaming.source import record_stream, run_until_caught_up, table_glob
+from tillroll.streaming.clean_table import CleanTable
+from tillroll.streaming.sinks import overwrite_table, read_written, replace_partitions, replace_rows
+from tillroll.streaming.source import RECORD_SCHEMA, record_stream, run_until_caught_up, table_glob
 
 STREAM_TABLE = "order_stream"
 
@@ -39,8 +41,8 @@ def stream_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every broker record in a Parquet archive partitioned by ingest day."""
     state = stream_folder(spark, "stream_raw_archive", table_path(folder, STREAM_TABLE))
     archive_records(spark, table_glob(folder, STREAM_TABLE), f"{state}/archive", f"{state}/checkpoint")
-    stored = spark.read.parquet(f"{state}/archive")
-    return stored.select(*RECORD_COLUMNS, F.col("ingest_date").cast("date").alias("ingest_date"))
+    schema = T.StructType([*RECORD_SCHEMA.fields, T.StructField("ingest_date", T.DateType())])
+    return read_written(spark, f"{state}/archive", schema)
 
 
 # ------------------------------------------------------------- quarantine
@@ -59,7 +61,7 @@ def stream_bad_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Bad broker records with their coordinates, each exactly once."""
     state = stream_folder(spark, "stream_bad_record_quarantine", table_path(folder, STREAM_TABLE))
     quarantine_records(spark, table_glob(folder, STREAM_TABLE), f"{state}/quarantine", f"{state}/checkpoint")
-    return spark.read.parquet(f"{state}/quarantine").select(*RECORD_COLUMNS, "reason")
+    return read_written(spark, f"{state}/quarantine", T.StructType([*RECORD_SCHEMA.fields, T.StructField("reason", T.StringType())]))
 
 
 # -------------------------------------------------------------- progress
@@ -82,7 +84,8 @@ def stream_partition_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Per broker partition: records consumed and the offset range seen."""
     state = stream_folder(spark, "stream_partition_progress", table_path(folder, STREAM_TABLE))
     partition_progress(spark, table_glob(folder, STREAM_TABLE), f"{state}/progress", f"{state}/checkpoint")
-    return spark.read.parquet(f"{state}/progress")
+    schema = "topic string, kafka_partition int, records long, first_offset long, last_offset long, last_ingest timestamp"
+    return read_written(spark, f"{state}/progress", schema)
 
 
 # ---------------------------------------------------------- hourly ingest
@@ -124,7 +127,8 @@ def stream_hourly_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     state = stream_folder(spark, "stream_hourly_ingest_counts", table_path(folder, STREAM_TABLE))
     table = f"{state}/per_key"
     hourly_ingest_counts(spark, table_glob(folder, STREAM_TABLE), table, f"{state}/checkpoint")
-    return hourly_totals(spark.read.parquet(table))
+    schema = "topic string, window_start timestamp, record_key string, records long, bad long, batch int"
+    return hourly_totals(read_written(spark, table, schema))
 
 
 def hourly_totals(per_key: DataFrame) -> DataFrame:
@@ -143,104 +147,68 @@ def hourly_totals(per_key: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------ clean ingest + aggregates
 
-def _daily(clean: DataFrame) -> DataFrame:
-    return clean.where(F.col("date").isNotNull()).groupBy("year_month", "date").agg(
-        F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("lines")
+def ingest_clean(spark: SparkSession, source: str, state: str, files_per_batch: int | None = None) -> CleanTable:
+    """Parse records, keep good ones, clean them and add them to the table of clean rows under ``state``."""
+    table = CleanTable(spark, f"{state}/table")
+    writer = record_stream(spark, source, files_per_batch).writeStream.foreachBatch(
+        lambda batch, batch_id: table.add(records_to_raw(batch), batch_id)
     )
-
-
-def _monthly(clean: DataFrame) -> DataFrame:
-    return clean.where(F.col("year_month").isNotNull()).groupBy("year_month").agg(
-        F.sum("total_amount").alias("total_amount"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("user_id").alias("buyers"),
-    )
-
-
-def _brand_counts(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("year_month", "brand").agg(F.count(F.lit(1)).alias("count"))
-
-
-MONTH_AGGREGATES = {"daily": _daily, "monthly": _monthly, "brand_counts": _brand_counts}
-
-
-def refresh_month_aggregates(
-    spark: SparkSession, table: str, state: str, months: list, names: tuple[str, ...], versions: bool = False
-) -> None:
-    """Recompute the named per-month aggregates for ``months`` from the keyed table."""
-    if not months or not names:
-        return
-    clean = keyed.clean_view(spark, table, months, versions=versions)
-    for name in names:
-        (
-            MONTH_AGGREGATES[name](clean)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year_month")
-            .parquet(f"{state}/{name}")
-        )
-
-
-def ingest_clean(
-    spark: SparkSession,
-    source: str,
-    state: str,
-    aggregates: tuple[str, ...] = (),
-    files_per_batch: int | None = None,
-    append: bool = True,
-) -> None:
-    """Parse records, keep good ones, add them to the keyed table, refresh aggregates.
-
-    ``append=True`` appends each batch's survivors (cost follows the batch;
-    readers resolve versions); ``append=False`` updates the table in place.
-    """
-    table = f"{state}/table"
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        raw = records_to_raw(batch)
-        if append:
-            months = keyed.append_raw(spark, raw, table)
-        else:
-            months = keyed.merge_raw(spark, raw, table, f"{state}/work", str(batch_id))
-        refresh_month_aggregates(spark, table, state, months, aggregates, versions=append)
-
-    writer = record_stream(spark, source, files_per_batch).writeStream.foreachBatch(add_batch)
     run_until_caught_up(writer, f"{state}/checkpoint")
+    return table
 
 
-def _clean_stream_state(spark: SparkSession, folder: str, job: str, aggregates: tuple[str, ...]) -> str:
-    state = stream_folder(spark, job, table_path(folder, STREAM_TABLE))
-    ingest_clean(spark, table_glob(folder, STREAM_TABLE), state, aggregates)
-    return state
+def clean_stream(spark: SparkSession, folder: str) -> CleanTable:
+    """The table of clean rows that all reports on the stream share, brought up to date."""
+    state = stream_folder(spark, "clean_stream", table_path(folder, STREAM_TABLE))
+    return ingest_clean(spark, table_glob(folder, STREAM_TABLE), state)
 
 
 def stream_clean_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean rows of all good broker records, kept in a month-partitioned keyed table."""
-    state = _clean_stream_state(spark, folder, "stream_clean_ingest", ())
-    return keyed.clean_view(spark, f"{state}/table", versions=True)
+    """Clean rows of all good broker records, stored in a month-partitioned table."""
+    return clean_stream(spark, folder).rows()
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and lines per event day of the streamed clean rows, late rows included."""
-    state = _clean_stream_state(spark, folder, "stream_daily_revenue", ("daily",))
-    return spark.read.parquet(f"{state}/daily").select(
-        F.col("date").cast("date").alias("date"), "revenue", "lines"
+    return clean_stream(spark, folder).totals("day").where("date is not null").select("date", "revenue", "lines")
+
+
+def monthly_totals(table: CleanTable) -> DataFrame:
+    """Revenue, lines and buyers per month; a buyer is one row per month in the stored totals."""
+    return table.totals("buyer").where("year_month is not null").groupBy("year_month").agg(
+        F.sum("revenue").alias("total_amount"), F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("buyers")
     )
 
 
 def stream_monthly_revenue_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue, lines and buyers per month of the streamed clean rows, upserted per month."""
-    state = _clean_stream_state(spark, folder, "stream_monthly_revenue_sink", ("monthly",))
-    return spark.read.parquet(f"{state}/monthly").select(
-        F.col("year_month").cast("string").alias("year_month"), "total_amount", "lines", "buyers"
-    )
+    """Revenue, lines and buyers per month of the streamed clean rows, from totals that every batch updates."""
+    return monthly_totals(clean_stream(spark, folder))
 
 
 def stream_running_top_brands(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Top k brands over the streamed clean rows, kept as per-month brand counts."""
-    state = _clean_stream_state(spark, folder, "stream_running_top_brands", ("brand_counts",))
-    counts = spark.read.parquet(f"{state}/brand_counts")
-    return top_k(counts, "brand", k, measure=F.sum("count").cast("long"))
+    """Top k brands over the streamed clean rows, from totals that every batch updates."""
+    return top_k(clean_stream(spark, folder).totals("brand"), "brand", k, measure=F.sum("lines").cast("long"))
+
+
+def clean_table_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the small files of the streamed clean table; per month its rows, revenue, and files before and after."""
+    table = clean_stream(spark, folder)
+    before = table.files().withColumnRenamed("files", "files_before")
+    table.compact()
+    after = table.files().select(F.col("year_month").alias("month"), F.col("files").alias("files_after"))
+    rows = table.rows().groupBy(F.col("year_month").alias("stored_month")).agg(F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("total_amount"))
+    same = lambda other: F.col("year_month").eqNullSafe(F.col(other))
+    return before.join(after, same("month")).join(rows, same("stored_month")).select(
+        "year_month", "rows", "total_amount", "files_before", "files_after"
+    )
+
+
+def merge_into_clean(spark: SparkSession, source: str, state: str, files_per_batch: int | None = None) -> None:
+    """Merge good records into the keyed table under ``state`` in place."""
+    writer = record_stream(spark, source, files_per_batch).writeStream.foreachBatch(
+        lambda batch, batch_id: keyed.merge_raw(spark, records_to_raw(batch), f"{state}/table", f"{state}/work", str(batch_id))
+    )
+    run_until_caught_up(writer, f"{state}/checkpoint")
 
 
 def merge_stream_into_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +226,7 @@ def merge_stream_into_clean(spark: SparkSession, folder: str) -> DataFrame:
         # (merging is idempotent), and the marker is written only after it.
         keyed.merge_raw(spark, raw_lines(spark, folder), f"{state}/table", f"{state}/work", "initial")
         touch(spark, seeded)
-    ingest_clean(spark, table_glob(folder, STREAM_TABLE), state, append=False)
+    merge_into_clean(spark, table_glob(folder, STREAM_TABLE), state)
     return keyed.clean_view(spark, f"{state}/table")
 
 
@@ -299,7 +267,8 @@ def stream_daily_revenue_watermarked(spark: SparkSession, folder: str) -> DataFr
     """Daily revenue over broker records, closing days after a two-day allowance."""
     state = stream_folder(spark, "stream_daily_revenue_watermarked", table_path(folder, STREAM_TABLE))
     watermarked_daily_revenue(spark, table_glob(folder, STREAM_TABLE), state)
-    return spark.read.parquet(f"{state}/daily").select(F.col("date").cast("date").alias("date"), "revenue", "lines")
+    stored = read_written(spark, f"{state}/daily", "date date, revenue double, lines long, year_month string")
+    return stored.select("date", "revenue", "lines")
 
 
 # ----------------------------------------------------------- batch reports
@@ -489,6 +458,11 @@ SELECT topic, date_trunc('hour', ingest_time) AS window_start, count(*) AS recor
 FROM order_stream GROUP BY 1, 2
 """
 
+# The number of files depends on how the table was filled.
+COMPACTED_MONTHS_SQL = f"""
+SELECT year_month, count(*) AS rows, sum(total_amount) AS total_amount FROM ({_STREAM_CLEAN}) GROUP BY year_month
+"""
+
 STREAM_DAILY_REVENUE_SQL = f"""
 SELECT date, sum(total_amount) AS revenue, count(*) AS lines
 FROM ({_STREAM_CLEAN}) WHERE date IS NOT NULL GROUP BY date

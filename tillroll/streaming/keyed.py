@@ -7,18 +7,10 @@ merged, whatever the order or batching.  The price filter is applied when the
 clean view is read, so a stored non-positive survivor can still be beaten by a
 later positive row.
 
-Two ways to add rows:
-
-* ``merge_raw`` updates in place.  It touches only the (month, key bucket)
-  partitions its rows fall in: it reads them, combines them with the new
-  rows, stages the result under the batch id and then swaps those partitions
-  with a dynamic partition overwrite.  A replayed batch reuses its staged
-  result, so replays change nothing.
-* ``append_raw`` appends a batch's survivors as new files, so its cost
-  follows the batch, not the table.  A key may then hold several versions;
-  readers resolve them with the same greatest-row rule (``clean_view`` with
-  ``versions=True``), which also makes a replayed append harmless.
-  ``compact`` rewrites partitions to one row per key.
+``merge_raw`` updates in place.  It touches only the (month, key bucket) partitions its
+rows fall in: it reads them, combines them with the new rows, stages the result under
+the batch id and then swaps those partitions with a dynamic partition overwrite.  A
+replayed batch reuses its staged result, so replays change nothing.
 """
 
 from __future__ import annotations
@@ -132,51 +124,7 @@ def _swap_in(rows: DataFrame, table: str) -> None:
     )
 
 
-def append_raw(spark: SparkSession, raw: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> list:
-    """Append the survivors of ``raw`` to the keyed table; returns the touched months."""
-    buckets = table_buckets(spark, table, buckets)
-    incoming = with_partitions(cleaning.survivors(raw), buckets).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        months = _months(incoming)
-        if months:
-            # Rebalanced on the partition columns: few files per folder.
-            incoming.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(table)
-            if not list_names(spark, f"{table}/_buckets=*"):
-                touch(spark, f"{table}/_buckets={buckets}")
-    finally:
-        incoming.unpersist()
-    return months
-
-
-def compact(spark: SparkSession, table: str, work: str, run_id: str) -> None:
-    """Rewrite every partition of an appended keyed table to one row per key."""
-    buckets = table_buckets(spark, table, DEFAULT_BUCKETS)
-    staged = f"{work}/compact/run={run_id}"
-    if not path_exists(spark, f"{staged}/_SUCCESS"):
-        resolved = cleaning.deduplicate(read_keyed(spark, table).drop(*PARTITIONS))
-        with_partitions(resolved, buckets).write.mode("overwrite").parquet(staged)
-    _swap_in(spark.read.schema(KEYED_SCHEMA).parquet(staged), table)
-    remove_own_folder(spark, staged)
-
-
-def month_filter(months: list) -> F.Column:
-    named = [m for m in months if m is not None]
-    cond = F.col("year_month").isin(named) if named else F.lit(False)
-    if any(m is None for m in months):
-        cond = cond | F.col("year_month").isNull()
-    return cond
-
-
-def clean_view(spark: SparkSession, table: str, months: list | None = None, versions: bool = False) -> DataFrame:
-    """Clean rows of the keyed table (optionally only some months).
-
-    ``versions=True`` resolves appended versions of a key first (one shuffle).
-    """
-    stored = read_keyed(spark, table)
-    if months is not None:
-        stored = stored.where(month_filter(months))
-    stored = stored.select(*RAW_COLUMNS)
-    if versions:
-        stored = cleaning.deduplicate(stored)
-    derived = cleaning.derive_columns(stored)
+def clean_view(spark: SparkSession, table: str) -> DataFrame:
+    """Clean rows of the keyed table."""
+    derived = cleaning.derive_columns(read_keyed(spark, table).select(*RAW_COLUMNS))
     return cleaning.keep_positive_price(derived).select(*CLEAN_COLUMNS)

@@ -10,10 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.session import path_exists, remove_own_folder
 
 
+def read_written(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+    """A table that a stream writes, without rows as long as nothing has been written."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    names = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+    return spark.read.schema(schema).parquet(table).select(*names)
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     cond = None
     for k in keys:
