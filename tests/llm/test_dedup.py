@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -67,24 +68,36 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{k: 1 for k in range(1, 61)}, 100: 100, 101: 100, 102: 100}
 
 
-def test_repeats(odd_docs, odd_texts):
-    data = [(i, (t or "").encode()) for i, t in odd_texts]
+def _check_repeats(docs, texts):
+    data = [(i, (t or "").encode()) for i, t in texts]
     size, seen = repeats.LENGTH, Counter()
     for _, t in data:
-        seen.update(t[k : k + size] for k in range(len(t) - size + 1))
+        seen.update(hash(t[k : k + size]) for k in range(len(t) - size + 1))
     expected = Counter()
     for i, t in data:
         gone = bytearray(len(t))
         for k in range(len(t) - size + 1):
-            if seen[t[k : k + size]] > 1:
+            if seen[hash(t[k : k + size])] > 1:
                 gone[k : k + size] = b"\1" * size
         kept = bytes(c for c, g in zip(t, gone) if not g)
         expected[i, len(t), len(re.findall(b"\1+", gone)), kept] += 1
-    got = repeats.without_repeats(odd_docs).collect()
+    got = repeats.without_repeats(docs).collect()
     assert Counter((r.doc_id, r.n_bytes, len(r.removed), bytes(r.kept)) for r in got) == expected
     assert any(r.removed for r in got)
 
 
+def test_repeats(odd_docs, odd_texts):
+    _check_repeats(odd_docs, odd_texts)
+
+
+def test_repeats_in_a_text_longer_than_a_portion(spark):
+    rng = random.Random(5)
+    letters = "".join(rng.choices("abcdefgh ", k=1_300_000))
+    # Made-up texts: passages from behind the first 2**20 bytes of a long one stand elsewhere, and in itself.
+    texts = [(1, letters + "-" + letters[1_200_000:1_200_700]), (2, "x " + letters[1_100_000:1_100_450] + " y"), (3, letters[5:600])]
+    _check_repeats(spark.createDataFrame(texts, "doc_id long, text string").repartition(1), texts)
+
+
 @pytest.mark.parametrize("job", [exact_dedup.exact_duplicates, near_dedup.near_duplicates, repeats.without_repeats])
 def test_no_documents(no_docs, job):
     assert job(no_docs).count() == 0

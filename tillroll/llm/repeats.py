@@ -30,8 +30,9 @@ REACH = LENGTH - SAMPLE + 1
 #: Bytes of text worked on at a time, and strings compared in one task, about.
 PORTION = 1_000_000
 TASK_STRINGS = 2_000_000
-#: Stands for the row of a string that is only there to be compared with.
-NOBODY = (1 << 16) - 1
+#: A string's place is one number of 32 bits: whether it is only there to be compared with (NOBODY), its
+#: text in the portion, and its start.  A text that is longer than a portion has all the other bits for its start.
+NOBODY, START_BITS, TEXTS = np.uint32(1 << 31), 20, 1 << 11
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _LETTERS = np.random.default_rng(9).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -69,7 +70,7 @@ class Names:
 def _portions(texts: list[bytes]) -> Iterator[tuple[int, int]]:
     start, size = 0, 0
     for i, text in enumerate(texts):
-        if size and (size + len(text) > PORTION or i - start == NOBODY):
+        if size and (size + len(text) > PORTION or i - start == TEXTS):
             yield start, i
             start, size = i, 0
         size += len(text)
@@ -168,35 +169,38 @@ def _border_strings(rows: DataFrame, judged: DataFrame) -> DataFrame:
             texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch.column("text").to_pylist()]
             owners, lists = np.asarray(batch.column("row")), batch.column("parts").to_pylist()
             for first, last in _portions(texts):
-                names, owner, start = [], [], []
+                names, places = [], []
                 for i in range(first, last):
                     named = Names(texts[i]).of(LENGTH)
                     for part in lists[i]:
                         found = named[part["start"] : part["stop"]]
                         names.append(found)
-                        owner.append(np.full(len(found), NOBODY if part["whole"] else i - first, dtype=np.uint16))
-                        start.append(np.arange(part["start"], part["stop"], dtype=np.uint32))
-                name, owner, start = np.concatenate(names), np.concatenate(owner), np.concatenate(start)
+                        place = np.arange(part["start"], part["stop"], dtype=np.uint32) | np.uint32(i - first << START_BITS)
+                        places.append(place | NOBODY if part["whole"] else place)
+                name, place = np.concatenate(names), np.concatenate(places)
                 part = ((name >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-                order = np.lexsort((start, owner, part))
+                order = np.lexsort((place, part))
                 cuts = np.searchsorted(part[order], np.arange(parts + 1))
                 dealt = [(p, order[a:b]) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-                columns = [pa.array([x[o].tobytes() for _, o in dealt], pa.binary()) for x in (name, owner, start)]
+                columns = [pa.array([x[o].tobytes() for _, o in dealt], pa.binary()) for x in (name, place)]
                 who = pa.array([owners[first:last].tobytes()] * len(dealt), pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([p for p, _ in dealt], pa.int32()), *columns, who], names=["part", "names", "owners", "starts", "rows"]
+                    [pa.array([p for p, _ in dealt], pa.int32()), *columns, who], names=["part", "names", "places", "rows"]
                 )
 
     def meet(blocks: pd.DataFrame) -> pd.DataFrame:
-        name, owner, start = (np.frombuffer(b"".join(blocks[c]), dtype=t) for c, t in (("names", np.uint64), ("owners", np.uint16), ("starts", np.uint32)))
+        name, place = (np.frombuffer(b"".join(blocks[c]), dtype=t) for c, t in (("names", np.uint64), ("places", np.uint32)))
         order = np.argsort(name)
         same = name[order][1:] == name[order][:-1]
         repeated = np.zeros(len(name), dtype=bool)
         repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-        repeated &= owner != NOBODY
-        offset = np.cumsum([0, *[len(r) // 8 for r in blocks["rows"]]])[:-1]
-        place = (np.repeat(offset, [len(n) // 8 for n in blocks["names"]]) + owner)[repeated]
-        row, start = np.frombuffer(b"".join(blocks["rows"]), dtype=np.int64)[place], start[repeated]
+        repeated = np.flatnonzero(repeated & (place < NOBODY))
+        texts = np.array([len(r) // 8 for r in blocks["rows"]], dtype=np.int64)
+        block = np.searchsorted(np.cumsum([len(n) // 8 for n in blocks["names"]]), repeated, side="right")
+        place = place[repeated].astype(np.int64)
+        owner = np.where(texts[block] > 1, place >> START_BITS, 0)
+        start = (place - (owner << START_BITS)).astype(np.uint32)
+        row = np.frombuffer(b"".join(blocks["rows"]), dtype=np.int64)[(np.cumsum(texts) - texts)[block] + owner]
         # Sent on by groups of rows, so that a row's strings meet again.
         group = row % parts
         order = np.argsort(group, kind="stable")
@@ -210,7 +214,7 @@ def _border_strings(rows: DataFrame, judged: DataFrame) -> DataFrame:
         found, at = np.unique(row[order], return_index=True)
         return pd.DataFrame({"row": found, "starts": [x.tobytes() for x in np.split(start[order], at[1:])]})
 
-    dealt = texts.mapInArrow(deal, "part int, names binary, owners binary, starts binary, rows binary")
+    dealt = texts.mapInArrow(deal, "part int, names binary, places binary, rows binary")
     met = dealt.groupBy("part").applyInPandas(meet, "part int, rows binary, starts binary")
     return met.groupBy("part").applyInPandas(gather, "row long, starts binary")
 
