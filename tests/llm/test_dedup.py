@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tillroll.llm import exact_dedup, near_dedup, repeats
@@ -98,6 +99,12 @@ def test_repeats_in_a_text_longer_than_a_portion(spark):
     _check_repeats(spark.createDataFrame(texts, "doc_id long, text string").repartition(1), texts)
 
 
+def test_steps_of_rising_numbers():
+    for numbers in ([], [0], [5, 6, 65541, 131075, 131076, 2**40, 2**40 + 65535, 2**40 + 65535 * 65537], [65535, 65535 + 0xFFFFFFFF]):
+        numbers = np.array(numbers, dtype=np.int64)
+        assert repeats.read_steps(repeats.write_steps(numbers)).tolist() == numbers.tolist()
+
+
 @pytest.mark.parametrize("job", [exact_dedup.exact_duplicates, near_dedup.near_duplicates, repeats.without_repeats])
 def test_no_documents(no_docs, job):
     assert job(no_docs).count() == 0

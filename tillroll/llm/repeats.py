@@ -17,10 +17,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import documents, membership, row_key, staged, whole_text, with_membership
+from tillroll.llm.common import by_size, documents, membership, row_key, staged, whole_text, with_membership
 
 #: Bytes of a string whose repeats are removed.
 LENGTH = 400
@@ -29,10 +30,7 @@ SAMPLE = 64
 REACH = LENGTH - SAMPLE + 1
 #: Bytes of text worked on at a time, and strings compared in one task, about.
 PORTION = 1_000_000
-TASK_STRINGS = 2_000_000
-#: A string's place is one number of 32 bits: whether it is only there to be compared with (NOBODY), its
-#: text in the portion, and its start.  A text that is longer than a portion has all the other bits for its start.
-NOBODY, START_BITS, TEXTS = np.uint32(1 << 31), 20, 1 << 11
+TASK_STRINGS = 1_000_000
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _LETTERS = np.random.default_rng(9).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -67,10 +65,36 @@ class Names:
         return name
 
 
+def write_steps(numbers: np.ndarray) -> bytes:
+    """Rising numbers as their steps, 2 bytes each; a step of 65535 or more is followed by 8 bytes with all of it."""
+    steps = np.diff(numbers, prepend=0)
+    if not (wide := np.flatnonzero(steps >= 65535)).size:
+        return steps.astype("<u2").tobytes()
+    short = np.minimum(steps, 65535).astype("<u2")
+    return np.insert(short, np.repeat(wide + 1, 4), steps[wide].astype("<i8").view("<u2")).tobytes()
+
+
+def read_steps(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(data, dtype="<u2")
+    if not (marks := np.flatnonzero(steps == 65535)).size:
+        return np.cumsum(steps, dtype=np.int64)
+    wide, last = [], -1
+    for at in marks.tolist():
+        # A mark inside the 8 bytes behind another one is none.
+        if at > last:
+            wide.append(at)
+            last = at + 4
+    wide = np.array(wide)
+    behind = (wide[:, None] + np.arange(1, 5)).ravel()
+    whole = steps.astype(np.int64)
+    whole[wide] = steps[behind].view("<i8")
+    return np.cumsum(np.delete(whole, behind))
+
+
 def _portions(texts: list[bytes]) -> Iterator[tuple[int, int]]:
     start, size = 0, 0
     for i, text in enumerate(texts):
-        if size and (size + len(text) > PORTION or i - start == TEXTS):
+        if size and size + len(text) > PORTION:
             yield start, i
             start, size = i, 0
         size += len(text)
@@ -126,7 +150,7 @@ def stretches(texts: list[bytes]) -> list[tuple[np.ndarray, ...]]:
 
 def _stretch_table(rows: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in by_size(whole, PORTION)):
             texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch.column("text").to_pylist()]
             for text, start, stop, name, sample in stretches(texts):
                 yield pa.RecordBatch.from_arrays(
@@ -161,62 +185,65 @@ def _border_strings(rows: DataFrame, judged: DataFrame) -> DataFrame:
     total = judged.where("compare").agg(F.sum(F.col("stop") - F.col("start"))).first()[0] or 0
     parts = max(int(total // TASK_STRINGS) + 1, rows.sparkSession.sparkContext.defaultParallelism)
     near = with_membership(rows, F.col("row"), membership(wanted, F.col("row")), "maybe").where("maybe").drop("maybe")
-    # Exact repeats of a row are settled as whole stretches; one of them is enough here.
-    texts = near.join(wanted, "row").select("row", "text", "parts")
+    # Exact repeats of a row are settled as whole stretches; one of them is enough here.  Sorted, the rows make the
+    # same portions if a lost task runs again.
+    texts = near.join(wanted, "row").select("row", "text", "parts").sortWithinPartitions("row")
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch.column("text").to_pylist()]
-            owners, lists = np.asarray(batch.column("row")), batch.column("parts").to_pylist()
-            for first, last in _portions(texts):
+        """Names of strings by the task that compares them, and their places in the portion, but for those only to compare with.
+
+        One of a portion's rows also has the rows and ends of its texts (``texts``).
+        """
+        portion = TaskContext.get().partitionId() << 32
+        for whole in batches:
+            for batch in by_size(whole, PORTION):
+                texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch.column("text").to_pylist()]
+                ends, portion = np.cumsum([len(t) for t in texts]), portion + 1
                 names, places = [], []
-                for i in range(first, last):
-                    named = Names(texts[i]).of(LENGTH)
-                    for part in lists[i]:
-                        found = named[part["start"] : part["stop"]]
-                        names.append(found)
-                        place = np.arange(part["start"], part["stop"], dtype=np.uint32) | np.uint32(i - first << START_BITS)
-                        places.append(place | NOBODY if part["whole"] else place)
+                for text, end, stretches_ in zip(texts, ends.tolist(), batch.column("parts").to_pylist()):
+                    named = Names(text).of(LENGTH)
+                    for part in sorted(stretches_, key=lambda s: s["start"]):
+                        names.append(named[part["start"] : part["stop"]])
+                        place = np.arange(part["start"], part["stop"]) + (end - len(text))
+                        places.append(np.full(len(place), -1) if part["whole"] else place)
                 name, place = np.concatenate(names), np.concatenate(places)
                 part = ((name >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
                 order = np.lexsort((place, part))
                 cuts = np.searchsorted(part[order], np.arange(parts + 1))
                 dealt = [(p, order[a:b]) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-                columns = [pa.array([x[o].tobytes() for _, o in dealt], pa.binary()) for x in (name, place)]
-                who = pa.array([owners[first:last].tobytes()] * len(dealt), pa.binary())
+                about = np.concatenate([np.asarray(batch.column("row")), ends]).astype(np.int64).tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([p for p, _ in dealt], pa.int32()), *columns, who], names=["part", "names", "places", "rows"]
+                    [pa.array([p for p, _ in dealt], pa.int32()), pa.array([portion] * len(dealt), pa.int64()), pa.array([name[o].tobytes() for _, o in dealt], pa.binary()),
+                     pa.array([write_steps(place[o][place[o] >= 0]) for _, o in dealt], pa.binary()), pa.array([about] + [b""] * (len(dealt) - 1), pa.binary())],
+                    names=["part", "portion", "names", "places", "texts"],
                 )
 
     def meet(blocks: pd.DataFrame) -> pd.DataFrame:
-        name, place = (np.frombuffer(b"".join(blocks[c]), dtype=t) for c, t in (("names", np.uint64), ("places", np.uint32)))
+        name = np.frombuffer(b"".join(blocks["names"]), dtype=np.uint64)
         order = np.argsort(name)
         same = name[order][1:] == name[order][:-1]
         repeated = np.zeros(len(name), dtype=bool)
         repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-        repeated = np.flatnonzero(repeated & (place < NOBODY))
-        texts = np.array([len(r) // 8 for r in blocks["rows"]], dtype=np.int64)
-        block = np.searchsorted(np.cumsum([len(n) // 8 for n in blocks["names"]]), repeated, side="right")
-        place = place[repeated].astype(np.int64)
-        owner = np.where(texts[block] > 1, place >> START_BITS, 0)
-        start = (place - (owner << START_BITS)).astype(np.uint32)
-        row = np.frombuffer(b"".join(blocks["rows"]), dtype=np.int64)[(np.cumsum(texts) - texts)[block] + owner]
-        # Sent on by groups of rows, so that a row's strings meet again.
-        group = row % parts
-        order = np.argsort(group, kind="stable")
-        found, at = np.unique(group[order], return_index=True)
-        pieces = [np.split(x[order], at[1:]) if len(found) else [] for x in (row, start)]
-        return pd.DataFrame({"part": found, "rows": [x.tobytes() for x in pieces[0]], "starts": [x.tobytes() for x in pieces[1]]})
+        found, start = [], 0
+        for names, places in zip(blocks["names"], blocks["places"]):
+            stop, place = start + len(names) // 8, read_steps(places)
+            # Strings with a place come last.
+            found.append(write_steps(place[repeated[stop - len(place) : stop]]))
+            start = stop
+        result = pd.DataFrame({"portion": blocks["portion"], "places": found, "texts": blocks["texts"]})
+        return result[(result["places"].str.len() > 0) | (result["texts"].str.len() > 0)]
 
     def gather(blocks: pd.DataFrame) -> pd.DataFrame:
-        row, start = (np.frombuffer(b"".join(blocks[c]), dtype=t) for c, t in (("rows", np.int64), ("starts", np.uint32)))
-        order = np.argsort(row, kind="stable")
-        found, at = np.unique(row[order], return_index=True)
-        return pd.DataFrame({"row": found, "starts": [x.tobytes() for x in np.split(start[order], at[1:])]})
+        rows, ends = np.frombuffer(b"".join(blocks["texts"]), dtype=np.int64).reshape(2, -1)
+        place = np.sort(np.concatenate([read_steps(p) for p in blocks["places"]]))
+        text = np.searchsorted(ends, place, side="right")
+        start = (place - np.concatenate([[0], ends])[text]).astype(np.uint32)
+        found, at = np.unique(text, return_index=True)
+        return pd.DataFrame({"row": rows[found], "starts": [x.tobytes() for x in np.split(start, at[1:])] if len(found) else []})
 
-    dealt = texts.mapInArrow(deal, "part int, names binary, places binary, rows binary")
-    met = dealt.groupBy("part").applyInPandas(meet, "part int, rows binary, starts binary")
-    return met.groupBy("part").applyInPandas(gather, "row long, starts binary")
+    dealt = texts.mapInArrow(deal, "part int, portion long, names binary, places binary, texts binary")
+    met = dealt.groupBy("part").applyInPandas(meet, "portion long, places binary, texts binary")
+    return met.groupBy("portion").applyInPandas(gather, "row long, starts binary")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -237,7 +264,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id_type = rows.schema["id"].dataType.simpleString()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in by_size(whole, PORTION)):
             sizes, spans, kept = [], [], []
             for r in batch.select(["text", "wholes", "starts"]).to_pylist():
                 text = r["text"].encode("utf-8", "surrogatepass")
