@@ -80,3 +80,20 @@ def test_audit_finds_exactly_the_damage(spark):
     places = {r.id: (r.file, r.offset) for r in records.where("id in (7, 300)").collect()}
     got = {(r.file, r.offset): r.fault for r in fixity.audit(records, damaged).collect()}
     assert got == {places[7]: "missing right", places[300]: "changed"}
+
+
+def test_shard_report_against_its_laws(spark, tmp_path, odd_texts):
+    import zlib
+
+    rows = [(i, t) for i, t in odd_texts if i is not None] + [(1000 + k, f"text {k}") for k in range(900)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = sharding.shard_report(spark, str(tmp_path)).collect()
+    sizes = lambda t: (len((t or "").encode()) + 1, zlib.crc32((t or "").encode()))
+    assert sorted((r.doc_id, r["size"], r.text_crc32) for r in got) == sorted((i, *sizes(t)) for i, t in rows)
+    slots, shard = defaultdict(list), {}
+    for r in got:
+        slots[r.shard].append(r.slot)
+        # The id decides, so that rows which repeat it lie together; only the ninth shard takes rows.
+        assert shard.setdefault(r.doc_id, (r.shard, r.grown_shard)) == (r.shard, r.grown_shard) and r.grown_shard in (r.shard, 8)
+    assert set(slots) == set(range(8)) and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert 50 < sum(r.grown_shard == 8 for r in got) < 150

@@ -15,7 +15,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +38,6 @@ UNDETERMINED = "und"
 #: Bytes of text judged at a time.
 PORTION = 1_000_000
 
-_LETTER = regex.compile(r"\p{L}")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _START = "\x02" * (ORDER - 1)
 
@@ -196,7 +194,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> dict[str, list]:
         n = len(texts)
         out = {"lang_pred": [UNDETERMINED] * n, "score": [0.0] * n, "cross_entropy": [None] * n, "rejected": [True] * n}
-        rows = [i for i, text in enumerate(texts) if text and _LETTER.search(text)] if self.models else []
+        rows = [i for i, text in enumerate(texts) if text and any(map(str.isalpha, text))] if self.models else []
         for start, part in _portions([texts[i] for i in rows]):
             entropies = self.models.cross_entropies(part)
             best, size = entropies.argmin(axis=1), np.array([len(t.lower()) for t in part])

@@ -20,13 +20,19 @@ SHARDS_PER_RACK = 2
 RACKS_PER_REGION = 2
 
 
-def even_tree(shards: int) -> Tree:
-    """Shards of weight 1, filled rack by rack and region by region."""
+def tree_of(shards: int, planned: int = 8) -> Tree:
+    """The tree for a number of shards of weight 1.
+
+    The ``planned`` ones fill racks and regions; each one added to them later has a region of its own,
+    so that growing by one moves rows only to the new shard.
+    """
     tree: Tree = {}
-    for shard in range(shards):
+    for shard in range(min(shards, planned)):
         rack = shard // SHARDS_PER_RACK
         region = tree.setdefault(f"region-{rack // RACKS_PER_REGION}", {})
         region.setdefault(f"rack-{rack}", {})[shard] = 1.0
+    for shard in range(planned, shards):
+        tree = with_new_region(tree, shard)
     return tree
 
 
@@ -71,7 +77,7 @@ def shard_report(spark: SparkSession, folder: str) -> DataFrame:
 
     Null text has no bytes; each row weighs its UTF-8 bytes plus 1.
     """
-    docs, tree = documents(spark, folder), even_tree(8)
+    docs = documents(spark, folder)
     text = whole_text(F.col("text"))
     placed = staged(
         docs.select(
@@ -79,8 +85,8 @@ def shard_report(spark: SparkSession, folder: str) -> DataFrame:
             (F.octet_length(text) + 1).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
             F.lit("key").alias("law"),
-            place(F.col("doc_id"), tree).alias("shard"),
-            place(F.col("doc_id"), with_new_region(tree, 8)).alias("grown_shard"),
+            place(F.col("doc_id"), tree_of(8)).alias("shard"),
+            place(F.col("doc_id"), tree_of(9)).alias("grown_shard"),
         ),
         "sharding",
     )
