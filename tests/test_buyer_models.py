@@ -49,7 +49,7 @@ def test_repeat_purchases_match_an_independent_solver(spark, folders):
     clean = clean_rows(spark, folders["sf0.01"], labels=False).where("date is not null")
     rows = [tuple(r) for r in clean.select("user_id", "order_id", "date", "total_amount").collect()]
     got = {r.user_id: r.probability for r in jobs.repeat_purchase_model(spark, folders["sf0.01"]).collect()}
-    assert got == pytest.approx(_newton(rows), abs=1e-6)
+    assert got == pytest.approx(_newton(rows), rel=1e-9)
 
 
 def test_repeat_purchases_of_few_buyers(spark):
