@@ -131,3 +131,24 @@ def test_contaminated_documents(spark, odd_docs):
     assert decontamination.contaminated(odd_docs, benchmark).count() == 0
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
     assert decontamination.drop_contaminated(docs, benchmark).count() == 30 - len(found)
+
+
+def test_every_edited_item_against_the_exact_search(spark):
+    rng = random.Random(12)
+    # Made-up items of very different lengths, and documents that hold one with up to one letter in 12 changed.
+    items = [(k, sentence(rng, n)) for k, n in enumerate([5, 12, 40, 40, 80, 3000])]
+    docs = []
+    for k in range(60):
+        text = "".join(rng.choice("abcdefghij ") if rng.random() < rng.choice([0, 0.03, 0.08]) else c for c in items[k % 5][1])
+        docs.append((k, f"{sentence(rng, 20)} {text} {sentence(rng, 20)}"))
+    docs.append((60, "before " + items[5][1].replace("a", "A").replace(" ", "\n", 50) + " after"))
+    exact = {
+        (d, i): decontamination.edit_search(decontamination.plain(x), decontamination.plain(t))[0]
+        for d, t in docs for i, x in items if len(x) < 1000 or d == 60
+    }
+    wanted = {(d, i): n for (d, i), n in exact.items() if n <= decontamination.EDIT_SHARE * len(items[i][1])}
+    got = decontamination.contaminated(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    found = {(r.doc_id, r.item_id): r.edits for r in got}
+    assert found.items() <= wanted.items() and len(found) >= 0.95 * len(wanted) and (60, 5) in found

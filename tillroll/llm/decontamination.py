@@ -30,8 +30,10 @@ EDIT_SHARE = 0.1
 WALKS, SAMPLES, BITS = 4, 16, 4
 #: Bytes of items that are sent to the executors at a time; more items take more passes.
 BLOCK_BYTES = 16_000_000
-#: Bytes of documents searched at a time.
-PORTION = 1_000_000
+#: Bytes of documents searched at a time, and bytes of windows embedded at a time (of one window at least).
+PORTION, WINDOW_BYTES = 1_000_000, 500_000
+#: Steps after which a random walk starts over, so that long items need no longer tables.
+CYCLE = 4096
 
 _PLAIN = bytes(range(256)).translate(
     bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz     ")
@@ -56,6 +58,16 @@ def _anchors(data: bytes) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(29)) * _A
 
 
+def similar_sizes(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Where in ``sizes`` the windows are that are embedded together, each padded to the longest of its group."""
+    order = np.argsort(sizes, kind="stable")
+    while len(order):
+        cost = np.arange(1, len(order[:2000]) + 1) * (sizes[order[:2000]] + 1)
+        n = max(1, int(np.searchsorted(cost, WINDOW_BYTES, side="right")))
+        yield order[:n]
+        order = order[n:]
+
+
 def edit_search(item: bytes, text: bytes) -> tuple[int, int]:
     """The lowest edit distance of ``item`` to any part of ``text``, and where that part ends."""
     masks: dict[int, int] = {}
@@ -93,15 +105,14 @@ class Items:
         self.marks = np.zeros(1 << 22, dtype=bool)
         self.marks[unique >> np.uint64(42)] = True
         draw = np.random.default_rng(11)
-        self.steps = draw.integers(0, 2, (2 * int(self.sizes.max(initial=1)), WALKS * 256), dtype=np.uint8)
+        self.steps = draw.integers(0, 2, (min(CYCLE, 2 * int(self.sizes.max(initial=1))), WALKS * 256), dtype=np.uint8)
         self.samples = draw.random((WALKS, SAMPLES * BITS))
         joined = np.frombuffer(b"".join(self.texts) + b"\0", dtype=np.uint8)
         starts = np.cumsum(self.sizes) - self.sizes
-        self.embedded = np.concatenate(
-            [np.zeros((WALKS, SAMPLES * BITS, 0), dtype=np.uint8)]
-            + [self.embed(joined, s, s + n, n) for s, n in zip(np.split(starts, range(1000, len(starts), 1000)), np.split(self.sizes, range(1000, len(starts), 1000)))],
-            axis=2,
-        )
+        self.embedded = np.zeros((WALKS, SAMPLES * BITS, len(starts)), dtype=np.uint8)
+        for part in similar_sizes(self.sizes):
+            s, n = starts[part], self.sizes[part]
+            self.embedded[:, :, part] = self.embed(joined, s, s + n, n)
 
     def embed(self, text: np.ndarray, start: np.ndarray, end: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The sampled positions of each window's embedding, by walk; past its end a window has zeros."""
@@ -114,7 +125,7 @@ class Items:
         letters = np.empty((2 * (width - 1), WALKS * n), dtype=np.uint8)
         for step in range(len(letters)):
             np.take(rows, at, out=letters[step])
-            at += self.steps[step].take(letters[step] + walk)
+            at += self.steps[step % CYCLE].take(letters[step] + walk)
             np.minimum(at, last, out=at)
         wanted = (self.samples[:, :, None] * (2 * sizes)).astype(np.int64)
         return letters.reshape(len(letters), WALKS, n)[wanted, np.arange(WALKS)[:, None, None], np.arange(n)]
@@ -143,9 +154,7 @@ class Items:
         if not len(doc):
             return []
         octets, best = np.frombuffer(data, dtype=np.uint8), {}
-        by_size = np.argsort(self.sizes[item], kind="stable")
-        for i in range(0, len(doc), 2000):
-            part = by_size[i : i + 2000]
+        for part in similar_sizes(self.sizes[item]):
             sizes = self.sizes[item[part]]
             end = np.minimum(start[part] + sizes, bounds[doc[part] + 1] - 1)
             same = self.embed(octets, start[part], end, sizes) == self.embedded[:, :, item[part]]
