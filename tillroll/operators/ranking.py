@@ -58,6 +58,23 @@ def positions(df: DataFrame, *order: Column, name: str = "position") -> DataFram
     return numbered.withColumn(name, F.col("_before") + within).drop("_part", "_before")
 
 
+def running_totals(df: DataFrame, value: str, amount: str, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """``df``, stored, with the sum of ``amount`` over all rows (of the same ``by``) whose ``value`` is not greater.
+
+    ``value`` occurs once per ``by``.  Rows are dealt into ranges of values, and each range is
+    summed up from where the ranges before it end, so that no task sees a whole group.
+    """
+    placed = materialize(df.repartitionByRange(value).withColumn("_part", F.spark_partition_id()))
+    parts = placed.groupBy(*by, "_part").agg(F.sum(amount).alias("_amount"))
+    earlier = F.sum("_amount").over(Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = parts.select(*[F.col(c).alias(f"_{c}") for c in by], F.col("_part").alias("_of"), F.coalesce(earlier, F.lit(0)).alias("_before"))
+    same = F.col("_part") == F.col("_of")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    within = F.sum(amount).over(Window.partitionBy(*by, "_part").orderBy(value))
+    return placed.withColumn(name, within).join(starts, same).withColumn(name, F.col(name) + F.col("_before")).select(*df.columns, name)
+
+
 def _bucket_of(value: Column, bounds: list) -> Column:
     if not bounds:
         return F.lit(0)

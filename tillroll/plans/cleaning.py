@@ -73,15 +73,18 @@ WHERE rn = 1
 """
 
 
-def clean_rows_sql(source: str = "purchase_lines") -> str:
-    """SQL for clean rows over ``source``: parsed time, derived columns, positive price."""
+def clean_rows_sql(source: str = "purchase_lines", keep: str = "") -> str:
+    """SQL for clean rows over ``source``: parsed time, derived columns, positive price.
+
+    ``keep`` names one more column of the survivors to carry along.
+    """
     return f"""
 SELECT user_id, order_id, product_id, ts AS event_time,
        CAST(ts AS DATE) AS date, strftime(ts, '%Y-%m') AS year_month,
        trim(lower(brand), ' ') AS brand,
        trim(lower(category_code), ' ') AS category,
        split_part(trim(lower(category_code), ' '), '.', 1) AS category_level1,
-       price, 1 AS quantity, price * 1 AS total_amount
+       price, 1 AS quantity, price * 1 AS total_amount{keep and ', ' + keep}
 FROM (
   SELECT *, try_strptime(nullif(regexp_extract(event_time,
       '^ *([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}})', 1), ''),

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import products
-from tillroll.plans.cleaning import CLEAN_ROWS_SQL, clean_rows
+from tillroll.operators import cleaning, products
+from tillroll.operators.categories import repair_categories
+from tillroll.operators.demand import weekly_forecast
+from tillroll.plans.cleaning import CLEAN_ROWS_SQL, clean_rows, clean_rows_sql, raw_lines
 
 
 def frequently_bought_together(spark: SparkSession, folder: str, min_orders: int = 2) -> DataFrame:
@@ -23,6 +25,17 @@ def product_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return products.catalogue(clean_rows(spark, folder))
 
 
+def category_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows with missing categories taken from other lines of the product or category id."""
+    rows = cleaning.derive_columns(cleaning.survivors(raw_lines(spark, folder)), keep=("category_id",))
+    return repair_categories(cleaning.keep_positive_price(rows))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each product expected per week."""
+    return weekly_forecast(clean_rows(spark, folder, labels=False))
+
+
 FREQUENTLY_BOUGHT_TOGETHER_SQL = f"""
 WITH l AS (SELECT DISTINCT order_id, product_id FROM ({CLEAN_ROWS_SQL}) WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
 p AS (SELECT product_id, count(*) AS n FROM l GROUP BY product_id),
@@ -60,3 +73,20 @@ SELECT s.product_id, coalesce(b.brand, 'unknown') AS brand, coalesce(k.category,
 FROM s LEFT JOIN b ON b.product_id = s.product_id AND b.place = 1
 LEFT JOIN k ON k.product_id = s.product_id AND k.place = 1 LEFT JOIN p ON p.product_id = s.product_id
 """
+
+
+def _votes_sql(key: str) -> str:
+    return f"""SELECT {key} AS id, first(category ORDER BY n DESC, category) AS agreed
+FROM (SELECT {key}, category, count(*) AS n FROM c WHERE category NOT IN ('unknown', '') GROUP BY ALL) GROUP BY {key}"""
+
+
+CATEGORY_REPAIR_SQL = f"""
+WITH c AS ({clean_rows_sql(keep="category_id")}), p AS ({_votes_sql("product_id")}), i AS ({_votes_sql("category_id")}),
+r AS (SELECT c.*, category NOT IN ('unknown', '') AS own, p.agreed AS of_product, i.agreed AS of_id
+      FROM c LEFT JOIN p ON p.id = c.product_id LEFT JOIN i ON i.id = c.category_id AND c.category_id <> '0'),
+n AS (SELECT *, CASE WHEN own THEN category ELSE coalesce(of_product, of_id, category) END AS repaired FROM r)
+SELECT user_id, order_id, product_id, event_time, date, year_month, brand, repaired AS category, split_part(repaired, '.', 1) AS category_level1,
+       price, quantity, total_amount,
+       CASE WHEN own THEN 'own' WHEN of_product IS NOT NULL THEN 'product' WHEN of_id IS NOT NULL THEN 'category_id' ELSE 'none' END AS source
+FROM n
+"""
