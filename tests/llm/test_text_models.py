@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,38 +61,39 @@ def test_scores(odd_docs, odd_texts):
     )
 
 
-def test_model_chances_add_up_to_one(monkeypatch):
-    import numpy as np
-
-    grams, _, _ = scoring._word_bytes([b"the", b"then", b"a", b"the", b"an", b"that"])
+def _trie(texts):
+    grams = np.concatenate([g for g, _ in scoring._byte_contexts(b"".join(map(scoring._normal, texts)))])
     gram, count = np.unique(grams, return_counts=True)
-    trie = scoring.Trie(gram, count.astype(float))
-    for before in (b"", b"t", b"th", b"zz"):
-        # The byte that ends a word stands in for each possible next byte.
-        ends = []
-        for byte in range(256):
-            monkeypatch.setattr(scoring, "_AFTER", byte)
-            ends.append(trie.log10_chances([before])[0])
-        monkeypatch.setattr(scoring, "_AFTER", before[-1] if before else 0)
-        start = trie.log10_chances([before[:-1]])[0] if before else 0.0
-        assert sum(10 ** (e - start) for e in ends) == pytest.approx(1, abs=1e-3)
-
-
-def test_trie_in_parts_equals_the_whole(spark, monkeypatch):
-    import numpy as np
-
-    monkeypatch.setattr(scoring, "TASK_BYTES", 500)
-    rng = random.Random(6)
-    words = sorted({w.encode() for w in sentence(rng, 900).split()} | {"漢字".encode(), b"\n", b"x" * 300})
-    seen = [rng.choice([0, 0, 1, 2, 40]) for _ in words]
-    found = scoring.word_chances(spark.createDataFrame(list(zip(map(bytearray, words), seen)), "word binary, seen long")).collect()
-    grams, owner, _ = scoring._word_bytes(words)
-    gram, place = np.unique(grams, return_inverse=True)
-    count = np.bincount(place, np.array(seen)[owner])
-    whole = scoring.Trie(gram[count > 0], count[count > 0]).log10_chances(words)
-    assert {bytes(r.word): (r.known, r.chance) for r in found} == {
-        w: (n, pytest.approx(c, rel=1e-5)) for w, n, c in zip(words, seen, whole)
-    }
+    return scoring.Trie(gram, count.astype(float))
+
+
+def test_model_chances_add_up_to_one():
+    trie = _trie(["the then a the an that", "an ant", "The end"])
+    for before in (b"\x02" * 7, b"\x02\x02\x02the ", b"the the", b"an that", b"zz then", b"zzzzzzz"):
+        grams = np.uint64(int.from_bytes(before, "big") << 8) | np.arange(256, dtype=np.uint64)
+        assert (10 ** trie.gram_chances(grams)).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_portions_and_parts_equal_the_whole(odd_docs, odd_texts, monkeypatch):
+    monkeypatch.setattr(scoring, "PORTION_BYTES", 3000)
+    monkeypatch.setattr(scoring, "PART_BYTES", 5000)
+    training = lambda i: i is not None and i % 2 == 1
+    trie = _trie([t or "" for i, t in odd_texts if training(i)])
+    want = []
+    for i, text in odd_texts:
+        grams = np.concatenate([g for g, _ in scoring._byte_contexts(scoring._normal(text or ""))])
+        want.append((i or -1, trie.gram_chances(grams).sum(), len(grams)))
+    got = scoring.score(odd_docs, F.coalesce(F.col("doc_id") % 2 == 1, F.lit(False))).collect()
+    # Each byte's chance is rounded to a part of a digit.
+    for (i, chance, size), (j, score) in zip(sorted(want), sorted((r.doc_id or -1, r.score) for r in got), strict=True):
+        assert i == j and score == pytest.approx(chance, abs=0.51 * size / scoring.DIGIT, rel=1e-6)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_held_out_documents_score_above_word_frequencies(spark, folders, scale):
+    found = scoring.scoring_report(spark, folders[scale]).where("held_out")
+    score, base, tokens = found.agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert score / tokens > base / tokens + 0.1
 
 
 def test_scores_without_training_text(odd_docs, odd_texts):

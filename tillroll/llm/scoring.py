@@ -1,18 +1,17 @@
 """Scoring documents with a language model: prediction by partial matching.
 
 A trie of byte contexts, counted over all training documents, predicts each byte
-of a word from the bytes before it in that word.  Where a context has not seen
-the byte, the model escapes to the next shorter one, with the estimate of method
-D and without the bytes that the longer context could have predicted.  A
-word is coded once for the whole corpus however often it occurs.
+of a text from the ``ORDER`` bytes before it, across the ends of words.  Where a context has not
+seen the byte, the model escapes to the next shorter one, with the estimate of method
+D and without the bytes that the longer context could have predicted.
 
 The trie grows with the corpus, so no process holds all of it.  It is split by the last
 ``SPLIT`` bytes of the contexts: each part has all longer contexts that end in them, and
 the shorter ones, of which there can be no more than 2**24, are sent to every part.
 
-Within a document the model adapts: it first predicts a token from those the
-document has had so far, and escapes to the trie.  The order of the tokens does not
-change the document's total, so only their numbers are gathered.
+Documents are taken in portions.  A portion asks each part once for all distinct bytes in
+context that it has, tells how often its training documents have them, and gets their chances back.
+Word counts for the unigram model come back in the same way.
 """
 
 from __future__ import annotations
@@ -27,34 +26,59 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import documents, staged, whole_text
+from tillroll.llm.common import by_size, documents, staged, whole_text
 from tillroll.llm.language import HashArray, in_fold
 
 #: Bytes of context; with the predicted byte they fill 64 bits.
 ORDER = 7
 #: Bytes of context that decide the part of the trie.
 SPLIT = 3
-#: Bytes of distinct words coded in one task, about.
-TASK_BYTES = 1_000_000
-#: How many tokens of a document weigh as much as the trie.
-ADAPTING = 2000
+#: Bytes of text in a portion, about; one longer text is a portion of its own.
+PORTION_BYTES = 16_000_000
+#: Bytes of text for each part of the trie, about.
+PART_BYTES = 8_000_000
+#: Bytes looked at together within a portion.
+STEP = 2_000_000
 SMOOTHING = 0.1
+#: Chances travel as whole numbers of this part of a decimal digit.
+DIGIT = 1000
 
-_BEFORE = 2  # stands before a word, _AFTER behind it; neither is part of a word
-_AFTER = 32
-_END = b"\n"  # the token at the end of each document
+_BEFORE = b"\x02" * ORDER  # stands before each document and is not part of it
+_END = b"\n"  # the token at the end of each document; no word holds it
 
 
-def _word_bytes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each predicted byte: it and its ORDER predecessors as one number, and its word; then words' sizes."""
-    data = np.frombuffer(b"".join([bytes([_BEFORE]) * ORDER + w + bytes([_AFTER]) for w in words]), dtype=np.uint8)
-    sizes = np.array([len(w) + 1 for w in words], dtype=np.int64)
-    start = np.cumsum(sizes + ORDER) - (sizes + ORDER)
-    at = np.repeat(start + ORDER - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-    grams = np.zeros(len(at), dtype=np.uint64)
-    for back in range(ORDER, -1, -1):
-        grams = grams << np.uint64(8) | data[at - back]
-    return grams, np.repeat(np.arange(len(words)), sizes), sizes
+def _normal(text: str) -> bytes:
+    """The words, A-Z in lower case, with one space after each, and the end."""
+    return b"".join([w + b" " for w in text.encode("utf-8", "surrogatepass").lower().split()]) + _END
+
+
+def _byte_contexts(texts: bytes, order: int = ORDER) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each byte of normal texts: it and its predecessors as one number, and the number of its text; by steps."""
+    data = np.frombuffer((_BEFORE + texts.replace(_END, _END + _BEFORE))[:-ORDER], dtype=np.uint8)
+    ends = np.flatnonzero(data == _END[0])
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    for first in range(ORDER, len(data), STEP):
+        at = np.arange(first, min(first + STEP, len(data)))
+        grams = np.zeros(len(at), dtype=np.uint64)
+        for back in range(order, -1, -1):
+            grams = grams << np.uint64(8) | data[at[0] - back : at[-1] + 1 - back]
+        owner = np.searchsorted(ends, at)
+        inside = at - starts[owner] >= ORDER
+        yield grams[inside], owner[inside]
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed numbers, first all their lowest bytes, then the next ones."""
+    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def _open(packed: bytes) -> bytes:
+    return pa.CompressedInputStream(pa.py_buffer(packed), "zstd").read()
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(_open(packed), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
 def _spread(numbers: np.ndarray) -> np.ndarray:
@@ -115,11 +139,6 @@ class Trie:
             longer = gram, count
         return levels
 
-    def log10_chances(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word with what ends it."""
-        grams, owner, _ = _word_bytes(words)
-        return np.bincount(owner, self.gram_chances(grams), len(words))
-
     def gram_chances(self, grams: np.ndarray) -> np.ndarray:
         """The log10 probability of each byte after the ORDER bytes before it."""
         logs = np.zeros(len(grams))
@@ -143,115 +162,136 @@ class Trie:
         return logs
 
 
-def _postings(docs: DataFrame, id_col: str, text_col: str, training: Column) -> DataFrame:
-    """Per batch of documents one row for each document and one for each distinct word.
+def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sums of their counts."""
+    found, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(place, np.concatenate(counts), len(found)).astype(np.int64)
+
 
-    A document row has ``id`` and its number in the batch (``seen``); a word row has
-    the word, how often training documents have it (``seen``), and the number of
-    the document of each occurrence.
+class _Portion:
+    """Some documents in normal form, their words and bytes in context, and the parts that know about them.
+
+    Parts of the trie are numbered from 0; those that count words from -1 downwards.
     """
+
+    def __init__(self, texts: bytes, training: np.ndarray, parts: int):
+        self.texts, self.n = texts, len(training)
+        keys, counts = [], []
+        for grams, owner in _byte_contexts(texts):
+            found, place = np.unique(grams, return_inverse=True)
+            keys.append(found)
+            counts.append(np.bincount(place, training[owner], len(found)))
+        self.grams, self.gram_seen = _merged(keys, counts)
+        last = self.grams >> np.uint64(8) & np.uint64((1 << 8 * SPLIT) - 1)
+        self.gram_part = (_spread(last) % np.uint64(parts)).astype(np.int64)
+
+        words, sizes = [], []
+        rows = texts.split(_END)[:-1]
+        # Few documents at a time are split into Python objects; Arrow holds the words in a fraction of the memory.
+        for first in range(0, len(rows), 200):
+            split = [row.split() + [b""] for row in rows[first : first + 200]]
+            sizes += map(len, split)
+            words.append(pa.array([w for ws in split for w in ws], pa.binary()))
+        words = pa.concat_arrays(words).dictionary_encode()
+        self.word, self.word_owner = np.asarray(words.indices), np.repeat(np.arange(self.n), sizes)
+        self.words = np.array(words.dictionary.to_pylist(), dtype=object)
+        self.word_seen = np.bincount(self.word, training[self.word_owner], len(self.words)).astype(np.int64)
+        self.word_part = -1 - (pd.util.hash_array(self.words, categorize=False) % np.uint64(parts)).astype(np.int64)
+
+    def questions(self) -> Iterator[tuple[int, bytes, bytes]]:
+        """(part, keys, how often training documents have each) for every part with any of the keys."""
+        for part, keys, seen in _dealt(self.word_part, self.words, self.word_seen):
+            yield part, pa.compress(b" ".join(keys), "zstd", asbytes=True), _pack(seen)
+        for part, keys, seen in _dealt(self.gram_part, self.grams, self.gram_seen):
+            yield part, _pack(keys), _pack(seen)
+
+    def scores(self, answers: dict[int, bytes]) -> tuple[np.ndarray, ...]:
+        """Per document: tokens, known tokens, the sum of log10(count + SMOOTHING), and the trie's log10 probability."""
+        known, chances = np.zeros(len(self.words)), np.zeros(len(self.grams))
+        for values, parts, kind in ((known, self.word_part, np.int64), (chances, self.gram_part, np.uint16)):
+            for part, places in _dealt(parts, np.arange(len(parts))):
+                values[places] = _unpack(answers[part], kind)
+        score = np.zeros(self.n)
+        for grams, owner in _byte_contexts(self.texts):
+            found, place = np.unique(grams, return_inverse=True)
+            score -= np.bincount(owner, chances[np.searchsorted(self.grams, found)][place], self.n) / DIGIT
+        known = known[self.word]
+        weights = (None, known > 0, np.log10(known + SMOOTHING))
+        return *[np.bincount(self.word_owner, w, self.n) for w in weights], score
+
+
+def _dealt(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """Each part with its rows of the columns, which keep their order."""
+    order = np.argsort(part, kind="stable")
+    parts, first = np.unique(part[order], return_index=True)
+    return zip(parts.tolist(), *[np.split(column[order], first[1:]) for column in columns])
+
+
+def _portions(docs: DataFrame, id_col: str, text_col: str, training: Column) -> DataFrame:
+    """One row per portion: its ids, normal texts, which of them are for training, and the latter's short contexts."""
     source = docs.select(docs[id_col].alias("id"), whole_text(docs[text_col]).alias("text"), training.alias("training"))
     id_type = source.schema["id"].dataType.simpleString()
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        for whole in batches:
-            for at in range(0, whole.num_rows, 10_000):
-                batch, number = whole.slice(at, 10_000), number + 1
-                n = batch.num_rows
-                sizes, words = [], []
-                # Few documents at a time are split into Python objects; Arrow holds the words in a fraction of the memory.
-                for first in range(0, n, 200):
-                    split = [t.encode("utf-8", "surrogatepass").lower().split() + [_END] for t in batch.column("text").slice(first, 200).to_pylist()]
-                    sizes += [len(w) for w in split]
-                    words.append(pa.array([w for ws in split for w in ws], pa.binary()))
-                doc = np.repeat(np.arange(n, dtype=np.uint16), sizes)
-                words = pa.concat_arrays(words).dictionary_encode()
-                code = np.asarray(words.indices)
-                order = np.argsort(code, kind="stable")
-                ends = np.cumsum(np.bincount(code, minlength=len(words.dictionary)))
-                train = np.asarray(batch.column("training").to_numpy(zero_copy_only=False), dtype=bool)
-                seen = np.bincount(code, train[doc], len(words.dictionary)).astype(np.int64)
-                offsets = np.concatenate([[0], ends]).astype(np.int32) * 2
-                where = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(doc[order])])
-                names = ["batch", "id", "word", "seen", "docs"]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, number)), batch.column("id"), pa.nulls(n, pa.binary()), pa.array(np.arange(n)), pa.nulls(n, pa.binary())], names=names
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(ends), number)), pa.nulls(len(ends), batch.column("id").type), words.dictionary, pa.array(seen), where], names=names
-                )
-
-    return source.mapInArrow(index, f"batch long, id {id_type}, word binary, seen long, docs binary")
-
-
-def _short_contexts(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    def row(number: int, ids: list[pa.Array], texts: list[bytes], train: list[np.ndarray]) -> pa.RecordBatch:
+        ids, train, whole = pa.concat_arrays(ids), np.concatenate(train), b"".join(texts)
+        short = [np.unique(grams[train[owner]].astype(np.uint32)) for grams, owner in _byte_contexts(whole, SPLIT)]
+        columns = [
+            pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([len(whole)]),
+            pa.array([pa.compress(whole, "zstd", asbytes=True)], pa.binary()), pa.array([train.tobytes()], pa.binary()),
+            pa.array([_pack(np.unique(np.concatenate(short)))], pa.binary()),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=["portion", "ids", "size", "texts", "training", "short"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, size = TaskContext.get().partitionId() << 32, 0
+        ids, texts, train = [], [], []
+        for batch in batches:
+            for rows in by_size(batch, STEP):
+                new = b"".join(map(_normal, rows.column("text").to_pylist()))
+                if ids and size + len(new) > PORTION_BYTES:
+                    yield row(number, ids, texts, train)
+                    number, size, ids, texts, train = number + 1, 0, [], [], []
+                size += len(new)
+                ids.append(rows.column("id"))
+                texts.append(new)
+                train.append(np.asarray(rows.column("training").to_numpy(zero_copy_only=False), dtype=bool))
+        if ids:
+            yield row(number, ids, texts, train)
+
+    return source.mapInArrow(gather, f"portion long, ids array<{id_type}>, size long, texts binary, training binary, short binary")
+
+
+def _short_contexts(portions: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The bytes seen after SPLIT - 1 others, as numbers, and after how many different bytes: at most 2**24."""
 
-    def endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = _word_bytes(batch.column("word").to_pylist())[0] & np.uint64((1 << 8 * (SPLIT + 1)) - 1)
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(grams).view(np.int64))], names=["gram"])
+            for packed in batch.column("short").to_pylist():
+                yield pa.RecordBatch.from_arrays([pa.array(_unpack(packed, np.uint32).astype(np.int64))], names=["gram"])
 
-    found = words.where("seen > 0").select("word").mapInArrow(endings, "gram long").distinct()
+    found = portions.select("short").mapInArrow(each, "gram long").distinct()
     short = F.col("gram").bitwiseAND(F.lit((1 << 8 * SPLIT) - 1))
     table = found.groupBy(short.alias("gram")).agg(F.count("*").alias("kinds")).orderBy("gram").toArrow()
     return table["gram"].to_numpy().view(np.uint64), table["kinds"].to_numpy().astype(np.float64)
 
 
-class _Request:
-    """The distinct bytes-in-context of some words, in the order of the trie's parts."""
-
-    def __init__(self, words: list[bytes], parts: int):
-        self.n = len(words)
-        grams, self.owner, _ = _word_bytes(words)
-        found, place = np.unique(grams, return_inverse=True)
-        part = _spread(found >> np.uint64(8) & np.uint64((1 << 8 * SPLIT) - 1)) % np.uint64(parts)
-        order = np.argsort(part, kind="stable")
-        self.grams, self.parts = found[order], part[order]
-        self.place = np.argsort(order)[place]
+def _answer_words(keys: list[bytes], seen: list[bytes]) -> tuple[list[bytes], int, int]:
+    """How often all training documents have the words of each question; all their tokens, and distinct ones."""
+    words = [pa.array(_open(k).split(b" "), pa.binary()) for k in keys]
+    ends = np.cumsum([len(w) for w in words])[:-1]
+    words = pa.concat_arrays(words).dictionary_encode()
+    code = np.asarray(words.indices)
+    counts = np.bincount(code, np.concatenate([_unpack(s, np.int64) for s in seen]), len(words.dictionary)).astype(np.int64)
+    return [_pack(c) for c in np.split(counts[code], ends)], int(counts.sum()), int((counts > 0).sum())
 
-    def sums(self, chances: np.ndarray) -> np.ndarray:
-        return np.bincount(self.owner, chances[self.place], self.n)
 
-
-def word_chances(words: DataFrame) -> DataFrame:
-    """(word, known, chance): the log10 probability of each word under the trie of all of them.
-
-    ``words`` is a stored table of distinct words (``word``) and how often each was ``seen``
-    (``known`` in the result); those never seen are coded, too.
-    """
-    size = words.agg(F.sum(F.octet_length("word") + 1)).first()[0] or 0
-    parts = max(size // TASK_BYTES + 1, words.sparkSession.sparkContext.defaultParallelism)
-    short = words.sparkSession.sparkContext.broadcast(_short_contexts(words))
-    dealt = words.withColumn("share", F.pmod(F.xxhash64("word"), F.lit(parts)))
-
-    def ask(rows: pa.Table) -> pa.Table:
-        asked = _Request(rows["word"].to_pylist(), parts)
-        seen = np.bincount(asked.place, rows["seen"].to_numpy()[asked.owner], len(asked.grams)).astype(np.int64)
-        part, at = np.unique(asked.parts, return_index=True)
-        blocks = [[x.tobytes() for x in np.split(column, at[1:])] for column in (asked.grams, seen)]
-        return pa.table({
-            "part": pa.array(part.astype(np.int64)), "share": pa.array(np.full(len(part), rows["share"][0].as_py())),
-            "grams": pa.array(blocks[0], pa.binary()), "seen": pa.array(blocks[1], pa.binary()),
-        })
-
-    def answer(asked: pa.Table) -> pa.Table:
-        blocks = asked["grams"].to_pylist()
-        gram, place = np.unique(np.frombuffer(b"".join(blocks), dtype=np.uint64), return_inverse=True)
-        seen = np.bincount(place, np.frombuffer(b"".join(asked["seen"].to_pylist()), dtype=np.int64), len(gram))
-        trie = Trie(gram[seen > 0], seen[seen > 0], short.value)
-        chances = np.split(trie.gram_chances(gram).astype(np.float32)[place], np.cumsum([len(b) // 8 for b in blocks])[:-1])
-        return pa.table({"part": asked["part"], "share": asked["share"], "chances": pa.array([c.tobytes() for c in chances], pa.binary())})
-
-    def add_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        chances = np.frombuffer(b"".join(answers.sort_by("part")["chances"].to_pylist()), dtype=np.float32)
-        found = _Request(rows["word"].to_pylist(), parts).sums(chances)
-        return pa.table({"word": rows["word"], "known": rows["seen"], "chance": pa.array(found)})
-
-    asked = dealt.groupBy("share").applyInArrow(ask, "part long, share long, grams binary, seen binary")
-    answers = asked.groupBy("part").applyInArrow(answer, "part long, share long, chances binary")
-    return dealt.groupBy("share").cogroup(answers.groupBy("share")).applyInArrow(add_up, "word binary, known long, chance double")
+def _answer_contexts(keys: list[bytes], seen: list[bytes], short: tuple[np.ndarray, np.ndarray]) -> list[bytes]:
+    """The chances of the bytes in context of each question, in parts of a digit."""
+    grams = [_unpack(k, np.uint64) for k in keys]
+    found, counts = _merged(grams, [_unpack(s, np.int64) for s in seen])
+    chances = Trie(found[counts > 0], counts[counts > 0], short).gram_chances(found)
+    whole = np.minimum(np.rint(-chances * DIGIT), np.iinfo(np.uint16).max).astype(np.uint16)
+    return [_pack(whole[np.searchsorted(found, g)]) for g in grams]
 
 
 def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -259,45 +299,50 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
 
     Learns from the rows where ``training`` is true.  Tokens are the words, A-Z in
     lower case, and one end; null texts count as empty.  ``score`` is the model's
-    log10 probability of the document, ``base_score`` that of a smoothed unigram
-    model.  Without any training text both still are finite.
+    log10 probability of the document with one space after each word, ``base_score`` that of a
+    smoothed unigram model.  Without any training text both still are finite.
     """
-    postings = staged(_postings(docs, id_col, text_col, training), "ppm-postings")
-    words = staged(postings.where("word is not null").groupBy("word").agg(F.sum("seen").alias("seen")), "ppm-words")
-    total, kinds = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.when(F.col("seen") > 0, 1))).first()
-    found = postings.where("word is not null").join(word_chances(words), "word").select("batch", "id", F.lit(None).cast("long").alias("row"), "docs", "known", "chance")
-    heads = postings.where("word is null").select(
-        "batch", "id", F.col("seen").alias("row"), "docs", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("chance")
-    )
-    id_type = postings.schema["id"].dataType.simpleString()
-
-    def occurrence(doc: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """How often the document has had the word before; occurrences lie together."""
-        new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (word[1:] != word[:-1])]))[: len(doc)]
-        return np.arange(len(doc)) - np.repeat(new, np.diff(np.append(new, len(doc))))
-
-    def add_up(batch: pa.Table) -> pa.Table:
-        is_head = np.asarray(batch["row"].is_valid())
-        head, rest = batch.filter(pa.array(is_head)), batch.filter(pa.array(~is_head))
-        docs_of = rest["docs"].to_pylist()
-        doc = np.frombuffer(b"".join(docs_of), dtype=np.uint16)
-        known = rest["known"].to_numpy()
-        base = np.log10((known + SMOOTHING) / (total + SMOOTHING * (kinds + 1)))
-        times = np.array([len(d) // 2 for d in docs_of], dtype=np.int64)
-        row = head["row"].to_numpy()
-        word = np.repeat(np.arange(len(times), dtype=np.int32), times)
-        adapted = np.log10(occurrence(doc, word) + ADAPTING * 10 ** rest["chance"].to_numpy()[word])
-        tokens, n_known, base_score, score = (
-            np.bincount(doc, weights, len(row))[row] for weights in (None, (known > 0)[word], base[word], adapted)
-        )
-        escapes = np.cumsum(np.log10(np.arange(int(tokens.max())) + ADAPTING))
-        score -= escapes[tokens.astype(np.int64) - 1]
+    spark = docs.sparkSession
+    portions = staged(_portions(docs, id_col, text_col, training), "ppm-portions")
+    parts = max((portions.agg(F.sum("size")).first()[0] or 0) // PART_BYTES + 1, spark.sparkContext.defaultParallelism)
+    short = spark.sparkContext.broadcast(_short_contexts(portions))
+
+    def opened(row: dict) -> _Portion:
+        return _Portion(_open(row["texts"]), np.frombuffer(row["training"], dtype=bool), parts)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
+                part, keys, seen = zip(*opened(row).questions())
+                columns = [pa.array(part, pa.int64()), pa.array([row["portion"]] * len(part)), pa.array(keys, pa.binary()), pa.array(seen, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "portion", "keys", "seen"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        keys, seen, n = asked["keys"].to_pylist(), asked["seen"].to_pylist(), asked.num_rows
+        total = kinds = 0
+        if asked["part"][0].as_py() < 0:
+            values, total, kinds = _answer_words(keys, seen)
+        else:
+            values = _answer_contexts(keys, seen, short.value)
+        # A part's totals stand in one of its rows.
+        once = [pa.array([x] + [0] * (n - 1), pa.int64()) for x in (total, kinds)]
+        return pa.table([asked["part"], asked["portion"], pa.array(values, pa.binary()), *once], names=["part", "portion", "answer", "total", "kinds"])
+
+    asked = portions.select("portion", "texts", "training").mapInArrow(ask, "part long, portion long, keys binary, seen binary")
+    answers = staged(asked.groupBy("part").applyInArrow(answer, "part long, portion long, answer binary, total long, kinds long"), "ppm-answers")
+    total, kinds = answers.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
+    id_type = portions.schema["ids"].dataType.elementType.simpleString()
+
+    def add_up(rows: pa.Table, found: pa.Table) -> pa.Table:
+        row = rows.select(["texts", "training"]).to_pylist()[0]
+        n_tokens, n_known, logs, score = opened(row).scores(dict(zip(found["part"].to_pylist(), found["answer"].to_pylist())))
         return pa.table({
-            "id": head["id"], "n_tokens": pa.array(tokens.astype(np.int64)), "n_known": pa.array(n_known.astype(np.int64)),
-            "base_score": pa.array(base_score), "score": pa.array(score),
+            "id": rows["ids"].combine_chunks().flatten(), "n_tokens": pa.array(n_tokens.astype(np.int64)), "n_known": pa.array(n_known.astype(np.int64)),
+            "base_score": pa.array(logs - n_tokens * np.log10(total + SMOOTHING * (kinds + 1))), "score": pa.array(score),
         })
 
-    scored = found.unionAll(heads).groupBy("batch").applyInArrow(
+    scored = portions.select("portion", "ids", "texts", "training").groupBy("portion").cogroup(answers.select("portion", "part", "answer").groupBy("portion")).applyInArrow(
         add_up, f"id {id_type}, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.select(
