@@ -34,11 +34,11 @@ ORDER = 7
 #: Bytes of context that decide the part of the trie.
 SPLIT = 3
 #: Bytes of text in a portion, about; one longer text is a portion of its own.
-PORTION_BYTES = 16_000_000
+PORTION_BYTES = 8_000_000
 #: Bytes of text for each part of the trie, about.
-PART_BYTES = 8_000_000
+PART_BYTES = 4_000_000
 #: Bytes looked at together within a portion.
-STEP = 2_000_000
+STEP = 1_000_000
 SMOOTHING = 0.1
 #: Chances travel as whole numbers of this part of a decimal digit.
 DIGIT = 1000
@@ -162,10 +162,20 @@ class Trie:
         return logs
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; sorting takes less time and memory here than hashing."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and the sums of their counts."""
-    found, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(place, np.concatenate(counts), len(found)).astype(np.int64)
+    found = _distinct(np.concatenate(keys))
+    total = np.zeros(len(found), dtype=np.int64)
+    for some, count in zip(keys, counts):
+        # No key occurs twice in one of the arrays.
+        total[np.searchsorted(found, some)] += count.astype(np.int64)
+    return found, total
 
 
 class _Portion:
@@ -234,11 +244,11 @@ def _portions(docs: DataFrame, id_col: str, text_col: str, training: Column) ->
 
     def row(number: int, ids: list[pa.Array], texts: list[bytes], train: list[np.ndarray]) -> pa.RecordBatch:
         ids, train, whole = pa.concat_arrays(ids), np.concatenate(train), b"".join(texts)
-        short = [np.unique(grams[train[owner]].astype(np.uint32)) for grams, owner in _byte_contexts(whole, SPLIT)]
+        short = [_distinct(grams[train[owner]].astype(np.uint32)) for grams, owner in _byte_contexts(whole, SPLIT)]
         columns = [
             pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([len(whole)]),
             pa.array([pa.compress(whole, "zstd", asbytes=True)], pa.binary()), pa.array([train.tobytes()], pa.binary()),
-            pa.array([_pack(np.unique(np.concatenate(short)))], pa.binary()),
+            pa.array([_pack(_distinct(np.concatenate(short)))], pa.binary()),
         ]
         return pa.RecordBatch.from_arrays(columns, names=["portion", "ids", "size", "texts", "training", "short"])
 
