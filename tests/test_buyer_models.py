@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import buyers
+from tillroll.operators import buyers, suggestions
 from tillroll.operators.ranking import positions
 from tillroll.plans import buyers as jobs
 from tillroll.plans.cleaning import clean_rows
@@ -77,6 +77,34 @@ def test_recommended_products_fit_and_are_new(spark):
     assert np.mean([r.product_id[1] == r.user_id[1] for r in got if r.user_id != "most"]) > 0.95
 
 
+def test_new_products_are_found_without_comparing_all_pairs(spark, monkeypatch):
+    # Made-up vectors: most products lie near one direction, few stand out; one buyer owns those that do.
+    rng = np.random.default_rng(2)
+    common = np.eye(4)[0]
+    items = 0.3 * common + rng.normal(size=(3000, 4)) * np.where(np.arange(3000) < 40, 0.5, 0.001)[:, None]
+    users = np.abs(rng.normal(size=(200, 1))) * 0.1 * common + rng.normal(size=(200, 4))
+    items, users = items.astype("float32"), users.astype("float32")
+    owned = {(u, int(i)) for u in range(200) for i in rng.choice(40, 3, replace=False)} | {(0, i) for i in range(2995)}
+    frame = lambda rows, name, text: spark.createDataFrame([(n, f"{text}{n}", v.tolist()) for n, v in enumerate(rows)], f"{name} int, {text} string, features array<float>")
+    buyers_, products = frame(users, "user", "user_id"), frame(items, "item", "product_id")
+    compared, whole = [], suggestions._try_all
+    monkeypatch.setattr(suggestions, "FIRST", (64, 256))
+    monkeypatch.setattr(suggestions, "BUYERS_A_PASS", 7)
+    monkeypatch.setattr(suggestions, "_try_all", lambda turn, *rest: compared.append(turn.count()) or whole(turn, *rest))
+    got = defaultdict(dict)
+    for r in suggestions.best_new_products(buyers_, products, spark.createDataFrame(list(owned), "user int, item int"), 4, 10).collect():
+        got[int(r.user_id[7:])][r.rank] = int(r.product_id[10:]), r.score
+    scores = users @ items.T
+    scores[tuple(np.array(list(owned)).T)] = -np.inf
+    for u in range(200):
+        best = np.sort(scores[u])[::-1][:10]
+        best = best[np.isfinite(best)]
+        assert sorted(got[u]) == list(range(1, len(best) + 1)) and len({i for i, _ in got[u].values()}) == len(best)
+        assert [got[u][n][1] for n in sorted(got[u])] == pytest.approx(best, abs=1e-5)
+        assert all(scores[u, i] == pytest.approx(s, abs=1e-5) for i, s in got[u].values())
+    assert 0 < sum(compared) < 100
+
+
 def test_every_buyer_gets_ten_products(spark, folders):
     got = jobs.product_recommendations(spark, folders["sf0.001"]).cache()
     clean = clean_rows(spark, folders["sf0.001"], labels=False)
