@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -21,6 +22,21 @@ def test_language_of_held_out_documents(spark, folders):
     assert right > 0.97
 
 
+def test_memory_of_counting_follows_distinct_grams_not_texts():
+    texts = ["the same made-up sentence again and again. " * 25] * 1000
+    tracemalloc.start()
+    try:
+        tables = language._ngram_table(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # The hashes of all million characters would take 48 MB.
+    assert peak < 40_000_000
+    few = language._ngram_table(texts[:1])
+    assert [list(t["gram"]) for t in tables] == [list(t["gram"]) for t in few]
+    assert list(tables[-1]["count"]) == list(1000 * few[-1]["count"])
+
+
 def test_short_texts_in_other_languages_are_rejected(spark, folders):
     docs = spark.read.parquet(f"{folders['sf0.01']}/documents.parquet").select("doc_id", "text", "lang")
     model = language.fit(docs)

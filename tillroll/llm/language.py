@@ -67,15 +67,28 @@ def _text_positions(lengths: np.ndarray) -> np.ndarray:
     return real
 
 
+def _added(table: dict[str, np.ndarray], more: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Both tables as one: each gram once, with the sum of its counts."""
+    if not table:
+        return more
+    both = {name: np.concatenate([table[name], more[name]]) for name in table}
+    _, first, place = np.unique(both["gram"], return_index=True, return_inverse=True)
+    count = np.bincount(place, both["count"]).astype(np.int64)
+    return {name: numbers[first] for name, numbers in both.items()} | {"count": count}
+
+
 def _ngram_table(texts: list[str]) -> list[dict[str, np.ndarray]]:
     """Distinct n-grams by order with their context, suffix and Kneser-Ney count."""
-    codes, lengths = _characters(texts)
-    hashes, real = _grams(codes), _text_positions(lengths)
-    tables: list[dict[str, np.ndarray]] = []
-    for k in range(1, ORDER + 1):
-        before = np.concatenate([hashes[0][:1], hashes[k - 1][:-1]])
-        gram, first, count = np.unique(hashes[k][real], return_index=True, return_counts=True)
-        tables.append({"gram": gram, "context": before[real][first], "suffix": hashes[k - 1][real][first], "count": count})
+    tables: list[dict[str, np.ndarray]] = [{} for _ in range(ORDER)]
+    # Distinct grams are gathered portion by portion, so that memory follows them and not the texts.
+    for _, part in _portions(texts):
+        codes, lengths = _characters(part)
+        hashes, real = _grams(codes), _text_positions(lengths)
+        for k in range(1, ORDER + 1):
+            before = np.concatenate([hashes[0][:1], hashes[k - 1][:-1]])
+            gram, first, count = np.unique(hashes[k][real], return_index=True, return_counts=True)
+            found = {"gram": gram, "context": before[real][first], "suffix": hashes[k - 1][real][first], "count": count}
+            tables[k - 1] = _added(tables[k - 1], found)
     for shorter, longer in zip(tables, tables[1:]):
         # Below the highest order a gram counts once for each different character before it.
         suffix, count = np.unique(longer["suffix"], return_counts=True)
@@ -168,7 +181,7 @@ class Models:
         return -sums / sizes[:, None]
 
 
-def _portions(texts: list[str], characters: int = 400_000) -> Iterator[tuple[int, list[str]]]:
+def _portions(texts: list[str], characters: int = 100_000) -> Iterator[tuple[int, list[str]]]:
     """Consecutive texts, up to about so many characters at a time, with the first one's place."""
     start, size = 0, 0
     for i, text in enumerate(texts):
