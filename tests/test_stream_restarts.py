@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import compare_with_sql, duck
-from tillroll.streaming import jobs, keyed
+from tillroll.streaming import clean_table, jobs, keyed
 from tillroll.streaming.clean_table import CleanTable
 from tillroll.streaming.source import RECORD_SCHEMA
 
@@ -29,6 +29,23 @@ def _check_clean_table(table, con):
     assert sorted((r.brand, r.lines) for r in table.totals("brand").collect()) == sorted(brands)
 
 
+def test_rows_of_new_months_are_stored_without_a_comparison(spark, monkeypatch):
+    schema = "event_time string, order_id string, product_id string, category_id string, category_code string, brand string, price double, user_id string"
+
+    def line(month, price):
+        return (f"2021-{month}-05 10:00:00 UTC", "o1", "p1", "1", "a.b", "x", price, "u1")
+
+    staged, stage = [], clean_table.stage_table
+    monkeypatch.setattr(clean_table, "stage_table", lambda df, path: staged.append(path.rpartition("/")[2]) or stage(df, path))
+    table = CleanTable(spark, tempfile.mkdtemp(prefix="tillroll-months-"))
+    table.add(spark.createDataFrame([line("01", 1.0)], schema), 0)
+    table.add(spark.createDataFrame([line("02", 2.0)], schema), 1)
+    assert staged == ["new", "new"]
+    table.add(spark.createDataFrame([line("02", 3.0), line("03", 4.0)], schema), 2)
+    assert staged == ["new"] * 3 + ["changed"]
+    assert sorted(r.price for r in table.rows().collect()) == [1.0, 3.0, 4.0]
+
+
 def test_clean_ingest_survives_restarts_and_compaction(spark, folders, monkeypatch):
     folder, con = folders["sf0.01"], duck(folders["sf0.01"])
     work = tempfile.mkdtemp(prefix="tillroll-restart-")

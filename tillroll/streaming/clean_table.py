@@ -113,16 +113,26 @@ class CleanTable:
         new = new.withColumn("year_month", F.nullif("year_month", F.lit("")))
         if months:
             folders = [f"year_month={m or '__HIVE_DEFAULT_PARTITION__'}" for m in months]
-            stored = self._current(version, folders).select(_purchase(), F.struct(*_names(ROWS)).alias("old"))
-            pairs = new.select(_purchase(), F.struct(*_names(ROWS)).alias("new")).join(stored, "purchase", "left")
-            # Rows that are beaten, or come again, change nothing.
-            changed = stage_table(pairs.where(F.col("old").isNull() | (_order("new.") > _order("old."))), f"{work}/changed")
-            if not changed.isEmpty():
-                self._add_changes(version, changed.select("new.*"), changed.where("old is not null").select("old.*"))
+            if any(version["rows"].get(m) for m in folders):
+                self._add_changes(version, *self._changes(version, new, folders, f"{work}/changed"))
+            else:
+                # Months without stored rows have nothing to compare with.
+                rows = new.select(*_names(ROWS))
+                self._add_changes(version, rows, rows.where("false"))
         self._switch(version | {"batch": batch})
         remove_own_folder(self.spark, work)
 
+    def _changes(self, version: dict, new: DataFrame, folders: list[str], target: str) -> tuple[DataFrame, DataFrame]:
+        """The new rows that have no stored row or beat it, and the stored rows they beat."""
+        stored = self._current(version, folders).select(_purchase(), F.struct(*_names(ROWS)).alias("old"))
+        pairs = new.select(_purchase(), F.struct(*_names(ROWS)).alias("new")).join(stored, "purchase", "left")
+        # Rows that are beaten, or come again, change nothing.
+        changed = stage_table(pairs.where(F.col("old").isNull() | (_order("new.") > _order("old."))), target)
+        return changed.select("new.*"), changed.where("old is not null").select("old.*")
+
     def _add_changes(self, version: dict, added: DataFrame, replaced: DataFrame) -> None:
+        if added.isEmpty():
+            return
         self._add_part(version, "rows", added)
         if not replaced.isEmpty():
             self._add_part(version, "replaced", replaced)
