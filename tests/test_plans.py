@@ -86,3 +86,10 @@ def test_histogram_counts_every_value(spark, folders):
     folder = folders["sf0.01"]
     total = sum(r["count"] for r in explore.price_histogram(spark, folder).collect())
     assert total == explore.sample_rows(spark, folder).where("price IS NOT NULL").count()
+
+
+def test_rows_are_dealt_by_key_before_they_are_grouped(spark, folders):
+    for df in (cleaning.dedup_by_key(spark, folders["sf0.001"]), cleaning.monthly_revenue_full(spark, folders["sf0.001"])):
+        # A plan lists what runs first last: no sort and no grouping may hold a whole input split.
+        before = plan_of(df).rpartition("Exchange hashpartitioning(event_time")[2]
+        assert "Scan" in before and "Aggregate" not in before and "Sort" not in before, before
