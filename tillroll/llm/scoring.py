@@ -186,12 +186,8 @@ class _Portion:
 
     def __init__(self, texts: bytes, training: np.ndarray, parts: int):
         self.texts, self.n = texts, len(training)
-        keys, counts = [], []
-        for grams, owner in _byte_contexts(texts):
-            found, place = np.unique(grams, return_inverse=True)
-            keys.append(found)
-            counts.append(np.bincount(place, training[owner], len(found)))
-        self.grams, self.gram_seen = _merged(keys, counts)
+        self.training = training
+        self.grams = _distinct(np.concatenate([np.empty(0, dtype=np.uint64), *[_distinct(grams) for grams, _ in _byte_contexts(texts)]]))
         last = self.grams >> np.uint64(8) & np.uint64((1 << 8 * SPLIT) - 1)
         self.gram_part = (_spread(last) % np.uint64(parts)).astype(np.int64)
 
@@ -212,7 +208,11 @@ class _Portion:
         """(part, keys, how often training documents have each) for every part with any of the keys."""
         for part, keys, seen in _dealt(self.word_part, self.words, self.word_seen):
             yield part, pa.compress(b" ".join(keys), "zstd", asbytes=True), _pack(seen)
-        for part, keys, seen in _dealt(self.gram_part, self.grams, self.gram_seen):
+        gram_seen = np.zeros(len(self.grams), dtype=np.int64)
+        for grams, owner in _byte_contexts(self.texts):
+            found, counts = np.unique(grams[self.training[owner]], return_counts=True)
+            gram_seen[np.searchsorted(self.grams, found)] += counts
+        for part, keys, seen in _dealt(self.gram_part, self.grams, gram_seen):
             yield part, _pack(keys), _pack(seen)
 
     def scores(self, answers: dict[int, bytes]) -> tuple[np.ndarray, ...]:
@@ -232,7 +232,9 @@ class _Portion:
 
 def _dealt(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
     """Each part with its rows of the columns, which keep their order."""
-    order = np.argsort(part, kind="stable")
+    # NumPy sorts 16-bit numbers several times faster.
+    small = len(part) and max(-part.min(), part.max()) < 1 << 15
+    order = np.argsort(part.astype(np.int16) if small else part, kind="stable")
     parts, first = np.unique(part[order], return_index=True)
     return zip(parts.tolist(), *[np.split(column[order], first[1:]) for column in columns])
 
