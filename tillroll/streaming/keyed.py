@@ -80,7 +80,7 @@ def merge_raw(spark: SparkSession, raw: DataFrame, table: str, work: str, batch_
     staged = f"{work}/staging/batch={batch_id}"
     buckets = table_buckets(spark, table, buckets)
     if not path_exists(spark, f"{staged}/_SUCCESS"):
-        incoming = with_partitions(cleaning.survivors(raw), buckets)
+        incoming = with_partitions(cleaning.survivors(raw, by_month=True), buckets)
         if not path_exists(spark, table):
             # A new table has no earlier rows to lose if the write is cut
             # short, and a rerun rebuilds it from the same rows: write it
@@ -96,7 +96,7 @@ def merge_raw(spark: SparkSession, raw: DataFrame, table: str, work: str, batch_
             if not touched:
                 return []
             stored = read_keyed(spark, table).where(_partition_filter(touched))
-            merged = cleaning.deduplicate(stored.unionByName(incoming).drop(*PARTITIONS))
+            merged = cleaning.deduplicate(stored.unionByName(incoming).drop(*PARTITIONS), by_month=True)
             with_partitions(merged, buckets).write.mode("overwrite").parquet(staged)
         finally:
             incoming.unpersist()
@@ -114,10 +114,12 @@ def _months(df: DataFrame) -> list:
 
 
 def _swap_in(rows: DataFrame, table: str) -> None:
-    """Replace the (month, bucket) partitions present in ``rows``; keep the others."""
+    """Replace the (month, bucket) partitions present in ``rows``; keep the others.
+
+    The rows were deduplicated by month, so each partition lies in few tasks and no shuffle is needed.
+    """
     (
-        rows.hint("rebalance", *PARTITIONS)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
         .parquet(table)
