@@ -108,3 +108,18 @@ def test_job_reports_observed_funnel(spark, folders):
     assert funnel == cleaning.stage_counts(raw).first().asDict()
     assert funnel["raw"] >= funnel["after_missing"] >= funnel["after_dedup"] >= funnel["clean"]
     assert spark.read.parquet(target).count() == funnel["clean"]
+
+
+def test_rows_dealt_by_month_stay_in_few_tasks(spark, folders):
+    from collections import Counter
+
+    from tillroll.operators import cleaning
+    from tillroll.plans.cleaning import raw_lines
+
+    raw = raw_lines(spark, folders["sf0.001"])
+    dealt = cleaning.survivors(raw, by_month=True)
+    assert Counter(dealt.collect()) == Counter(cleaning.survivors(raw).collect())
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    place = [F.substring(F.ltrim("event_time"), 1, 7), F.pmod(F.xxhash64(*cleaning.DEFAULT_RULES.keys), F.lit(cleaning.MONTH_SLICES))]
+    tasks = dealt.groupBy(*place).agg(F.count_distinct(F.spark_partition_id()).alias("tasks"))
+    assert tasks.where("tasks > 1").count() == 0

@@ -20,7 +20,7 @@ def fit_on_clean(spark: SparkSession, folder: str) -> tuple[DataFrame, features.
     """The clean rows and the model fitted on them, stored once per state of the input."""
     state = fitted_state_folder(spark, folder)
     if not path_exists(spark, f"{state}/_fitted"):
-        model = features.fit_features(stage_table(clean_rows(spark, folder), f"{state}/clean"))
+        model = features.fit_features(stage_table(clean_rows(spark, folder, by_month=True), f"{state}/clean"))
         features.save_model(model, f"{state}/model")
         # The marker comes last, so a fit cut short is done again.
         touch(spark, f"{state}/_fitted")

@@ -135,7 +135,7 @@ def write_featurized(spark: SparkSession, folder: str) -> str:
 
     clean, model = fit_on_clean(spark, folder)
     target = f"{run_folder(spark, 'parquet_partitioned_write')}/dataset"
-    write_partitioned(features.as_vector(features.featurize(model, clean)), target, replace="all")
+    write_partitioned(features.as_vector(features.featurize(model, clean)), target, replace="all", dealt=True)
     return target
 
 

@@ -73,11 +73,11 @@ def notebook_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     funnel = cleaning.stage_funnel(raw).withColumn(
         "position", F.expr("array_position(array('raw', 'after_missing', 'after_dedup', 'clean'), stage)")
     )
-    clean = stage_table(clean_rows(spark, folder), f"{state}/clean")
+    clean = stage_table(clean_rows(spark, folder, by_month=True), f"{state}/clean")
     model = features.fit_features(clean)
     featurised = features.featurize(model, clean)
     target = f"{state}/dataset"
-    write_partitioned(features.as_vector(featurised), target, replace="all")
+    write_partitioned(features.as_vector(featurised), target, replace="all", dealt=True)
     stored = read_dataset(spark, target)
     summary = explore.describe_numeric(clean)
     summary_long = summary.select(

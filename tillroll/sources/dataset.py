@@ -1,6 +1,6 @@
 """The stored dataset: Parquet partitioned by month.
 
-Writes add a ``rebalance`` hint on the partition column, so adaptive execution
+Writes of rows in any order add a ``rebalance`` hint on the partition column, so adaptive execution
 packs each month into few files and splits a month that holds a large share
 of the rows instead of sending it to one task.
 """
@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 from tillroll.schema import OUTPUT_COLUMNS
 
 
-def write_partitioned(df: DataFrame, path: str, by: str = "year_month", replace: str = "all") -> None:
+def write_partitioned(df: DataFrame, path: str, by: str = "year_month", replace: str = "all", dealt: bool = False) -> None:
     """Write ``df`` as Parquet partitioned by ``by``.
 
     ``replace='all'`` replaces the whole target (months absent from ``df``
     disappear); ``replace='partitions'`` replaces only the partitions present
-    in ``df`` and keeps the others.
+    in ``df`` and keeps the others.  Rows that lie together by month already
+    (``dealt``) are written where they are, without a shuffle.
     """
     if replace not in ("all", "partitions"):
         raise ValueError("replace must be 'all' or 'partitions'")
     mode = "static" if replace == "all" else "dynamic"
     (
-        df.hint("rebalance", by)
+        (df if dealt else df.hint("rebalance", by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(by)
