@@ -63,6 +63,16 @@ def test_near_duplicates_whose_phrases_stand_in_other_texts(spark):
     _check_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), texts)
 
 
+def test_shared_shingles_are_counted_once_per_set_in_any_number_of_parts(spark):
+    # Invented sets of shingles: neighbours share 30 of their 60.
+    shingles = np.random.default_rng(3).integers(1, 1 << 64, 30 * 42, dtype=np.uint64)
+    rows = [(k + 1, shingles[30 * k : 30 * k + 60].tobytes()) for k in range(40)] + [(50, np.arange(60, dtype=np.uint64).tobytes())]
+    classes = spark.createDataFrame([(d, bytearray(b)) for d, b in rows], "digest long, first binary").repartition(5)
+    expected = [(k + 1, 60 - 30 * (k in (0, 39))) for k in range(40)]
+    for parts in (1, 37):
+        assert sorted(map(tuple, near_dedup._hits(classes, parts).collect())) == expected
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 60)] + [(100, 102), (102, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}

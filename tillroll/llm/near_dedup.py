@@ -38,6 +38,8 @@ ORDERS = 3
 STAR_ROUNDS = 2
 #: Shingles that one task of the hash-order filter compares, about.
 TASK_SHINGLES = 1_000_000
+#: Parts of that filter whose counts one task adds up.
+PARTS_PER_SUM = 4
 #: Bytes of text cut into shingles at a time.
 PORTION = 1_000_000
 
@@ -134,11 +136,23 @@ def _shared(owner: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return owner, token, np.repeat(several, size)
 
 
-def _resembling(outlines: DataFrame) -> DataFrame:
-    """Digests of the sets that share enough of their first shingles by hash with other sets."""
-    classes = outlines.where("n > 0").select("digest", "first")
-    total = outlines.agg(F.sum("n")).first()[0] or 0
-    parts = max(1, math.ceil(total * (1 - SIMILARITY / 100 + COMMON) / TASK_SHINGLES), outlines.sparkSession.sparkContext.defaultParallelism)
+def _dealt(keys: np.ndarray, parts: int, *columns: np.ndarray) -> Iterator[tuple]:
+    """Each of the parts that the keys' leading bits fall in, with the bytes of its rows of the columns."""
+    part = (keys.view(np.uint64) >> np.uint64(32)).astype(np.int64) * parts >> 32
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    for p in np.flatnonzero(np.diff(cuts)):
+        rows = order[cuts[p] : cuts[p + 1]]
+        yield int(p), *[column[rows].tobytes() for column in columns]
+
+
+def _hits(classes: DataFrame, parts: int) -> DataFrame:
+    """(digest, hits): how many of a set's first shingles other sets have too; one row per set that has any.
+
+    Shingles meet in ``parts`` parts.  What these count goes on packed by digest, as most sets have
+    shingles in many parts: a row for each would be more rows per set the more parts there are.
+    """
+    sums = -(-parts // PARTS_PER_SUM)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in by_size(whole, 4 * PORTION, "first")):
@@ -150,31 +164,40 @@ def _resembling(outlines: DataFrame) -> DataFrame:
             once = np.concatenate([[True], token[1:] != token[:-1]])[: len(token)] & several
             send = ~several | once
             owner, token = np.where(several, 0, owner)[send], token[send]
-            part = (token >> np.uint64(32)).astype(np.int64) * parts >> 32
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            rows = [(p, owner[order[a:b]].tobytes(), token[order[a:b]].tobytes(), b"") for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            rows = [(*row, b"") for row in _dealt(token, parts, owner, token)]
             rows += [(int(digests[0] % parts), known.tobytes(), b"", hits.astype(np.int64).tobytes())] if len(known) else []
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int32()), *[pa.array([r[k] for r in rows], pa.binary()) for k in (1, 2, 3)]],
                 names=["part", "owners", "tokens", "hits"],
             )
 
+    def join(column: pd.Series, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(column), dtype=kind)
+
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        join = lambda column, kind: np.frombuffer(b"".join(column), dtype=kind)
         settled = rows["hits"].str.len() > 0
         owner, _, several = _shared(join(rows["owners"][~settled], np.int64), join(rows["tokens"][~settled], np.uint64))
         # A token that came from no owner is shared by several already.
         digest, hits = np.unique(owner[several & (owner != 0)], return_counts=True)
-        return pd.DataFrame({
-            "digest": np.concatenate([digest, join(rows["owners"][settled], np.int64)]),
-            "hits": np.concatenate([hits, join(rows["hits"][settled], np.int64)]),
-        })
+        digest = np.concatenate([digest, join(rows["owners"][settled], np.int64)])
+        hits = np.concatenate([hits, join(rows["hits"][settled], np.int64)])
+        return pd.DataFrame(_dealt(digest, sums, digest, hits), columns=["part", "owners", "hits"])
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        digest, place = np.unique(join(rows["owners"], np.int64), return_inverse=True)
+        return pd.DataFrame({"digest": digest, "hits": np.bincount(place, join(rows["hits"], np.int64), len(digest)).astype(np.int64)})
+
+    met = classes.mapInArrow(deal, "part int, owners binary, tokens binary, hits binary").groupBy("part").applyInPandas(meet, "part int, owners binary, hits binary")
+    return met.groupBy("part").applyInPandas(add_up, "digest long, hits long")
+
 
+def _resembling(outlines: DataFrame) -> DataFrame:
+    """Digests of the sets that share enough of their first shingles by hash with other sets."""
+    total = outlines.agg(F.sum("n")).first()[0] or 0
+    parts = max(1, math.ceil(total * (1 - SIMILARITY / 100 + COMMON) / TASK_SHINGLES), outlines.sparkSession.sparkContext.defaultParallelism)
     sizes = outlines.where("n > 0").groupBy("digest").agg(F.first("n").alias("n"))
     least = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * SIMILARITY / 100) * COMMON))
-    hits = classes.mapInArrow(deal, "part int, owners binary, tokens binary, hits binary").groupBy("part").applyInPandas(meet, "digest long, hits long")
-    return hits.groupBy("digest").agg(F.sum("hits").alias("hits")).join(sizes, "digest").where(F.col("hits") >= least).select("digest", "n")
+    return _hits(outlines.where("n > 0").select("digest", "first"), parts).join(sizes, "digest").where(F.col("hits") >= least).select("digest", "n")
 
 
 def _full_sets(docs: DataFrame, outlines: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
