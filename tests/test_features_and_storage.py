@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import compare_with_sql, duck
 from tillroll.plans import features, landing
@@ -110,16 +111,18 @@ def test_job_reports_observed_funnel(spark, folders):
     assert spark.read.parquet(target).count() == funnel["clean"]
 
 
-def test_rows_dealt_by_month_stay_in_few_tasks(spark, folders):
-    from collections import Counter
-
+def test_rows_dealt_by_month_need_one_shuffle_and_stay_together(spark):
     from tillroll.operators import cleaning
-    from tillroll.plans.cleaning import raw_lines
+    from tillroll.schema import RAW_SCHEMA
 
-    raw = raw_lines(spark, folders["sf0.001"])
+    # Invented lines: every purchase comes twice, some without a time.
+    times = [None, "2020-1-05 10:00:00", " 2020-02-05 10:00:00 UTC", "2020-02-06 10:00:00", "no time"]
+    lines = [(times[k % 5], f"o{k}", "p", None, None, "b", float(price), "u") for k in range(300) for price in (1, 2)]
+    raw = spark.createDataFrame(lines, RAW_SCHEMA).repartition(3)
     dealt = cleaning.survivors(raw, by_month=True)
-    assert Counter(dealt.collect()) == Counter(cleaning.survivors(raw).collect())
-    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(_month") == plan.count("Exchange hashpartitioning") == 1
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, cleaning.survivors(raw).collect()))
     place = [F.substring(F.ltrim("event_time"), 1, 7), F.pmod(F.xxhash64(*cleaning.DEFAULT_RULES.keys), F.lit(cleaning.MONTH_SLICES))]
-    tasks = dealt.groupBy(*place).agg(F.count_distinct(F.spark_partition_id()).alias("tasks"))
+    tasks = dealt.withColumn("task", F.spark_partition_id()).groupBy(*place).agg(F.count_distinct("task").alias("tasks"))
     assert tasks.where("tasks > 1").count() == 0
