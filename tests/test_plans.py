@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from tillroll.operators.cleaning import drop_missing
 from tillroll.plans import analytics, cleaning, explore, quality
+from tillroll.sources.broker import records_to_raw
+from tillroll.streaming.jobs import stream_records
 
 
 def plan_of(df) -> str:
@@ -29,6 +32,11 @@ def test_null_audit_and_funnel_scan_once(spark, folders):
         assert count(r"FileScan parquet", plan) == 1, plan
 
 
+def test_records_are_parsed_once_however_they_are_filtered(spark, folders):
+    plan = plan_of(drop_missing(records_to_raw(stream_records(spark, folders["sf0.001"]))))
+    assert count(r"parseJson", plan) == 1, plan
+
+
 def test_price_only_reports_read_five_columns(spark, folders):
     plan = plan_of(cleaning.monthly_revenue_full(spark, folders["sf0.001"]))
     schema = re.search(r"ReadSchema: (struct<[^>]*>)", plan).group(1)

@@ -56,7 +56,9 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     value = F.col("record_value")
     reason = F.when(value.isNull(), F.lit("null_value")).when(~_is_object(value, "_v"), F.lit("unparseable"))
-    base = records.withColumn("_v", _framed(value)).withColumn("bad_reason", reason)
+    # Exploding an array of one keeps the parse a step of its own; otherwise a filter on the fields, moved
+    # below them, would parse the value again for each field it names.
+    base = records.select("*", F.explode(F.array(_framed(value))).alias("_v")).withColumn("bad_reason", reason)
     kinds = base.select(
         "*",
         *[
